@@ -18,7 +18,7 @@ from tillmark.settings import MAX_CLV, SEED
 
 # MLlib holds a training row as one integer per slot and runs a job per tree level. Tasks of fewer cells than the
 # first number cost more to start than to run; tasks of more than the second strain an executor's memory.
-_MIN_CELLS_PER_TASK = 4_000_000
+_MIN_CELLS_PER_TASK = 1_250_000
 _MAX_CELLS_PER_TASK = 50_000_000
 
 

@@ -5,6 +5,7 @@ which makes their scores optimistic. `churn_of_unseen_customers` measures withou
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,11 @@ def model_path(models: str, task: Task) -> str:
     return f"{models}/{task.name}"
 
 
+def result_path(results: str, task: Task, title: str) -> str:
+    """Where one of a task's outputs lies in a results folder."""
+    return f"{results}/{task.name}_{title}"
+
+
 def _balanced_vectors(features: DataFrame, encoding: Encoding, seed: int) -> DataFrame:
     """The labelled vectors of the usable rows and of the synthetic rows that balance them."""
     task = Churn()
@@ -41,17 +47,17 @@ def _balanced_vectors(features: DataFrame, encoding: Encoding, seed: int) -> Dat
 
 
 def _deliver(
-    predictor: Predictor, features: DataFrame, trials: DataFrame, reports: dict[str, DataFrame], models: str, results: str
+    predictor: Predictor, features: DataFrame, trials: DataFrame, models: str, results: str, **reports: DataFrame
 ) -> None:
-    """Save the model, and write its trials, the rows it could not use, and its CSV `reports`."""
-    spark, name = features.sparkSession, predictor.task.name
-    set_aside = unusable_rows(features.where(~predictor.task.usable()))
+    """Save the model, and write its trials and the rows it could not use as Parquet, and its `reports` as CSV."""
+    spark, task = features.sparkSession, predictor.task
+    set_aside = unusable_rows(features.where(~task.usable()))
     concurrently(
         spark,
-        lambda: predictor.save(spark, model_path(models, predictor.task)),
-        lambda: write_parquet(trials, f"{results}/{name}_trials"),
-        lambda: write_parquet(set_aside, f"{results}/{name}_set_aside"),
-        lambda: [write_csv(rows, f"{results}/{name}_{title}") for title, rows in reports.items()],
+        partial(predictor.save, spark, model_path(models, task)),
+        partial(write_parquet, trials, result_path(results, task, "trials")),
+        partial(write_parquet, set_aside, result_path(results, task, "set_aside")),
+        *(partial(write_csv, rows, result_path(results, task, title)) for title, rows in reports.items()),
     )
 
 
@@ -68,7 +74,7 @@ def run_churn_workflow(
     trees, trials = tune(task, split.where("not is_test"), encoding.slot_count, search, seed)
     predictor = Predictor(task, encoding, trees)
     tested = materialise(predictor.score_vectors(split.where("is_test")).drop("features"))
-    _deliver(predictor, features, trials, {"report": classification_report(tested)}, models, results)
+    _deliver(predictor, features, trials, models, results, report=classification_report(tested))
     real = tested.unionByName(split.where("not is_test"), allowMissingColumns=True).where("not is_synthetic")
     return real.select("row_id", "customer_id", "actual_churn", "is_test", "predicted_churn")
 
@@ -92,8 +98,8 @@ def run_clv_workflow(
         scored.select("row_id", "customer_id", "actual_clv", "is_test", "predicted_clv", residual(), "was_capped")
     )
     tested = scored.where("is_test")
-    reports = {"report": error_report(tested), "residuals": tested.select("row_id", "predicted_clv", "residual")}
-    _deliver(predictor, features, trials, reports, models, results)
+    residuals = tested.select("row_id", "predicted_clv", "residual")
+    _deliver(predictor, features, trials, models, results, report=error_report(tested), residuals=residuals)
     return scored.drop("was_capped")
 
 
