@@ -1,5 +1,7 @@
 """Joins that stay even when one key, such as a shared guest account, holds a large share of the rows."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ MAX_HEAVY_KEYS = 10_000
 MAX_BROADCAST_KEYS = 2_000_000
 
 
-def _heaviest(weighed: DataFrame, weight: str, keys: tuple[str, ...]) -> DataFrame:
+def _heaviest(weighed: DataFrame, weight: str, keys: Iterable[str]) -> DataFrame:
     return weighed.where(F.col(weight) >= HEAVY_ROWS).orderBy(F.desc(weight), *keys).limit(MAX_HEAVY_KEYS)
 
 
@@ -39,23 +41,24 @@ def lookup(
     """
     first, *others = keys
     values = [name for name in table.columns if name not in keys]
-    entries = table.select(*keys, F.struct(*values).alias("_entry"))
     aliases = {key: f"_table_{key}" for key in keys}
+    entries = table.select(*(F.col(key).alias(aliases[key]) for key in keys), F.struct(*values).alias("_entry"))
     others_match = [F.col(key).eqNullSafe(F.col(aliases[key])) for key in others]
     keys_match = [F.col(first) == F.col(aliases[first]), *others_match]
 
     if weight:
-        heavy = _heaviest(entries, f"_entry.{weight}", keys)
+        heavy = _heaviest(entries, f"_entry.{weight}", aliases.values())
     else:
-        heavy = entries.join(F.broadcast(heavy_keys(rows, *keys).withColumnsRenamed(aliases)), keys_match, "left_semi")
-    marked = rows.join(F.broadcast(heavy.withColumnsRenamed(aliases | {"_entry": "_heavy"})), keys_match, "left")
+        wanted = heavy_keys(rows, *keys)
+        found = entries.join(F.broadcast(wanted), keys_match, "left_semi")
+        heavy = wanted.join(F.broadcast(found), keys_match, "left").select(*keys, "_entry")
+    marked = rows.join(F.broadcast(heavy.toDF(*aliases.values(), "_heavy_entry")), keys_match, "left")
 
-    is_light = F.col(first).isNotNull() & F.col("_heavy").isNull()
+    is_light = F.isnotnull(first) & F.isnull(aliases[first])
     probe = F.when(is_light, F.col(first)).otherwise(F.xxhash64(spread_by or F.spark_partition_id()))
-    joined = marked.select(*rows.columns, "_heavy", probe.alias("_probe")).join(
-        entries.withColumnsRenamed(aliases), [F.col("_probe") == F.col(aliases[first]), *others_match], "left"
-    )
-    entry = F.when(is_light, F.col("_entry")).otherwise(F.col("_heavy"))
+    probing = marked.select(*rows.columns, "_heavy_entry", is_light.alias("_is_light"), probe.alias("_probe"))
+    joined = probing.join(entries, [F.col("_probe") == F.col(aliases[first]), *others_match], "left")
+    entry = F.when(F.col("_is_light"), F.col("_entry")).otherwise(F.col("_heavy_entry"))
     return joined.select(*rows.columns, *(entry[name].alias(name) for name in values))
 
 

@@ -24,6 +24,7 @@ from tillmark.sources.versions import Versions, current_path
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": TIMESTAMP_FORMAT,
