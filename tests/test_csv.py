@@ -20,13 +20,15 @@ from tillmark.sources.exports import read_export_files
 
 _COLUMNS = ("customer_name", "quantity", "product_price", "gender")
 _TEXT = st.none() | st.text(st.sampled_from('",\\\r\n \t#\'aé \x85\U0001f4e6') | st.characters(codec="utf-8"))
-_ROW = st.tuples(
-    _TEXT, st.none() | st.integers(-(2**63), 2**63 - 1), st.none() | st.floats(allow_nan=False, allow_infinity=False), _TEXT
-)
+_WHOLE = st.none() | st.integers(-(2**63), 2**63 - 1)
+_REAL = st.none() | st.floats(allow_nan=False, allow_infinity=False)
+_ROW = st.tuples(_TEXT, _WHOLE, _REAL, _TEXT)
+_RECORD = st.lists(st.text('",\\ a'), min_size=2)
 _FEW_EXAMPLES = settings(
     max_examples=12, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
 )
-_AWKWARD = ["\r", "a\rb", "a\r\nb", "\n", '"', '""', "\\", '\\"', "#", " ", "NaN", "\x00", "\x00a", '\x00"', "﻿a", None]
+_AWKWARD = ["\r", "a\rb", "a\r\nb", "\n", '"', '""', "\\", '\\"', "#", " ", "NaN"]
+_AWKWARD += ["\x00", "\x00a", '\x00"', "\ufeffa", None]
 
 
 @_FEW_EXAMPLES
@@ -44,7 +46,7 @@ def test_values_survive_for_us_and_for_other_readers(spark, tmp_path_factory, ro
 
 
 @_FEW_EXAMPLES
-@given(st.lists(st.lists(st.text('",\\ a'), min_size=2), min_size=40), st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
+@given(st.lists(_RECORD, min_size=40), st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
 def test_lines_split_as_they_were_joined(spark, records, quoting):
     text = io.StringIO()
     csv.writer(text, quoting=quoting).writerows(records)

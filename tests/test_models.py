@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_frames
 from tests.shops import frame, purchase
 from tillmark.models.baselines import comparison_report, odds_ratios
-from tillmark.models.boosting import Boosting, Churn, LifetimeValue
+from tillmark.models.boosting import Boosting, Churn, LifetimeValue, TrainingSet, fit_trees
 from tillmark.models.clusters import cluster_customers
 from tillmark.models.forecast import forecast_revenue
 from tillmark.models.insight import explain_churn
@@ -81,6 +81,26 @@ def test_saved_models_score_as_before_even_with_different_categories(raw, tmp_pa
     assert scores.agg(F.max("predicted_clv")).first()[0] == 5000
 
 
+@pytest.mark.parametrize("boosting", [_SMALL, Boosting(n_estimators=2, max_depth=5, subsample=0.7)])
+def test_leaving_out_unsplittable_slots_changes_no_prediction(raw, boosting):
+    task = LifetimeValue()
+    features, encoding = fitted_features(clean_purchases(raw), HISTORY_AS_OF)
+    training = TrainingSet.store(labelled_vectors(task, features, encoding), encoding, boosting.max_depth)
+    narrow = fit_trees(task, training, boosting)
+    leaf = narrow.stages[-1].getMinInstancesPerNode()
+    full = task.estimator_type(**boosting.parameters(), minInstancesPerNode=leaf).fit(training.rows)
+    assert narrow.stages[-1].numFeatures < full.numFeatures == encoding.slot_count
+    assert_same_frames(*(model.transform(training.rows).select("label", "prediction") for model in (narrow, full)))
+
+
+def test_the_deepest_trees_may_split_on_every_level(simple_shop):
+    rare = simple_shop.withColumn("gender", F.when(F.col("row_id") == 0, "Other"))
+    features, encoding = fitted_features(clean_purchases(rare), HISTORY_AS_OF)
+    predictor = Predictor.fit(Churn(), features, encoding, Boosting(n_estimators=1, max_depth=20))
+    assert predictor.tree_slots == list(range(encoding.slot_count))
+    assert predictor.score(features).where("predicted_churn != churn").isEmpty()
+
+
 def test_the_full_search_draws_twenty_distinct_settings():
     drawn = Search().draw()
     assert len(set(drawn)) == 20 and drawn == Search().draw() != Search().draw(seed=1)
@@ -90,9 +110,9 @@ def test_the_full_search_draws_twenty_distinct_settings():
 def test_tuning_refits_the_setting_that_can_learn_the_rule(simple_shop):
     features, encoding = fitted_features(clean_purchases(simple_shop), HISTORY_AS_OF)
     search = Search(n_estimators=(1,), max_depth=(1, 2), learning_rate=(0.1,), subsample=(1.0,))
-    trees, trials = tune(Churn(), labelled_vectors(Churn(), features, encoding), encoding.slot_count, search)
+    pipeline, trials = tune(Churn(), labelled_vectors(Churn(), features, encoding), encoding, search)
     assert trials.where("is_best").select("max_depth", "fold_scores").collect() == [(2, [1, 1, 1])]
-    assert trees.trees[0].depth == 2
+    assert pipeline.stages[-1].trees[0].depth == 2
 
 
 def test_training_without_usable_rows_fails_clearly(simple_shop, tmp_path):

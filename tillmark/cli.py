@@ -62,7 +62,7 @@ _OPTIONS = {
     "max-clv": {"type": float, "default": MAX_CLV, "help": "cap on predicted lifetime value"},
     "no-log": {"action": "store_true", "default": False, "help": "learn lifetime value in money, without log or cap"},
     "interval": {"default": None, "help": "keep running with this trigger interval, such as '1 minute'"},
-    "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": all_queries(), "metavar": "NAME", "help": "a name that the list command shows"},
     "data-dir": {"help": "folder with one <table>.parquet per input table"},
 }
 _COMMANDS = {}
@@ -189,6 +189,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     print(current_path(spark, args.output))
 
 
+def _list_queries() -> None:
+    """Show the name and purpose of every ready-made query."""
+    for name, query in all_queries().items():
+        print(f"{name}: {query.__doc__}")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     parser = argparse.ArgumentParser(prog="tillmark", description="Customer value and churn analytics on Spark.")
@@ -198,7 +204,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.set_defaults(job=job)
         for option in options:
             command.add_argument(f"--{option}", required="default" not in _OPTIONS[option], **_OPTIONS[option])
+    commands.add_parser("list", help=_list_queries.__doc__).set_defaults(job=None)
     args = parser.parse_args(argv)
+    if args.job is None:
+        _list_queries()
+        return
     try:
         args.job(get_session(), args)
     except (FileNotFoundError, MissingColumnsError) as error:

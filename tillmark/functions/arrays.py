@@ -1,4 +1,4 @@
-"""Array constants and MLlib vectors."""
+"""Constant arrays and tables, and MLlib vectors."""
 
 import json
 from collections.abc import Sequence
@@ -14,6 +14,15 @@ def literal_array(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def table_entry(table: dict[int, int], key: Column) -> Column:
+    """`table[key]`, or null. Spark searches a constant map from its start, so the table is hashed into tiny ones."""
+    buckets = [{} for _ in range(len(table) + 1)]
+    for known, entry in table.items():
+        buckets[known % len(buckets)][known] = entry
+    maps = literal_array(buckets, "map<string,int>").cast("array<map<bigint,int>>")
+    return F.try_element_at(maps[F.pmod(key, F.lit(len(buckets)))], key)
+
+
 def sparse_vector(size: int, slots: Column, values: Column) -> Column:
     """An MLlib sparse vector from ascending `slots` and their `values`.
 

@@ -34,3 +34,8 @@ def whole_days(start: Column, end: Column) -> Column:
 def month_start(timestamp: Column) -> Column:
     """The first day of the timestamp's month, as a date."""
     return F.trunc(timestamp.cast("date"), "month")
+
+
+def month_number(moment: Column) -> Column:
+    """A number that rises by 1 with each calendar month."""
+    return 12 * F.year(moment) + F.month(moment)

@@ -73,6 +73,11 @@ def first_booked(column: str) -> Column:
     return F.min_by(column, "row_id").alias(column)
 
 
+def last_churn_label() -> Column:
+    """Churn on the row with the highest `row_id` among those that have any."""
+    return F.max_by("churn", F.when(F.isnotnull("churn"), F.col("row_id"))).alias("churn")
+
+
 def churn_rate() -> Column:
     """The percentage of labelled rows that are churned."""
     return (F.avg("churn") * 100).alias("churn_rate")

@@ -3,24 +3,32 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.targets import exceeds_cap, to_log, to_money
+from tillmark.operators.encoding import Encoding
 from tillmark.operators.evaluation import accuracy, r_squared
 from tillmark.operators.features import has_inputs, usable_for_churn, usable_for_log_clv
-from tillmark.session import materialise
+from tillmark.session import collect_at_most, materialise
 from tillmark.settings import MAX_CLV, SEED
 
 # MLlib holds a training row as one integer per slot and runs a job per tree level. Tasks of fewer cells than the
 # first number cost more to start than to run; tasks of more than the second strain an executor's memory.
-_MIN_CELLS_PER_TASK = 1_250_000
+_MIN_CELLS_PER_TASK = 500_000
 _MAX_CELLS_PER_TASK = 50_000_000
 
+# Beyond this depth it is cheaper to remember each row's node than to send the growing tree to every task.
+_DEEP = 10
+
+# A leaf holds at least this part of the rows that it would have in a full, even tree.
+_SMALLEST_LEAF_PART = 0.25
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -38,6 +46,7 @@ class Boosting:
             "maxDepth": self.max_depth,
             "stepSize": self.learning_rate,
             "subsamplingRate": self.subsample,
+            "cacheNodeIds": self.max_depth > _DEEP,
             "seed": seed,
         }
 
@@ -48,7 +57,6 @@ class Churn:
 
     name = "churn"
     estimator_type = GBTClassifier
-    model_type = GBTClassificationModel
 
     def usable(self) -> Column:
         """Whether a feature row can be trained on."""
@@ -84,7 +92,6 @@ class LifetimeValue:
 
     name = "clv"
     estimator_type = GBTRegressor
-    model_type = GBTRegressionModel
 
     def usable(self) -> Column:
         """Whether a feature row can be trained on."""
@@ -117,25 +124,76 @@ class LifetimeValue:
 Task = Churn | LifetimeValue
 
 
-def training_set(examples: DataFrame, slot_count: int, *extra: str) -> DataFrame:
-    """The `row_id`, `features`, `label` and `extra` columns of `examples`, stored for the many passes of a fit.
+def smallest_leaf(rows: int, depth: int) -> int:
+    """The fewest training rows that a leaf may hold, which keeps shallow trees from spending splits on oddities."""
+    return max(1, int(_SMALLEST_LEAF_PART * rows / 2**depth))
+
 
-    Rows are dealt out evenly and sorted by id, so MLlib's seeded sampling sees the same rows in every run and retry.
+def dealt_out(examples: DataFrame, cells: int) -> DataFrame:
+    """Training rows with this many `cells` in all, in even partitions of a size that suits MLlib.
+
+    Rows are placed and sorted by id, so MLlib's seeded sampling sees the same rows in every run and retry.
     """
-    cells = examples.count() * slot_count
+    if not cells:
+        raise ValueError("there are no usable rows to train on")
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, cells // _MIN_CELLS_PER_TASK), math.ceil(cells / _MAX_CELLS_PER_TASK))
-    rows = examples.select("row_id", "features", "label", *extra)
-    return materialise(rows.repartition(tasks, "row_id").sortWithinPartitions("row_id"))
+    tasks = max(min(cores, cells // _MIN_CELLS_PER_TASK), math.ceil(cells / _MAX_CELLS_PER_TASK))
+    return examples.repartition(tasks, "row_id").sortWithinPartitions("row_id")
+
+
+@dataclass(frozen=True)
+class SlotUse:
+    """How many training rows use each slot of the feature vector."""
+
+    counts: dict[int, int]
+
+    @property
+    def rows(self) -> int:
+        """The number of training rows, all of which use the numeric slots."""
+        return max(self.counts.values(), default=0)
+
+    def splittable(self, depth: int) -> list[int]:
+        """The slots on which a tree of this depth can split: any other is used by too few rows to fill a leaf."""
+        needed = smallest_leaf(self.rows, depth)
+        return sorted(slot for slot, count in self.counts.items() if count >= needed)
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Stored labelled vectors, on which any of MLlib's tree estimators can be fitted.
+
+    The number of one-hot slots grows with the data, and MLlib works through every slot of every row at every tree
+    level. It is therefore given only the splittable slots, which changes no tree.
+    """
+
+    rows: DataFrame
+    use: SlotUse
+
+    @classmethod
+    def store(cls, examples: DataFrame, encoding: Encoding, depth: int, *extra: str) -> "TrainingSet":
+        """Store encoded rows with their `label` and `extra` columns, for trees of up to this `depth`."""
+        counts = examples.select(F.explode_outer("slots").alias("slot")).groupBy("slot").count()
+        use = SlotUse(dict(collect_at_most(counts, encoding.slot_count, "slots")))
+        rows = dealt_out(examples, use.rows * len(use.splittable(depth)))
+        return cls(materialise(encoding.with_vector(rows).select("features", "label", *extra)), use)
+
+    def where(self, condition: Column) -> "TrainingSet":
+        """A part of the rows, such as some folds. Leaves keep the size that the whole set gives them."""
+        return TrainingSet(self.rows.where(condition), self.use)
+
+    def fit(self, trees: Estimator) -> PipelineModel:
+        """A pipeline that picks the splittable slots of `features` and hands them to the fitted `trees`."""
+        depth = trees.getMaxDepth()
+        picker = VectorSlicer(inputCol="features", outputCol="splittable", indices=self.use.splittable(depth))
+        trees.setParams(featuresCol="splittable", minInstancesPerNode=smallest_leaf(self.use.rows, depth))
+        return Pipeline(stages=[picker, trees]).fit(self.rows)
 
 
-def fit_trees(task: Task, training: DataFrame, boosting: Boosting = Boosting(), seed: int = SEED) -> Model:
-    """Fit boosted trees on a `training_set`."""
-    if training.isEmpty():
-        raise ValueError(f"there are no usable rows to train the {task.name} model on")
-    return task.estimator_type(**boosting.parameters(seed)).fit(training)
+def fit_trees(task: Task, training: TrainingSet, boosting: Boosting = Boosting(), seed: int = SEED) -> PipelineModel:
+    """Fit boosted trees for `task`."""
+    return training.fit(task.estimator_type(**boosting.parameters(seed)))
 
 
-def merit_of(task: Task, trees: Model, examples: DataFrame) -> float | None:
+def merit_of(task: Task, pipeline: PipelineModel, examples: DataFrame) -> float | None:
     """The accuracy or R-squared of fitted trees on labelled vectors; None where it is not defined."""
-    return trees.transform(examples).agg(task.merit()).first()[0]
+    return pipeline.transform(examples).agg(task.merit()).first()[0]

@@ -28,7 +28,8 @@ def cluster_customers(
     K-means finds only a local optimum, so it is run from several `starts` and the tightest result is kept.
     """
     logs = [F.log1p(F.greatest(source, F.lit(0))).alias(axis) for axis, source in _AXES.items()]
-    customers = materialise(rfm_values(purchases, as_of).select("customer_id", *logs).sortWithinPartitions("customer_id"))
+    customers = rfm_values(purchases, as_of).select("customer_id", *logs)
+    customers = materialise(customers.sortWithinPartitions("customer_id"))
     points = customers.withColumns(dict(zip(_AXES, Scaling.fit(customers, list(_AXES)).z_scores())))
     if points.isEmpty():
         return points.withColumn("cluster_id", F.lit(0))

@@ -3,12 +3,13 @@
 from datetime import datetime
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import instant
 from tillmark.functions.purchase import net_amount
-from tillmark.models.boosting import Boosting, LifetimeValue, fit_trees, training_set
+from tillmark.models.boosting import Boosting, dealt_out
 from tillmark.operators.customers import distinct_categories, per_customer
 from tillmark.operators.features import profile_measures
 from tillmark.operators.sampling import holdout
@@ -48,7 +49,8 @@ def forecast_revenue(
             "label": F.asinh("actual_revenue"),
         }
     )
-    training = training_set(examples.where("not is_test"), len(inputs))
-    trees = fit_trees(LifetimeValue(log_scale=False), training, boosting, seed)
+    training = examples.where("not is_test").select("row_id", "features", "label")
+    training = materialise(dealt_out(training, training.count() * len(inputs)))
+    trees = GBTRegressor(**boosting.parameters(seed)).fit(training)
     predicted = F.when(F.col("is_test"), F.sinh("prediction")).alias("predicted_revenue")
     return trees.transform(examples).select("customer_id", "past_revenue", "actual_revenue", "is_test", predicted)

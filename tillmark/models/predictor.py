@@ -4,10 +4,10 @@ import json
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark.ml import Model
+from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.models.boosting import Boosting, Churn, LifetimeValue, Task, fit_trees, training_set
+from tillmark.models.boosting import Boosting, Churn, LifetimeValue, Task, TrainingSet, fit_trees, merit_of
 from tillmark.operators.encoding import Encoding
 from tillmark.operators.features import has_inputs, purchase_features
 from tillmark.operators.sampling import holdout
@@ -24,26 +24,41 @@ class Predictor:
 
     task: Task
     encoding: Encoding
-    trees: Model
+    pipeline: PipelineModel
 
     @classmethod
     def fit(
         cls, task: Task, features: DataFrame, encoding: Encoding, boosting: Boosting = Boosting(), seed: int = SEED
     ) -> "Predictor":
         """Train on the usable ones among the feature rows, with given settings."""
-        training = training_set(labelled_vectors(task, features, encoding), encoding.slot_count)
+        examples = labelled_vectors(task, features, encoding)
+        training = TrainingSet.store(examples, encoding, boosting.max_depth)
         return cls(task, encoding, fit_trees(task, training, boosting, seed))
 
+    @property
+    def trees(self) -> Model:
+        """MLlib's tree ensemble. Its feature numbers are places in `tree_slots`."""
+        return self.pipeline.stages[-1]
+
+    @property
+    def tree_slots(self) -> list[int]:
+        """The slots of the feature vector that the trees are given."""
+        return self.pipeline.stages[0].getIndices()
+
     def score_vectors(self, vectors: DataFrame) -> DataFrame:
         """Add the task's outputs to rows that have the vector `features`."""
         outputs = self.task.outputs()
-        return self.trees.transform(vectors).withColumns(outputs).select(*vectors.columns, *outputs)
+        return self.pipeline.transform(vectors).withColumns(outputs).select(*vectors.columns, *outputs)
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add the task's outputs to the feature rows that have all inputs. Unseen levels are ignored."""
         scored = self.score_vectors(self.encoding.encode(features.where(has_inputs())))
         return scored.select(*features.columns, *self.task.outputs())
 
+    def merit(self, features: DataFrame) -> float | None:
+        """The accuracy or R-squared on the usable ones among the feature rows; None where it is not defined."""
+        return merit_of(self.task, self.pipeline, labelled_vectors(self.task, features, self.encoding))
+
     def features_of(self, purchases: DataFrame, as_of: datetime) -> DataFrame:
         """The feature rows of cleaned purchases, with the category counts that this model was fitted on."""
         return purchase_features(purchases, as_of, self.encoding.categories)
@@ -51,7 +66,7 @@ class Predictor:
     def save(self, spark: SparkSession, path: str) -> None:
         """Make this the current model at `path`."""
         with Versions(spark, path).writing() as folder:
-            self.trees.save(f"{folder}/trees")
+            self.pipeline.save(f"{folder}/pipeline")
             self.encoding.save(spark, f"{folder}/encoding")
             files.write_text(spark, f"{folder}/task.json", json.dumps({"name": self.task.name} | asdict(self.task)))
 
@@ -61,12 +76,13 @@ class Predictor:
         folder = Versions(spark, path).latest()
         settings = json.loads(files.read_text(spark, f"{folder}/task.json"))
         task = _TASKS[settings.pop("name")](**settings)
-        return cls(task, Encoding.load(spark, f"{folder}/encoding"), task.model_type.load(f"{folder}/trees"))
+        return cls(task, Encoding.load(spark, f"{folder}/encoding"), PipelineModel.load(f"{folder}/pipeline"))
 
 
 def saved_nodes(spark: SparkSession, path: str) -> DataFrame:
     """The tree nodes of the model last saved at `path`, as MLlib stores them."""
-    return spark.read.parquet(f"{Versions(spark, path).latest()}/trees/data").select("treeID", "nodeData.*")
+    (nodes,) = files.find(spark, Versions(spark, path).latest(), "pipeline/stages/*/data")
+    return spark.read.parquet(nodes).select("treeID", "nodeData.*")
 
 
 def labelled_vectors(task: Task, features: DataFrame, encoding: Encoding) -> DataFrame:

@@ -8,13 +8,12 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
-from itertools import accumulate
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.functions.arrays import literal_array, sparse_vector
+from tillmark.functions.arrays import literal_array, sparse_vector, table_entry
 from tillmark.operators.customers import distinct_categories
 from tillmark.operators.features import NUMERIC_INPUTS, purchase_features
 from tillmark.session import collect_at_most, concurrently, local_frame, materialise
@@ -22,6 +21,7 @@ from tillmark.sources import files
 from tillmark.sources.versions import Versions
 
 MAX_LEVELS = 1_000_000
+_NULL_LEVEL = -1
 
 
 @dataclass(frozen=True)
@@ -65,16 +65,27 @@ def fit_levels(features: DataFrame, categories: Sequence[str]) -> list[list]:
     return [sorted(values, key=lambda level: (level is None, level)) for values in levels]
 
 
-def level_slots(categories: Sequence[str], levels: Sequence[list], first_slot: int = 0) -> Column:
-    """For each one-hot input, the slot of the row's level, or null if that level is not among `levels`."""
-    slots = []
-    starts = accumulate(map(len, levels), initial=first_slot)
-    for (value, kind), known, start in zip(_one_hot_inputs(categories), levels, starts):
-        # `array_position` gives 0 for an unknown value, which picks the leading null.
-        slot_at = literal_array([None, *range(start, start + len(known))], "int")
-        position = F.array_position(literal_array(known, kind), value)
-        slots.append(slot_at[F.coalesce(position, F.lit(len(known) if None in known else 0))])
-    return F.array(*slots)
+def level_slots(levels: Sequence[list], first_slot: int = 0) -> Column:
+    """The slot of the row's level of each one-hot input, leaving out those whose level is not among `levels`.
+
+    Levels are turned into numbers and found in one table, so the expression does not grow with the categories.
+    """
+    genders, *others = levels
+    # `array_position` counts from 1, and gives 0 for an unknown gender.
+    numbered = [[None if gender is None else place for place, gender in enumerate(genders, 1)], *others]
+    keys = [
+        (_NULL_LEVEL if number is None else number) * len(levels) + place
+        for place, numbers in enumerate(numbered)
+        for number in numbers
+    ]
+    slots = {key: slot for slot, key in enumerate(keys, first_slot)}
+
+    def slot_of(number: Column, place: Column) -> Column:
+        return table_entry(slots, F.coalesce(number, F.lit(_NULL_LEVEL)) * len(levels) + place)
+
+    own = F.array(F.array_position(literal_array(genders, "string"), F.col("gender")), F.expr("bigint(high_returns)"))
+    counts = F.coalesce("category_counts", literal_array([None] * (len(levels) - 2), "bigint"))
+    return F.array_compact(F.transform(F.concat(own, counts), slot_of))
 
 
 @dataclass(frozen=True)
@@ -125,9 +136,10 @@ class Encoding:
         The forms are `z_scores` with `hot_slots`, `slots` with `slot_values`, and the MLlib vector `features`.
         A level not seen in fitting sets no slot and is counted in `unseen_levels`; with `strict` it fails the job.
         """
-        slots = level_slots(self.categories, self.levels, len(NUMERIC_INPUTS))
-        failure = F.raise_error(F.concat(F.lit("level not seen in fitting, in row "), F.col("row_id").cast("string")))
-        hot_slots = F.transform(slots, lambda slot: F.coalesce(slot, failure)) if strict else F.array_compact(slots)
+        hot_slots = level_slots(self.levels, len(NUMERIC_INPUTS))
+        if strict:
+            failure = F.raise_error(F.format_string("level not seen in fitting, in row %d", "row_id"))
+            hot_slots = F.when(F.size(hot_slots) == len(self.levels), hot_slots).otherwise(failure)
         rows = features.withColumns({"z_scores": F.array(*self.scaling.z_scores()), "hot_slots": hot_slots})
         sparse = {
             "slots": F.concat(numeric_slots(), "hot_slots"),

@@ -37,6 +37,7 @@ def with_history(purchases: DataFrame) -> DataFrame:
         "row_id",
         "customer_id",
         "purchase_date",
+        "product_category",
         "prior_purchases",
         F.round("prior_revenue", 2).alias("prior_net_revenue"),
         F.when(F.isnotnull("product_category"), F.col("prior_same_category")).alias("prior_same_category"),

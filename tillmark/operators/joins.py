@@ -63,11 +63,16 @@ def lookup(
 
 
 def matching(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a large `table` whose bigint key occurs in `batch`. A small batch leaves the table unshuffled."""
+    """The rows of a large `table` whose bigint key occurs in `batch`.
+
+    The scan skips what lies outside the batch's range of keys, and a small batch leaves the table unshuffled.
+    """
     wanted = materialise(batch.select(key).dropna().distinct())
-    if wanted.count() <= MAX_BROADCAST_KEYS:
-        return table.join(F.broadcast(wanted), key, "left_semi").select(*table.columns)
-    return lookup(table, wanted.withColumn("_wanted", F.lit(True)), key).where("_wanted").drop("_wanted")
+    count, lowest, highest = wanted.agg(F.count("*"), F.min(key), F.max(key)).first()
+    in_range = table.where(F.col(key).between(lowest, highest))
+    if count <= MAX_BROADCAST_KEYS:
+        return in_range.join(F.broadcast(wanted), key, "left_semi").select(*table.columns)
+    return lookup(in_range, wanted.withColumn("_wanted", F.lit(True)), key).where("_wanted").drop("_wanted")
 
 
 def unseen(batch: DataFrame, known: DataFrame, key: str) -> DataFrame:

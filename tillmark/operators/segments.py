@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions import measures
 from tillmark.functions.arrays import literal_array
-from tillmark.functions.dates import month_start
+from tillmark.functions.dates import month_number, month_start
 from tillmark.functions.purchase import age_group, has_churn_label, high_returns
 from tillmark.operators.customers import per_customer, with_customer_id
 from tillmark.operators.kpis import ALL
@@ -53,7 +53,8 @@ def value_quantiles(
 ) -> DataFrame:
     """Quantiles of lifetime value per age group and overall, from a sketch with a rank error of 1 / `accuracy`."""
     values = F.percentile_approx(F.round(_CLV, 2), [point / 100 for point in percent_points], accuracy)
-    groups = _valued_customers(purchases).rollup("age_group").agg(F.count("*").alias("customers"), values.alias("values"))
+    customers = _valued_customers(purchases)
+    groups = customers.rollup("age_group").agg(F.count("*").alias("customers"), values.alias("values"))
     return groups.select("*", F.posexplode("values").alias("place", "clv_quantile")).select(
         F.coalesce("age_group", F.lit(ALL)).alias("age_group"),
         literal_array(percent_points, "int")[F.col("place")].alias("percent_point"),
@@ -93,32 +94,6 @@ def rfm_scores(purchases: DataFrame, as_of: datetime) -> DataFrame:
     return with_quantile_bands(customers, merits, 5)
 
 
-def cohort_retention(purchases: DataFrame) -> DataFrame:
-    """For the customers who first bought in the same month: how many buy in each later month, and for how much."""
-    activity = (
-        with_customer_id(purchases)
-        .groupBy("customer_id", month_start(F.col("purchase_date")).alias("month"))
-        .agg(measures.net_revenue())
-        .dropna(subset="month")
-        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
-    )
-    months_since = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
-    cells = activity.groupBy("cohort_month", months_since.alias("months_since")).agg(
-        F.count("*").alias("active_customers"), F.sum("net_revenue").alias("net_revenue")
-    )
-    to_date = Window.partitionBy("cohort_month").orderBy("months_since")
-    cohort_size = F.first("active_customers").over(to_date)
-    return cells.select(
-        "cohort_month",
-        "months_since",
-        cohort_size.alias("cohort_size"),
-        "active_customers",
-        (F.col("active_customers") / cohort_size).alias("retention"),
-        "net_revenue",
-        (F.sum("net_revenue").over(to_date) / cohort_size).alias("revenue_per_customer_to_date"),
-    )
-
-
 def category_preferences(purchases: DataFrame) -> DataFrame:
     """Loyalty, returns, lifetime value and churn of the customers who share a favourite category."""
     tallies = (
@@ -171,7 +146,7 @@ def active_buyers(sketches: DataFrame, months: int = 12) -> DataFrame:
     merged = sketches.groupBy("product_category", "purchase_month").agg(
         F.sum("row_count").alias("row_count"), F.hll_union_agg("buyers").alias("buyers")
     )
-    month_no = 12 * F.year("purchase_month") + F.month("purchase_month")
+    month_no = month_number(F.col("purchase_month"))
     trailing = Window.partitionBy("product_category").orderBy(month_no).rangeBetween(1 - months, 0)
     return merged.select(
         "product_category",

@@ -8,7 +8,14 @@ from tillmark.operators.joins import matching
 from tillmark.operators.ordering import number_rows
 from tillmark.schema import RAW_COLUMNS, ddl
 from tillmark.session import concurrently, local_frame, materialise
-from tillmark.sources.exports import LINE_KEY, accepted_rows, check_headers, file_fingerprints, judge_lines, rejected_lines
+from tillmark.sources.exports import (
+    LINE_KEY,
+    accepted_rows,
+    check_headers,
+    file_fingerprints,
+    judge_lines,
+    rejected_lines,
+)
 from tillmark.sources.versions import Versions, write_parquet
 
 _PARTS = {
@@ -79,11 +86,9 @@ def _classify(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     originals = seen.groupBy("fingerprint").agg(F.min("file_id").alias("original"))
     is_duplicate = F.col("original") < F.col("file_id")
     status = F.when(is_duplicate, "duplicate").when(F.col("loadable"), "loaded").otherwise("rejected")
-    return (
-        prints.join(originals, "fingerprint")
-        .join(check_headers(lines), "file_id")
-        .select(*prints.columns, status.alias("file_status"), F.when(is_duplicate, F.col("original")).alias("duplicate_of"))
-    )
+    duplicate_of = F.when(is_duplicate, F.col("original")).alias("duplicate_of")
+    files = prints.join(originals, "fingerprint").join(check_headers(lines), "file_id")
+    return files.select(*prints.columns, status.alias("file_status"), duplicate_of)
 
 
 def _ledger_entries(arrivals: DataFrame, judged: DataFrame) -> DataFrame:

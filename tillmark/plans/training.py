@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions import measures
 from tillmark.functions.targets import residual
-from tillmark.models.boosting import Boosting, Churn, LifetimeValue, Task, fit_trees, training_set
+from tillmark.models.boosting import Boosting, Churn, LifetimeValue, Task, TrainingSet, fit_trees
 from tillmark.models.predictor import Predictor, labelled_vectors, score_holdout, split_usable
 from tillmark.models.tuning import Search, tune
 from tillmark.operators.customers import distinct_categories, per_customer
@@ -40,10 +40,9 @@ def result_path(results: str, task: Task, title: str) -> str:
 def _balanced_vectors(features: DataFrame, encoding: Encoding, seed: int) -> DataFrame:
     """The labelled vectors of the usable rows and of the synthetic rows that balance them."""
     task = Churn()
-    balanced = encoding.with_vector(balanced_rows(encoding.encode(features.where(task.usable())), seed=seed))
-    return materialise(
-        balanced.select("row_id", "customer_id", "churn", "is_synthetic", "features", task.label().alias("label"))
-    )
+    balanced = balanced_rows(encoding.encode(features.where(task.usable())), seed=seed)
+    stored = materialise(balanced.select("row_id", "customer_id", "churn", "is_synthetic", "slots", "slot_values"))
+    return encoding.with_vector(stored).withColumn("label", task.label())
 
 
 def _deliver(
@@ -71,8 +70,8 @@ def run_churn_workflow(
     task = Churn()
     balanced = _balanced_vectors(features, encoding, seed).withColumnRenamed("churn", "actual_churn")
     split = balanced.withColumn("is_test", holdout(balanced, seed=seed, stream="churn holdout"))
-    trees, trials = tune(task, split.where("not is_test"), encoding.slot_count, search, seed)
-    predictor = Predictor(task, encoding, trees)
+    pipeline, trials = tune(task, split.where("not is_test"), encoding, search, seed)
+    predictor = Predictor(task, encoding, pipeline)
     tested = materialise(predictor.score_vectors(split.where("is_test")).drop("features"))
     _deliver(predictor, features, trials, models, results, report=classification_report(tested))
     real = tested.unionByName(split.where("not is_test"), allowMissingColumns=True).where("not is_synthetic")
@@ -91,8 +90,8 @@ def run_clv_workflow(
     """Split, tune and save the lifetime value regressor; returns the usable rows, predicted where held out."""
     split = split_usable(task, features, seed)
     examples = labelled_vectors(task, split.where("not is_test"), encoding)
-    trees, trials = tune(task, examples, encoding.slot_count, search, seed)
-    predictor = Predictor(task, encoding, trees)
+    pipeline, trials = tune(task, examples, encoding, search, seed)
+    predictor = Predictor(task, encoding, pipeline)
     scored = score_holdout(predictor, split).withColumnRenamed("customer_lifetime_value", "actual_clv")
     scored = materialise(
         scored.select("row_id", "customer_id", "actual_clv", "is_test", "predicted_clv", residual(), "was_capped")
@@ -118,7 +117,8 @@ def churn_of_unseen_customers(
     is_test = holdout(customers, "customer_id", seed=seed)
 
     encoding = Encoding.fit(usable.where(~is_test), categories)
-    training = training_set(_balanced_vectors(usable.where(~is_test), encoding, seed), encoding.slot_count)
+    examples = _balanced_vectors(usable.where(~is_test), encoding, seed)
+    training = TrainingSet.store(examples, encoding, boosting.max_depth)
     predictor = Predictor(task, encoding, fit_trees(task, training, boosting, seed))
     mean_probability = F.avg("churn_probability").alias("churn_probability")
     probabilities = per_customer(predictor.score(usable.where(is_test)), mean_probability)

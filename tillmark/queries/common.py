@@ -26,8 +26,8 @@ def history_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Enc
 HISTORY_END = "TIMESTAMP '2023-12-31 12:00:00'"
 FEED_END = "TIMESTAMP '2024-03-01 12:00:00'"
 
-VALID_DATE = r"""CASE WHEN regexp_full_match(purchase_date, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d') AND purchase_date >= '0001'
-    THEN try_strptime(purchase_date, '%Y-%m-%d %H:%M:%S') END"""
+VALID_DATE = r"""CASE WHEN regexp_full_match(purchase_date, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
+    AND purchase_date >= '0001' THEN try_strptime(purchase_date, '%Y-%m-%d %H:%M:%S') END"""
 AGE_GROUP = """CASE WHEN customer_age IS NULL THEN 'Unknown' WHEN customer_age < 25 THEN 'Under 25'
     WHEN customer_age < 35 THEN '25-34' WHEN customer_age < 45 THEN '35-44' WHEN customer_age < 55 THEN '45-54'
     ELSE '55+' END"""

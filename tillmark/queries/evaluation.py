@@ -131,7 +131,8 @@ def cv_score(spark: SparkSession, data_dir: str) -> DataFrame:
 CV_SCORE_SQL = """
 WITH folds AS (
     SELECT trial_id, CASE WHEN model_type = 'classifier' THEN avg((actual = predicted)::INTEGER)
-        WHEN min(actual) < max(actual) THEN 1 - sum((actual - predicted) ^ 2) / (count(*) * var_pop(actual)) END AS score
+        WHEN min(actual) < max(actual) THEN 1 - sum((actual - predicted) ^ 2) / (count(*) * var_pop(actual))
+        END AS score
     FROM (SELECT DISTINCT * FROM tuning_scores WHERE predicted IS NOT NULL) JOIN tuning_trials USING (trial_id)
     GROUP BY trial_id, model_type, fold),
 scored AS (

@@ -135,7 +135,7 @@ WHERE len(reasons) > 0"""
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with its customer's history as known just before it, for training without future leakage."""
-    return with_history(cleaned_purchases(spark, data_dir))
+    return with_history(cleaned_purchases(spark, data_dir)).drop("product_category")
 
 
 POINT_IN_TIME_FEATURES_SQL = f"""
@@ -208,7 +208,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = materialise(features.select("row_id", "gender", "high_returns", "category_counts"))
     levels = fit_levels(inputs, categories)
     slot_count = F.lit(sum(map(len, levels))).alias("slot_count")
-    return inputs.select("row_id", level_slots(categories, levels).alias("hot_slots"), slot_count)
+    return inputs.select("row_id", level_slots(levels).alias("hot_slots"), slot_count)
 
 
 ONE_HOT_ENCODE_SQL = f"""

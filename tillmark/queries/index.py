@@ -12,6 +12,7 @@ from tillmark.queries import (
     exports,
     features,
     kpis,
+    lifecycle,
     models,
     purchases,
     reporting,
@@ -23,7 +24,21 @@ from tillmark.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_TOPICS = (exports, purchases, customers, kpis, segments, features, sampling, models, evaluation, reporting, updates, streams)
+_TOPICS = (
+    exports,
+    purchases,
+    customers,
+    kpis,
+    segments,
+    lifecycle,
+    features,
+    sampling,
+    models,
+    evaluation,
+    reporting,
+    updates,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Query]:

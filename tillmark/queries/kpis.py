@@ -7,7 +7,15 @@ from tillmark.functions import measures
 from tillmark.operators.evaluation import error_report, in_money
 from tillmark.operators.kpis import kpi_cube, kpi_intervals, monthly_kpis, shop_kpis
 from tillmark.plans.preparation import prepared_rows
-from tillmark.queries.common import AGE_GROUP, CLEANED, KPIS, NET_REVENUE, PREDICTED_CLV, cleaned_purchases, raw_purchases
+from tillmark.queries.common import (
+    AGE_GROUP,
+    CLEANED,
+    KPIS,
+    NET_REVENUE,
+    PREDICTED_CLV,
+    cleaned_purchases,
+    raw_purchases,
+)
 from tillmark.session import scratch_folder
 from tillmark.sources.tables import read_table
 from tillmark.sources.versions import write_parquet

@@ -10,12 +10,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmark.functions import measures
 from tillmark.models import baselines, insight
 from tillmark.models.boosting import Churn, LifetimeValue, Task
 from tillmark.models.forecast import forecast_revenue
 from tillmark.models.predictor import Predictor, fit_and_hold_out, labelled_vectors, saved_nodes
 from tillmark.models.tuning import QUICK_SEARCH, Search, tune
 from tillmark.operators.cleaning import clean_purchases, new_arrivals
+from tillmark.operators.customers import per_customer
 from tillmark.operators.encoding import Encoding
 from tillmark.operators.features import arrival_features, purchase_features
 from tillmark.plans import training
@@ -60,8 +62,8 @@ def fit_clv_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
 def _search(task: Task, features: DataFrame, encoding: Encoding, search: Search) -> DataFrame:
     """Tune on all usable rows, save the refitted best model, and return the trials."""
     spark = features.sparkSession
-    trees, trials = tune(task, labelled_vectors(task, features, encoding), encoding.slot_count, search)
-    Predictor(task, encoding, trees).save(spark, scratch_folder(spark, f"tuned-{task.name}"))
+    pipeline, trials = tune(task, labelled_vectors(task, features, encoding), encoding, search)
+    Predictor(task, encoding, pipeline).save(spark, scratch_folder(spark, f"tuned-{task.name}"))
     return trials
 
 
@@ -163,8 +165,15 @@ def churn_prediction_explanations(spark: SparkSession, data_dir: str) -> DataFra
     return insight.explain_churn(cleaned_purchases(spark, data_dir), model, HISTORY_AS_OF)
 
 
+def model_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chain scaling, encoding and a churn classifier, and give each customer's mean churn probability."""
+    features, encoding = history_features(spark, data_dir)
+    scored = Predictor.fit(Churn(), features, encoding).score(features)
+    return per_customer(scored, measures.row_count(), F.avg("churn_probability").alias("churn_probability"))
+
+
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lifetime value that a model of the history, chained to its preprocessing, predicts for every purchase."""
+    """The lifetime value that a model of the history predicts for every purchase, and whether it was capped."""
     features, encoding = history_features(spark, data_dir)
     scored = Predictor.fit(LifetimeValue(), features, encoding).score(features)
     return scored.select("row_id", "customer_id", "predicted_clv", "was_capped")

@@ -5,17 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.models.clusters import cluster_customers
 from tillmark.operators import segments
 from tillmark.operators.distributions import customer_values, density, density_overlay, histogram
-from tillmark.queries.common import CLEANED, CUSTOMERS, NET_REVENUE, cleaned_purchases, raw_purchases
+from tillmark.queries.common import CUSTOMERS, cleaned_purchases, raw_purchases
 from tillmark.session import materialise, scratch_folder
 from tillmark.settings import HISTORY_AS_OF
 from tillmark.sources.versions import write_parquet
 
 _CHARTED = ("customer_age", "customer_lifetime_value")
-_ROUNDED_CUSTOMERS = f"(SELECT * REPLACE (round(customer_lifetime_value, 2) AS customer_lifetime_value) FROM {CUSTOMERS})"
+_ROUNDED_CUSTOMERS = f"""(SELECT * REPLACE (round(customer_lifetime_value, 2) AS customer_lifetime_value)
+    FROM {CUSTOMERS})"""
 _CHARTED_VALUES = f"""(FROM (
     SELECT 'customer_age' AS column_name, first(customer_age ORDER BY row_id)::DOUBLE AS x
     FROM purchases GROUP BY customer_id
-    UNION ALL SELECT 'customer_lifetime_value', customer_lifetime_value FROM {_ROUNDED_CUSTOMERS}) WHERE x IS NOT NULL)"""
+    UNION ALL SELECT 'customer_lifetime_value', customer_lifetime_value FROM {_ROUNDED_CUSTOMERS})
+    WHERE x IS NOT NULL)"""
 
 
 def age_group_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,24 +69,6 @@ SELECT customer_id, days_since_last_purchase, purchase_frequency, customer_lifet
 FROM {_ROUNDED_CUSTOMERS} WHERE purchase_frequency > 0"""
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retention and accumulated revenue per customer of each monthly cohort."""
-    return segments.cohort_retention(cleaned_purchases(spark, data_dir))
-
-
-COHORT_RETENTION_SQL = f"""
-WITH members AS (
-    SELECT customer_id, date_trunc('month', first_purchase_date)::DATE AS cohort_month,
-        count(*) OVER (PARTITION BY date_trunc('month', first_purchase_date)) AS cohort_size FROM {CUSTOMERS}),
-cells AS (
-    SELECT cohort_month, date_diff('month', cohort_month, purchase_date)::INTEGER AS months_since, cohort_size,
-        count(DISTINCT customer_id) AS active_customers, count(DISTINCT customer_id) / cohort_size AS retention,
-        {NET_REVENUE} AS net_revenue
-    FROM {CLEANED} JOIN members USING (customer_id) WHERE purchase_date IS NOT NULL GROUP BY 1, 2, 3)
-SELECT *, sum(net_revenue) OVER (PARTITION BY cohort_month ORDER BY months_since) / cohort_size
-    AS revenue_per_customer_to_date FROM cells"""
-
-
 def category_preference_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loyalty, returns, lifetime value and churn of customers by their favourite category."""
     return segments.category_preferences(raw_purchases(spark, data_dir))

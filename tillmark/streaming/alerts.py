@@ -17,9 +17,9 @@ from tillmark.streaming.feed import Feed, each_batch
 
 def churned_customers(purchases: DataFrame) -> DataFrame:
     """The customers whose last booked churn label is 1, with their lifetime value and last purchase."""
-    last_label = F.max_by("churn", F.when(F.isnotnull("churn"), F.col("row_id"))).alias("churn")
     past_clv = measures.lifetime_value().alias("past_clv")
-    return per_customer(purchases, last_label, past_clv, measures.last_purchase_date()).where("churn = 1").drop("churn")
+    customers = per_customer(purchases, measures.last_churn_label(), past_clv, measures.last_purchase_date())
+    return customers.where("churn = 1").drop("churn")
 
 
 class WinBackAlerts:

@@ -39,7 +39,8 @@ class CustomerValues:
 
     def read(self) -> DataFrame:
         """Each customer's counted rows, totals and lifetime value so far."""
-        return self.table.read().select("*", measures.lifetime_value_of(F.col("total_purchase") - F.col("total_returns")))
+        net_revenue = F.col("total_purchase") - F.col("total_returns")
+        return self.table.read().select("*", measures.lifetime_value_of(net_revenue))
 
 
 class DailyKpis:
