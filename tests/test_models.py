@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_frames
 from tests.shops import frame, purchase
 from tillmark.models.baselines import comparison_report, odds_ratios
-from tillmark.models.boosting import Boosting, Churn, LifetimeValue, TrainingSet, fit_trees
+from tillmark.models.boosting import Boosting, Churn, LifetimeValue, TrainingSet
 from tillmark.models.clusters import cluster_customers
 from tillmark.models.forecast import forecast_revenue
 from tillmark.models.insight import explain_churn
@@ -85,8 +85,8 @@ def test_saved_models_score_as_before_even_with_different_categories(raw, tmp_pa
 def test_leaving_out_unsplittable_slots_changes_no_prediction(raw, boosting):
     task = LifetimeValue()
     features, encoding = fitted_features(clean_purchases(raw), HISTORY_AS_OF)
-    training = TrainingSet.store(labelled_vectors(task, features, encoding), encoding, boosting.max_depth)
-    narrow = fit_trees(task, training, boosting)
+    training = TrainingSet.store(task, labelled_vectors(task, features, encoding), encoding, boosting.max_depth)
+    narrow = training.boost(boosting)
     leaf = narrow.stages[-1].getMinInstancesPerNode()
     full = task.estimator_type(**boosting.parameters(), minInstancesPerNode=leaf).fit(training.rows)
     assert narrow.stages[-1].numFeatures < full.numFeatures == encoding.slot_count

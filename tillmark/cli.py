@@ -1,7 +1,8 @@
 """The command line: one subcommand per job."""
 
 import argparse
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from tillmark.plans.corrections import MetricsTable, PurchaseTable
 from tillmark.plans.ingest import ExportInbox
 from tillmark.plans.modelling import run_modelling
 from tillmark.plans.preparation import kpis_path, prepare_exports, prepare_purchases, prepared_path
+from tillmark.plans.profiles import ProfileTable
 from tillmark.plans.publishing import audit, publish
 from tillmark.plans.refresh import refresh
 from tillmark.plans.retraining import retrain
@@ -26,7 +28,7 @@ from tillmark.sources.csv_files import read_csv, scan_csv
 from tillmark.sources.exports import read_export_files
 from tillmark.sources.versions import current_path, read_parquet, write_parquet
 from tillmark.streaming.alerts import WinBackAlerts
-from tillmark.streaming.feed import Feed
+from tillmark.streaming.feed import FEED_SCHEMA, Feed, FeedJob
 from tillmark.streaming.ingest import CleanIngest
 from tillmark.streaming.scoring import ChurnScores
 from tillmark.streaming.totals import CustomerValues, DailyKpis
@@ -51,6 +53,7 @@ _OPTIONS = {
     "results": {"help": "folder for predictions, reports and diagnostics"},
     "output": {"help": "folder to write to"},
     "folder": {"help": "folder that keeps the job's output and progress; reuse it to resume"},
+    "snapshot": {"default": None, "help": "when the job ends, also store its whole table here as plain Parquet"},
     "database": {"default": "default", "help": "catalog database of the reporting tables"},
     "tables": {"help": "folder for the files of the reporting tables"},
     "as-of": {
@@ -65,6 +68,7 @@ _OPTIONS = {
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "a name that the list command shows"},
     "data-dir": {"help": "folder with one <table>.parquet per input table"},
 }
+_STREAM_OPTIONS = ("feed", "folder", "interval", "snapshot")
 _COMMANDS = {}
 
 
@@ -85,6 +89,23 @@ def _feed(spark: SparkSession, args: argparse.Namespace) -> Feed:
     return Feed(spark, args.feed, args.interval)
 
 
+def _snapshot(read: Callable[[], DataFrame], args: argparse.Namespace) -> None:
+    if args.snapshot:
+        stored = write_parquet(read(), args.snapshot)
+        print(current_path(stored.sparkSession, args.snapshot))
+
+
+def _merge(spark: SparkSession, table: PurchaseTable | MetricsTable, args: argparse.Namespace) -> None:
+    table.create(read_parquet(spark, args.purchases))
+    table.correct(read_parquet(spark, args.corrections))
+    _snapshot(table.read, args)
+
+
+def _run_stream(job: FeedJob, args: argparse.Namespace) -> None:
+    job.start().awaitTermination()
+    _snapshot(job.read, args)
+
+
 @_command("prepare", "exports", "output", "multiline")
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean raw exports, add lifetime value, and report the churn and conversion rates."""
@@ -135,51 +156,65 @@ def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
     retrain(read_parquet(spark, args.purchases), args.models, args.as_of).show()
 
 
-@_command("ingest", "lines", "folder")
+@_command("ingest", "lines", "folder", "snapshot")
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the export files that the folder's ledger does not have yet."""
     inbox = ExportInbox(spark, args.folder)
     inbox.ingest(read_parquet(spark, args.lines))
     inbox.ledger().groupBy("file_status").count().show()
+    _snapshot(inbox.rows, args)
 
 
-@_command("correct", "purchases", "corrections", "folder")
+@_command("correct", "purchases", "corrections", "folder", "snapshot")
 def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge corrections into the folder's purchase and metrics tables, which the first run builds."""
-    for table in (PurchaseTable(spark, f"{args.folder}/purchases"), MetricsTable(spark, f"{args.folder}/metrics")):
-        table.create(read_parquet(spark, args.purchases))
-        table.correct(read_parquet(spark, args.corrections))
+    """Merge corrections into the folder's table of raw purchases, which the first run builds."""
+    _merge(spark, PurchaseTable(spark, f"{args.folder}/purchases"), args)
+
+
+@_command("restate", "purchases", "corrections", "folder", "snapshot")
+def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge corrections into the folder's metrics table, which the first run builds, and restate lifetime value."""
+    _merge(spark, MetricsTable(spark, f"{args.folder}/metrics"), args)
+
+
+@_command("profile", "purchases", "feed", "folder", "as-of", "snapshot")
+def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold the feed's uncounted purchases into the folder's customer profiles, which the first run builds."""
+    table = ProfileTable(spark, args.folder)
+    table.create(read_parquet(spark, args.purchases))
+    table.fold_in(spark.read.schema(FEED_SCHEMA).parquet(args.feed))
+    _snapshot(lambda: table.read(args.as_of), args)
 
 
-@_command("stream-clean", "feed", "folder", "interval")
+@_command("stream-clean", *_STREAM_OPTIONS)
 def _stream_clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append each purchase of the feed, cleaned, to a table."""
-    CleanIngest(_feed(spark, args), args.folder).start().awaitTermination()
+    _run_stream(CleanIngest(_feed(spark, args), args.folder), args)
 
 
-@_command("stream-kpis", "feed", "folder", "interval")
+@_command("stream-kpis", *_STREAM_OPTIONS)
 def _stream_kpis(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the figures of each purchase day current."""
-    DailyKpis(_feed(spark, args), args.folder).start().awaitTermination()
+    _run_stream(DailyKpis(_feed(spark, args), args.folder), args)
 
 
-@_command("stream-clv", "feed", "purchases", "folder", "interval")
+@_command("stream-clv", "purchases", *_STREAM_OPTIONS)
 def _stream_clv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep every customer's lifetime value current."""
-    CustomerValues(_feed(spark, args), read_parquet(spark, args.purchases), args.folder).start().awaitTermination()
+    _run_stream(CustomerValues(_feed(spark, args), read_parquet(spark, args.purchases), args.folder), args)
 
 
-@_command("stream-alerts", "feed", "purchases", "folder", "interval")
+@_command("stream-alerts", "purchases", *_STREAM_OPTIONS)
 def _stream_alerts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Record each paid purchase by a churned customer."""
-    WinBackAlerts(_feed(spark, args), read_parquet(spark, args.purchases), args.folder).start().awaitTermination()
+    _run_stream(WinBackAlerts(_feed(spark, args), read_parquet(spark, args.purchases), args.folder), args)
 
 
-@_command("stream-scores", "feed", "purchases", "models", "folder", "as-of", "interval")
+@_command("stream-scores", "purchases", "models", "as-of", *_STREAM_OPTIONS)
 def _stream_scores(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score each purchase of the feed with the saved churn model."""
     history, model = read_parquet(spark, args.purchases), model_path(args.models, Churn())
-    ChurnScores(_feed(spark, args), history, args.folder, model, args.as_of).start().awaitTermination()
+    _run_stream(ChurnScores(_feed(spark, args), history, args.folder, model, args.as_of), args)
 
 
 @_command("query", "name", "data-dir", "output")
@@ -209,6 +244,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.job is None:
         _list_queries()
         return
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillmark").setLevel(logging.INFO)
     try:
         args.job(get_session(), args)
     except (FileNotFoundError, MissingColumnsError) as error:

@@ -1,7 +1,7 @@
 """Boosted trees for churn and lifetime value: their settings, what they learn, and how they are fitted."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -26,8 +26,8 @@ _MAX_CELLS_PER_TASK = 50_000_000
 # Beyond this depth it is cheaper to remember each row's node than to send the growing tree to every task.
 _DEEP = 10
 
-# A leaf holds at least this part of the rows that it would have in a full, even tree.
-_SMALLEST_LEAF_PART = 0.25
+# Split points per numeric input. With MLlib's default of 32, all frequent buyers fall into one or two bins.
+_BINS = 256
 
 
 @dataclass(frozen=True)
@@ -46,6 +46,7 @@ class Boosting:
             "maxDepth": self.max_depth,
             "stepSize": self.learning_rate,
             "subsamplingRate": self.subsample,
+            "maxBins": _BINS,
             "cacheNodeIds": self.max_depth > _DEEP,
             "seed": seed,
         }
@@ -58,6 +59,10 @@ class Churn:
     name = "churn"
     estimator_type = GBTClassifier
 
+    def leaf_part(self) -> float:
+        """The part that a leaf must hold of the rows that it would have in a full, even tree."""
+        return 1 / 32
+
     def usable(self) -> Column:
         """Whether a feature row can be trained on."""
         return usable_for_churn()
@@ -93,6 +98,10 @@ class LifetimeValue:
     name = "clv"
     estimator_type = GBTRegressor
 
+    def leaf_part(self) -> float:
+        """As for churn. In money a few large accounts cause most of the error, so they may have leaves of their own."""
+        return 1 / 4 if self.log_scale else 0.0
+
     def usable(self) -> Column:
         """Whether a feature row can be trained on."""
         return usable_for_log_clv() if self.log_scale else has_inputs()
@@ -124,11 +133,6 @@ class LifetimeValue:
 Task = Churn | LifetimeValue
 
 
-def smallest_leaf(rows: int, depth: int) -> int:
-    """The fewest training rows that a leaf may hold, which keeps shallow trees from spending splits on oddities."""
-    return max(1, int(_SMALLEST_LEAF_PART * rows / 2**depth))
-
-
 def dealt_out(examples: DataFrame, cells: int) -> DataFrame:
     """Training rows with this many `cells` in all, in even partitions of a size that suits MLlib.
 
@@ -141,57 +145,54 @@ def dealt_out(examples: DataFrame, cells: int) -> DataFrame:
     return examples.repartition(tasks, "row_id").sortWithinPartitions("row_id")
 
 
-@dataclass(frozen=True)
-class SlotUse:
-    """How many training rows use each slot of the feature vector."""
-
-    counts: dict[int, int]
-
-    @property
-    def rows(self) -> int:
-        """The number of training rows, all of which use the numeric slots."""
-        return max(self.counts.values(), default=0)
-
-    def splittable(self, depth: int) -> list[int]:
-        """The slots on which a tree of this depth can split: any other is used by too few rows to fill a leaf."""
-        needed = smallest_leaf(self.rows, depth)
-        return sorted(slot for slot, count in self.counts.items() if count >= needed)
-
-
 @dataclass(frozen=True)
 class TrainingSet:
-    """Stored labelled vectors, on which any of MLlib's tree estimators can be fitted.
+    """A task's labelled vectors, with the number of rows that use each slot.
 
     The number of one-hot slots grows with the data, and MLlib works through every slot of every row at every tree
-    level. It is therefore given only the splittable slots, which changes no tree.
+    level. It is therefore given only the slots that have enough rows to fill a leaf: no tree could split on another.
     """
 
+    task: Task
     rows: DataFrame
-    use: SlotUse
+    slot_rows: dict[int, int]
 
     @classmethod
-    def store(cls, examples: DataFrame, encoding: Encoding, depth: int, *extra: str) -> "TrainingSet":
-        """Store encoded rows with their `label` and `extra` columns, for trees of up to this `depth`."""
+    def store(cls, task: Task, examples: DataFrame, encoding: Encoding, depth: int, *extra: str) -> "TrainingSet":
+        """Store encoded rows with their `label` and `extra` columns, for fitting trees of up to this `depth`."""
         counts = examples.select(F.explode_outer("slots").alias("slot")).groupBy("slot").count()
-        use = SlotUse(dict(collect_at_most(counts, encoding.slot_count, "slots")))
-        rows = dealt_out(examples, use.rows * len(use.splittable(depth)))
-        return cls(materialise(encoding.with_vector(rows).select("features", "label", *extra)), use)
+        counted = cls(task, examples, dict(collect_at_most(counts, encoding.slot_count, "slots")))
+        rows = dealt_out(examples, counted.size * len(counted.splittable_slots(depth)))
+        return replace(counted, rows=materialise(encoding.with_vector(rows).select("features", "label", *extra)))
+
+    @property
+    def size(self) -> int:
+        """The number of rows, all of which use the numeric slots."""
+        return max(self.slot_rows.values(), default=0)
+
+    def smallest_leaf(self, depth: int) -> int:
+        """The fewest rows that a leaf may hold in a tree of this depth."""
+        return max(1, int(self.task.leaf_part() * self.size / 2**depth))
+
+    def splittable_slots(self, depth: int) -> list[int]:
+        """The slots with enough rows for a leaf in a tree of this depth."""
+        needed = self.smallest_leaf(depth)
+        return sorted(slot for slot, rows in self.slot_rows.items() if rows >= needed)
 
     def where(self, condition: Column) -> "TrainingSet":
         """A part of the rows, such as some folds. Leaves keep the size that the whole set gives them."""
-        return TrainingSet(self.rows.where(condition), self.use)
+        return replace(self, rows=self.rows.where(condition))
 
     def fit(self, trees: Estimator) -> PipelineModel:
-        """A pipeline that picks the splittable slots of `features` and hands them to the fitted `trees`."""
+        """Fit any of MLlib's tree estimators, behind a stage that picks the splittable slots of `features`."""
         depth = trees.getMaxDepth()
-        picker = VectorSlicer(inputCol="features", outputCol="splittable", indices=self.use.splittable(depth))
-        trees.setParams(featuresCol="splittable", minInstancesPerNode=smallest_leaf(self.use.rows, depth))
+        picker = VectorSlicer(inputCol="features", outputCol="splittable", indices=self.splittable_slots(depth))
+        trees.setParams(featuresCol="splittable", minInstancesPerNode=self.smallest_leaf(depth))
         return Pipeline(stages=[picker, trees]).fit(self.rows)
 
-
-def fit_trees(task: Task, training: TrainingSet, boosting: Boosting = Boosting(), seed: int = SEED) -> PipelineModel:
-    """Fit boosted trees for `task`."""
-    return training.fit(task.estimator_type(**boosting.parameters(seed)))
+    def boost(self, boosting: Boosting = Boosting(), seed: int = SEED) -> PipelineModel:
+        """Fit the task's boosted trees."""
+        return self.fit(self.task.estimator_type(**boosting.parameters(seed)))
 
 
 def merit_of(task: Task, pipeline: PipelineModel, examples: DataFrame) -> float | None:

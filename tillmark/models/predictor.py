@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.models.boosting import Boosting, Churn, LifetimeValue, Task, TrainingSet, fit_trees, merit_of
+from tillmark.models.boosting import Boosting, Churn, LifetimeValue, Task, TrainingSet, merit_of
 from tillmark.operators.encoding import Encoding
 from tillmark.operators.features import has_inputs, purchase_features
 from tillmark.operators.sampling import holdout
@@ -32,8 +32,8 @@ class Predictor:
     ) -> "Predictor":
         """Train on the usable ones among the feature rows, with given settings."""
         examples = labelled_vectors(task, features, encoding)
-        training = TrainingSet.store(examples, encoding, boosting.max_depth)
-        return cls(task, encoding, fit_trees(task, training, boosting, seed))
+        training = TrainingSet.store(task, examples, encoding, boosting.max_depth)
+        return cls(task, encoding, training.boost(boosting, seed))
 
     @property
     def trees(self) -> Model:

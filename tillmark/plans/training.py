@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions import measures
 from tillmark.functions.targets import residual
-from tillmark.models.boosting import Boosting, Churn, LifetimeValue, Task, TrainingSet, fit_trees
+from tillmark.models.boosting import Boosting, Churn, LifetimeValue, Task, TrainingSet
 from tillmark.models.predictor import Predictor, labelled_vectors, score_holdout, split_usable
 from tillmark.models.tuning import Search, tune
 from tillmark.operators.customers import distinct_categories, per_customer
@@ -118,8 +118,8 @@ def churn_of_unseen_customers(
 
     encoding = Encoding.fit(usable.where(~is_test), categories)
     examples = _balanced_vectors(usable.where(~is_test), encoding, seed)
-    training = TrainingSet.store(examples, encoding, boosting.max_depth)
-    predictor = Predictor(task, encoding, fit_trees(task, training, boosting, seed))
+    training = TrainingSet.store(task, examples, encoding, boosting.max_depth)
+    predictor = Predictor(task, encoding, training.boost(boosting, seed))
     mean_probability = F.avg("churn_probability").alias("churn_probability")
     probabilities = per_customer(predictor.score(usable.where(is_test)), mean_probability)
     return customers.withColumn("is_test", is_test).join(probabilities, "customer_id", "left")

@@ -1,5 +1,6 @@
 """The Spark session, its shared scratch folder, and guarded ways to move small data in and out of it."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -12,12 +13,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_log = logging.getLogger(__name__)
+
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Generated code is compiled once and kept, instead of once per session class loader and 100 expressions.
+    # The jobs run many similar plans, whose generated code these two let Spark compile once and keep.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     # The feed's row ids are remembered for ever, so streaming state must not live on the heap.
@@ -48,7 +51,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    _log.info("storing %s in %s", purpose, folder)
+    return folder
 
 
 def materialise(rows: DataFrame) -> DataFrame:
