@@ -14,13 +14,18 @@ def literal_array(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
-def table_entry(table: dict[int, int], key: Column) -> Column:
-    """`table[key]`, or null. Spark searches a constant map from its start, so the table is hashed into tiny ones."""
-    buckets = [{} for _ in range(len(table) + 1)]
-    for known, entry in table.items():
-        buckets[known % len(buckets)][known] = entry
-    maps = literal_array(buckets, "map<string,int>").cast("array<map<bigint,int>>")
-    return F.try_element_at(maps[F.pmod(key, F.lit(len(buckets)))], key)
+def table_entries(tables: Sequence[dict[int, int]], keys: Column) -> Column:
+    """Each of the `keys` looked up in the table at the same place; null where that table lacks it.
+
+    Spark searches a constant map from its start, so each table is hashed into tiny maps by the keys' lowest bits.
+    """
+    mask = 2 ** max(map(len, tables)).bit_length() - 1
+    buckets = [[{} for _ in range(mask + 1)] for _ in tables]
+    for table, own_buckets in zip(tables, buckets):
+        for key, entry in table.items():
+            own_buckets[key & mask][key] = entry
+    hashed = literal_array(buckets, "array<map<string,int>>").cast("array<array<map<bigint,int>>>")
+    return F.zip_with(hashed, keys, lambda maps, key: F.try_element_at(maps[key.bitwiseAND(mask)], key))
 
 
 def sparse_vector(size: int, slots: Column, values: Column) -> Column:

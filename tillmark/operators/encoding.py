@@ -8,12 +8,13 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from itertools import count
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.functions.arrays import literal_array, sparse_vector, table_entry
+from tillmark.functions.arrays import literal_array, sparse_vector, table_entries
 from tillmark.operators.customers import distinct_categories
 from tillmark.operators.features import NUMERIC_INPUTS, purchase_features
 from tillmark.session import collect_at_most, concurrently, local_frame, materialise
@@ -68,24 +69,18 @@ def fit_levels(features: DataFrame, categories: Sequence[str]) -> list[list]:
 def level_slots(levels: Sequence[list], first_slot: int = 0) -> Column:
     """The slot of the row's level of each one-hot input, leaving out those whose level is not among `levels`.
 
-    Levels are turned into numbers and found in one table, so the expression does not grow with the categories.
+    Levels are turned into numbers and found in tables, so the generated code does not grow with the categories.
     """
     genders, *others = levels
     # `array_position` counts from 1, and gives 0 for an unknown gender.
-    numbered = [[None if gender is None else place for place, gender in enumerate(genders, 1)], *others]
-    keys = [
-        (_NULL_LEVEL if number is None else number) * len(levels) + place
-        for place, numbers in enumerate(numbered)
-        for number in numbers
-    ]
-    slots = {key: slot for slot, key in enumerate(keys, first_slot)}
-
-    def slot_of(number: Column, place: Column) -> Column:
-        return table_entry(slots, F.coalesce(number, F.lit(_NULL_LEVEL)) * len(levels) + place)
-
-    own = F.array(F.array_position(literal_array(genders, "string"), F.col("gender")), F.expr("bigint(high_returns)"))
-    counts = F.coalesce("category_counts", literal_array([None] * (len(levels) - 2), "bigint"))
-    return F.array_compact(F.transform(F.concat(own, counts), slot_of))
+    gender = F.coalesce(F.array_position(literal_array(genders, "string"), F.col("gender")), F.lit(_NULL_LEVEL))
+    counts = F.coalesce("category_counts", literal_array([_NULL_LEVEL] * (len(levels) - 2), "bigint"))
+    numbers = F.concat(F.array(gender, F.col("high_returns").cast("bigint")), counts)
+
+    numbered = [[None if level is None else place for place, level in enumerate(genders, 1)], *others]
+    slots = count(first_slot)
+    tables = [{_NULL_LEVEL if level is None else int(level): next(slots) for level in known} for known in numbered]
+    return F.array_compact(table_entries(tables, numbers))
 
 
 @dataclass(frozen=True)
