@@ -124,7 +124,8 @@ def _model(spark: SparkSession, args: argparse.Namespace) -> None:
     search = _SEARCHES[args.search]
     run_modelling(spark, args.prepared, args.models, args.results, args.as_of, search, clv_task=clv_task)
     for task in (Churn(), clv_task):
-        scan_csv(spark, result_path(args.results, task, "report")).show(truncate=False)
+        report = scan_csv(spark, result_path(args.results, task, "report"))
+        report.orderBy(report.columns[0]).show(truncate=False)
 
 
 @_command("publish", "prepared", "predictions", "tables", "database")
