@@ -62,6 +62,14 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `materialise`, but as Parquet: later passes read only their columns, and Spark knows the table's size."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All of `rows`, which must number at most `limit`. More is an error, never a shortened answer."""
     found = rows.limit(limit + 1).collect()
