@@ -21,7 +21,8 @@ def read_rows(corpus_dir):
     """Reads some columns of a table of the sample corpus as tuples."""
 
     def read(table, *columns):
-        return [tuple(row.values()) for row in pq.read_table(f"{corpus_dir}/{table}.parquet").select(columns).to_pylist()]
+        rows = pq.read_table(f"{corpus_dir}/{table}.parquet").select(columns).to_pylist()
+        return [tuple(row.values()) for row in rows]
 
     return read
 

@@ -48,3 +48,11 @@ def with_clashing_columns(docs: DataFrame, *names: str) -> DataFrame:
 def in_any_order(rows) -> list[tuple]:
     """Rows, or a DataFrame's rows, in a form that compares equal whatever their order was."""
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=repr)
+
+
+def edited(text: str, seed: int, edits: int) -> str:
+    """The text with up to that many words replaced."""
+    draw, words = random.Random(seed), text.split()
+    for _ in range(edits):
+        words[draw.randrange(len(words))] = prose(draw.getrandbits(40), 1)
+    return " ".join(words)

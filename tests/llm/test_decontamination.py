@@ -84,4 +84,5 @@ def test_dropping_judges_each_row_by_its_own_text(spark):
 
 def test_empty_tables_give_no_hits(spark):
     assert find_contamination(frame(spark, []), frame(spark, [(1, "word")], _ITEMS)).count() == 0
-    assert in_any_order(find_contamination(frame(spark, [(1, "word")]), frame(spark, [], _ITEMS))) == [(1, 1, [], 0, [])]
+    result = find_contamination(frame(spark, [(1, "word")]), frame(spark, [], _ITEMS))
+    assert in_any_order(result) == [(1, 1, [], 0, [])]

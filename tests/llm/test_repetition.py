@@ -52,7 +52,8 @@ def test_coverage_rejects_what_the_base_rules_let_through(spark):
     menu = "\n".join(f"{prose(n, 1)}\nadvertisement" for n in range(20))
     rows = [(1, prose(1, 100)), (2, slogan), (3, menu), (4, prose(4, 19)), (5, prose(5, 20))]
     result = apply_repetition_rules(frame(spark, rows)).select("doc_id", "base_failed", "kept")
-    assert in_any_order(result) == [(1, False, True), (2, False, False), (3, False, False), (4, True, False), (5, False, True)]
+    expected = [(1, False, True), (2, False, False), (3, False, False), (4, True, False), (5, False, True)]
+    assert in_any_order(result) == expected
 
 
 def test_good_documents_that_meet_the_base_rules_are_kept(spark, corpus_dir, read_rows):

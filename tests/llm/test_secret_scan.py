@@ -41,7 +41,8 @@ def test_the_sample_corpus_has_its_base_spans_and_no_others(spark, corpus_dir, s
 
 def test_base_spans_of_odd_and_crowded_texts(spark, as_on_a_cluster):
     draw = random.Random(2)
-    parts = ["token=", "PassWord' : '", "api_key = ", "APIKEY:", "toKen=", "AKIA", "Q7ZP3XW", "0a1b2c3d", "f", " ", "😀", "\n"]
+    parts = ["token=", "PassWord' : '", "api_key = ", "APIKEY:", "toKen=", "AKIA"]
+    parts += ["Q7ZP3XW", "0a1b2c3d", "f", " ", "😀", "\n"]
     rows = ODD_ROWS + [(n % 250, "".join(draw.choices(parts, k=30))) for n in range(300)]
     rows += [(900, "0123456789abcdef " * 5000), (901, "c" * 100_000), rows[-1], (None, rows[-2][1])]
     docs = with_clashing_columns(frame(spark, [(*row, None) for row in rows], _OWNED), "owner", "matches", "rule")

@@ -12,8 +12,8 @@ from tillmark.llm import encoder, queries
 from tillmark.llm.token_counts import count_tokens, frequent_lengths
 from tillmark.llm.words import Texts
 
-_AWKWARD = [" ", "  ", "\n", "\n\n", "\t", "\r", "\x0b", "\x1c", "\x85", "\xa0", " ", " ", " ", " ", "　"]
-_AWKWARD += ["'", "'s", "'ll", "s", "the", "A", "7", "42", ",", "...", "<", "|", "<|endoftext|>", "é", "日", "”", "😀", "\x00"]
+_AWKWARD = [*" \n\t\r\x00\x0b\x1c\x85\xa0    　", "  ", "\n\n"]
+_AWKWARD += [*"'sA7,<|é日”😀", "'s", "'ll", "the", "42", "...", "<|endoftext|>"]
 
 
 @settings(max_examples=1000, deadline=None)

@@ -21,7 +21,8 @@ def test_words_are_the_runs_between_spaces(texts):
 
 
 def test_long_words_differ_by_any_byte_and_by_the_order_of_their_blocks():
-    variants = [f"{'a' * at}b{'a' * (40 - at)}" for at in range(41)] + ["a" * 8 + "b" * 8 + "c" * 8, "a" * 8 + "c" * 8 + "b" * 8]
+    variants = [f"{'a' * at}b{'a' * (40 - at)}" for at in range(41)]
+    variants += ["a" * 8 + "b" * 8 + "c" * 8, "a" * 8 + "c" * 8 + "b" * 8]
     assert len(set(Texts.of(pa.array(variants)).words().hashes)) == len(variants)
 
 
@@ -29,4 +30,5 @@ def test_chunks_are_bounded_and_hold_every_row_once():
     texts = ["w" * 10_000] * 200 + [None] * 20_000 + ["w" * 2 * runtime.CHUNK_BYTES]
     chunks = list(runtime.text_chunks([pa.record_batch({"n": range(len(texts)), "text": texts})]))
     assert [n for _, others in chunks for n in others["n"].to_pylist()] == list(range(len(texts)))
-    assert all(chunk.null_count == 0 and (len(chunk) == 1 or chunk.nbytes < 2 * runtime.CHUNK_BYTES) for chunk, _ in chunks)
+    for chunk, _ in chunks:
+        assert chunk.null_count == 0 and (len(chunk) == 1 or chunk.nbytes < 2 * runtime.CHUNK_BYTES)

@@ -3,12 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.llm import decontamination, packing, repetition, secret_scan, token_counts
+from tillmark.llm import (
+    decontamination,
+    minhash,
+    packing,
+    pii,
+    pii_rules,
+    quality,
+    repetition,
+    secret_scan,
+    site_templates,
+    token_counts,
+    toxicity,
+)
+from tillmark.llm.labels import is_held_out
 from tillmark.llm.spans import span_report
 from tillmark.sources.tables import read_table
 
 TOKEN_LIMIT = 1024
 
+# A classifier predicts label 1 from this score on.
+SCORE_THRESHOLD = 0.3
+
+# The number of folds, and the fold whose labels a classifier never sees.
+QUALITY_HOLD_OUT = (5, 0)
+TOXICITY_HOLD_OUT = (4, 2)
+
+
+def _training_labels(spark: SparkSession, data_dir: str, column: str, hold_out: tuple[int, int]) -> DataFrame:
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out(*hold_out))
+    return labels.select("doc_id", F.col(column).alias("label"))
+
+
+def _predictions(scored: DataFrame, hold_out: tuple[int, int]) -> DataFrame:
+    predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int")
+    return scored.select("doc_id", is_held_out(*hold_out).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """The quality classifier, trained on the labelled documents outside `QUALITY_HOLD_OUT`."""
+    labels = _training_labels(spark, data_dir, "quality", QUALITY_HOLD_OUT)
+    return quality.train_quality_model(read_table(spark, data_dir, "documents"), labels)
+
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document, with its place in a sequence of 2,048 tokens and the checksum of its ids."""
@@ -21,12 +57,36 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text and its length."""
+    extracted = site_templates.extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, where pairs of words must overlap by 80% for a link."""
+    return minhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), minhash.Similarity(shingle_words=2))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, learned without the labels of `TOXICITY_HOLD_OUT`."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.train_toxicity_model(docs, _training_labels(spark, data_dir, "toxic", TOXICITY_HOLD_OUT))
+    return _predictions(model.score(docs), TOXICITY_HOLD_OUT)
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's credentials. Its source stands for the owner, and the document itself for the repository."""
     found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
     return span_report(found, [rule.kind for rule in secret_scan.BASE_RULES])
 
 
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data, by the rules and by a tagger that is trained on the rules' finds."""
+    docs = read_table(spark, data_dir, "documents")
+    return span_report(pii.find_personal_data(docs, pii.train_tagger(pii.label_by_rules(docs))), pii_rules.KINDS)
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document shares with the benchmark, and a digest of the items that they come from."""
     docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
@@ -41,6 +101,12 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, by `quality_model`."""
+    scored = quality_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    return _predictions(scored, QUALITY_HOLD_OUT)
+
+
 def repetition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's repetition measures, and whether the rules keep it."""
     measured = repetition.apply_repetition_rules(read_table(spark, data_dir, "documents"))

@@ -17,7 +17,7 @@ from tillmark.session import store
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of credential. The whole match is reported; its `group` is the secret and needs `min_length` characters."""
+    """A kind of credential. The whole match is reported; its `group` is the secret, of `min_length` or more."""
 
     kind: str
     pattern: str
@@ -40,7 +40,12 @@ class Ownership:
 
 # Matches of these are always reported.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=12,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
