@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from tillmark.llm.runtime import map_batches
 from tillmark.session import store
 
-# A task compares at most two blocks at a time. A block holds members of about this total `weight`.
+# A task compares at most two blocks at a time. A block holds members of about this total `weight`. Where blocks must
+# be paired, they grow up to the second number, so that their members are copied less often.
 BLOCK_WEIGHT = 128
+MAX_BLOCK_WEIGHT = 2048
+_BLOCKS_PER_SIDE = 4
 
 # Given the payloads of some rows, makes the function that says which pairs of those rows are similar.
 Comparison = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], np.ndarray]]
@@ -68,25 +71,27 @@ def _link_blocks(placed: DataFrame, payloads: DataFrame, comparison: Comparison)
             with_leader = root == root[order[np.searchsorted(ids[order], leaders)]]
             yield [batch["group"], batch["node"], batch["leader"], root, with_leader]
 
-    rows = placed.join(payloads, "id").repartition("block").sortWithinPartitions("block")
+    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = placed.join(payloads, "id").repartitionById(tasks, F.pmod("block", F.lit(tasks)).cast("int"))
+    rows = dealt.sortWithinPartitions("block")
     return map_batches(rows, link, "group long, node long, leader long, root long, with_leader boolean")
 
 
-def _blocks_for(weight: Column) -> Column:
-    return F.coalesce(F.ceil(F.sum(weight) / BLOCK_WEIGHT), F.lit(0))
+def _block(number: Column) -> Column:
+    """A group's blocks have consecutive ids, and so go to different tasks."""
+    return (F.shiftright(F.xxhash64("group"), 1) + number).alias("block")
 
 
 def _around_leaders(members: DataFrame) -> DataFrame:
     """Deal each group into blocks. Where there are several, the group's most central member leads every one."""
     leader = F.max_by("id", F.col("centrality") * 2**20 + F.pmod(F.xxhash64("id"), F.lit(2**20)))
-    groups = members.groupBy("group").agg(
-        F.count("*").alias("size"), _blocks_for(F.col("weight")).alias("blocks"), leader.alias("leader")
-    )
+    blocks = F.ceil(F.sum("weight") / BLOCK_WEIGHT)
+    groups = members.groupBy("group").agg(F.count("*").alias("size"), blocks.alias("blocks"), leader.alias("leader"))
     sized = members.join(store(groups.where("size > 1"), "groups"), "group")
     everywhere, own = F.sequence(F.lit(0), F.col("blocks") - 1), F.array(F.pmod(F.xxhash64("group", "id"), "blocks"))
     placed = sized.withColumn("number", F.explode(F.when(F.col("id") == F.col("leader"), everywhere).otherwise(own)))
     return placed.select(
-        F.xxhash64("group", "number").alias("block"),
+        _block(F.col("number")),
         "group",
         "id",
         F.col("id").alias("node"),
@@ -96,20 +101,21 @@ def _around_leaders(members: DataFrame) -> DataFrame:
 
 def _around_strays(members: DataFrame) -> DataFrame:
     """Pair each block of strays with every other block of its group. Those of the strays are numbered first."""
-    weight, is_stray = F.col("weight"), ~F.col("with_leader")
+    is_stray = ~F.col("with_leader")
+    whole, astray = F.sum("weight"), F.sum(F.col("weight") * is_stray.cast("double"))
+    size = F.least(F.greatest(F.sqrt(astray * whole) / _BLOCKS_PER_SIDE, F.lit(BLOCK_WEIGHT)), F.lit(MAX_BLOCK_WEIGHT))
     groups = members.groupBy("group").agg(
-        _blocks_for(F.when(is_stray, weight)).alias("stray_blocks"),
-        _blocks_for(F.when(~is_stray, weight)).alias("core_blocks"),
+        F.ceil(astray / size).alias("stray_blocks"), F.ceil((whole - astray) / size).alias("core_blocks")
     )
     sized = members.join(store(groups.where("stray_blocks > 0"), "groups"), "group")
     draw, strays, core = F.xxhash64("id"), F.col("stray_blocks"), F.col("core_blocks")
     own = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, core))
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + core).otherwise(strays) - 1)
     return sized.withColumn("partner", F.explode(F.array_remove(partners, own))).select(
-        F.xxhash64("group", F.least(own, "partner"), F.greatest(own, "partner")).alias("block"),
+        _block(F.least(own, "partner") * (strays + core) + F.greatest(own, "partner")),
         "group",
         "id",
-        F.col("root").alias("node"),
+        F.when(is_stray, F.col("root")).otherwise(F.col("leader")).alias("node"),
         F.lit(None).cast("long").alias("leader"),
     )
 

@@ -25,7 +25,7 @@ from tillmark.llm.words import Texts, list_array, mix, offsets_of
 from tillmark.session import store
 
 # Sets count towards the size of a block by this many shingles, so that long texts make smaller blocks.
-_SHINGLES_PER_WEIGHT = 4096
+_SHINGLES_PER_WEIGHT = 2048
 
 _PARITY_BITS = 2048
 
@@ -111,16 +111,22 @@ def _prefix_postings(signatures: DataFrame, similarity: Similarity) -> DataFrame
     Lists are ordered by length, so those of one class come first and those to be skipped last. A class's centrality
     is its number of collisions with all others.
     """
-    key = F.shiftleft(F.col("coordinate").cast("long"), 32) + F.col("value")
+    key = F.shiftleft(F.col("coordinate").cast("long"), 32) + F.col("value") + 2**31
     postings = signatures.select("id", F.posexplode("signature").alias("coordinate", "value"))
     postings = postings.select("id", key.alias("group"))
     lengths = store(postings.groupBy("group").count().where("count > 1"), "list-lengths")
-    shared = postings.join(lengths, "group").groupBy("id")
-    ordered = shared.agg(
-        F.sort_array(F.collect_list(F.struct("count", "group"))).alias("lists"), F.sum("count").alias("centrality")
+
+    # A list's length and key travel as one number that sorts by both. A class's postings lie in different tasks, so
+    # gathering them before the shuffle would only add bulk.
+    keys = similarity.coordinates * 2**32
+    place = F.least("count", F.lit(2**62 // keys)) * keys + F.col("group")
+    shared = postings.join(lengths, "group").select("id", place.alias("place")).repartition("id")
+    ordered = shared.groupBy("id").agg(
+        F.sort_array(F.collect_list("place")).alias("places"), F.expr(f"sum(place div {keys})").alias("centrality")
     )
-    prefix = F.slice(F.col("lists.group"), 1, F.greatest(F.size("lists") - (similarity.collisions - 1), F.lit(0)))
-    return ordered.select(F.explode(prefix).alias("group"), "id", F.lit(1).alias("weight"), "centrality")
+    prefix = F.slice("places", 1, F.greatest(F.size("places") - (similarity.collisions - 1), F.lit(0)))
+    posted = ordered.withColumn("place", F.explode(prefix))
+    return posted.select((F.col("place") % keys).alias("group"), "id", F.lit(1).alias("weight"), "centrality")
 
 
 def _candidates(classes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -150,12 +156,11 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """`row_key` and `n_shingles` of every row, and the key of the `first` row of its group: that with the least id."""
     texts = id_and_text(docs).select(row_key().alias("row_key"), "text")
     columns = "n_shingles long, digest binary, signature array<int>, signature_bytes binary"
-    sketches = map_texts(texts, similarity.sketch, columns).withColumn("id", F.monotonically_increasing_id())
-    sketches = store(sketches, "signatures")
+    sketches = store(map_texts(texts, similarity.sketch, columns), "signatures")
     worded, wordless = sketches.where("n_shingles > 0"), sketches.where("n_shingles = 0")
 
-    classes = store(worded.groupBy("digest").agg(F.min("id").alias("id")), "classes")
-    candidates = store(_candidates(worded.join(classes, "id", "left_semi"), similarity), "candidates")
+    classes = store(worded.dropDuplicates(["digest"]).withColumn("id", F.monotonically_increasing_id()), "classes")
+    candidates = store(_candidates(classes, similarity), "candidates")
     components = _confirmed(texts, candidates, similarity).withColumnRenamed("node", "id")
 
     roots = classes.join(components, "id", "left").select("digest", F.coalesce("root", "id").alias("root"))
