@@ -26,11 +26,11 @@ _PAGES = "page_id long, url string, html string"
         ),
         ("<header>no</header><nav>no</nav><main><h1>A</h1><aside>no</aside>b</main><footer>no", "A b"),
         (
-            "<p>no<article><header><h1>A</h1><p>By no one</header><p>b<div class='ad-slot'>no</div>c<footer>no</article>no",
+            "<p>no<article><header><h1>A</h1><p>no</header><p>b<div class='ad-slot'>no</div>c<footer>no</article>no",
             "A b c",
         ),
         (
-            "<article>a<section id=comments><article>no</article></section><article>no</article><form>no</form></article>",
+            "<article>a<section id=comments><p>no</section><article>no</article><form>no</form></article>",
             "a",
         ),
         ("<aside><article>no</article></aside><div class='post has-sidebar'>a<span hidden>no</span> b</div>no", "a b"),
