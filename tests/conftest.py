@@ -1,5 +1,6 @@
 """The Spark session, the data folders, and the results of ready-made queries."""
 
+import inspect
 import os
 from concurrent.futures import ThreadPoolExecutor
 
@@ -73,7 +74,9 @@ def started_queries(request, spark):
     """The queries that the module's selected tests are marked with. They mostly wait, so several run at once."""
 
     def run(name, folder):
-        return all_queries()[name](spark, folder).toArrow()
+        query = all_queries()[name]
+        options = {"search": shops.SMALL_SEARCH} if "search" in inspect.signature(query).parameters else {}
+        return query(spark, folder, **options).toArrow()
 
     marked = [item for item in request.session.items if item.path == request.path and item.get_closest_marker("query")]
     with ThreadPoolExecutor(6) as pool:

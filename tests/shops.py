@@ -7,8 +7,12 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tillmark.models.tuning import Search
 from tillmark.schema import HEADERS, RAW_COLUMNS, TYPES
 
+# Enough tuning for shops of this size.
+SMALL_SEARCH = Search(n_estimators=(5, 10), max_depth=(5,), learning_rate=(0.1, 0.3), subsample=(0.8,))
+
 _INT, _REAL, _TEXT, _TIME = pa.int64(), pa.float64(), pa.string(), pa.timestamp("us")
 _RAW = {name: {"bigint": _INT, "double": _REAL, "string": _TEXT}[TYPES[name]] for name in RAW_COLUMNS}
 SCHEMAS = {

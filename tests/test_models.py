@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_frames
 from tests.shops import frame, purchase
 from tillmark.models.baselines import comparison_report, odds_ratios
-from tillmark.models.boosting import Boosting, Churn, LifetimeValue, TrainingSet
+from tillmark.models.boosting import Boosting, Churn, LifetimeValue, TrainingSet, dealt_out, first_trees
 from tillmark.models.clusters import cluster_customers
 from tillmark.models.forecast import forecast_revenue
 from tillmark.models.insight import explain_churn
 from tillmark.models.predictor import Predictor, labelled_vectors
-from tillmark.models.tuning import Search, tune
+from tillmark.models.tuning import QUICK_SEARCH, Search, tune
 from tillmark.operators.cleaning import clean_purchases
 from tillmark.operators.encoding import Encoding, Scaling, fitted_features
 from tillmark.operators.features import purchase_features
@@ -81,23 +81,39 @@ def test_saved_models_score_as_before_even_with_different_categories(raw, tmp_pa
     assert scores.agg(F.max("predicted_clv")).first()[0] == 5000
 
 
-@pytest.mark.parametrize("boosting", [_SMALL, Boosting(n_estimators=2, max_depth=5, subsample=0.7)])
-def test_leaving_out_unsplittable_slots_changes_no_prediction(raw, boosting):
-    task = LifetimeValue()
+def test_a_very_rare_level_that_decides_the_label_is_learned(spark):
+    rows = [purchase(n, n, gender="Other" if n < 4 else "Female", churn=int(n < 4)) for n in range(10_000)]
+    features, encoding = fitted_features(clean_purchases(frame(spark, "purchases", rows)), HISTORY_AS_OF)
+    predictor = Predictor.fit(Churn(), features, encoding, Boosting(n_estimators=1, max_depth=5))
+    assert predictor.trees.numFeatures == encoding.slot_count
+    assert predictor.score(features).where("predicted_churn != churn").isEmpty()
+    coarse = Predictor.fit(Churn(), features, encoding, Boosting(n_estimators=1, min_leaf_rows=5))
+    assert coarse.score(features).where("predicted_churn != churn").count() == 4
+
+
+@pytest.mark.parametrize("task", [Churn(), LifetimeValue()])
+def test_the_first_trees_of_a_longer_fit_are_the_shorter_fit(spark, raw, task):
     features, encoding = fitted_features(clean_purchases(raw), HISTORY_AS_OF)
-    training = TrainingSet.store(task, labelled_vectors(task, features, encoding), encoding, boosting.max_depth)
-    narrow = training.boost(boosting)
-    leaf = narrow.stages[-1].getMinInstancesPerNode()
-    full = task.estimator_type(**boosting.parameters(), minInstancesPerNode=leaf).fit(training.rows)
-    assert narrow.stages[-1].numFeatures < full.numFeatures == encoding.slot_count
-    assert_same_frames(*(model.transform(training.rows).select("label", "prediction") for model in (narrow, full)))
+    training = TrainingSet.store(task, labelled_vectors(task, features, encoding), encoding)
+    short, long = (training.boost(Boosting(count, max_depth=3, subsample=0.7)) for count in (2, 4))
+    assert short.stages[-1].numFeatures == encoding.slot_count
+    outputs = [model.transform(training.rows).drop("features") for model in (short, first_trees(spark, long, 2), long)]
+    assert outputs[0].collect() == outputs[1].collect() != outputs[2].collect()
+
+
+def test_training_partitions_do_not_depend_on_the_cores(spark, raw, monkeypatch):
+    def placement(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        return dealt_out(raw.repartition(cores), 10**7).select("row_id", F.monotonically_increasing_id()).collect()
+
+    assert placement(2) == placement(16)
 
 
 def test_the_deepest_trees_may_split_on_every_level(simple_shop):
     rare = simple_shop.withColumn("gender", F.when(F.col("row_id") == 0, "Other"))
     features, encoding = fitted_features(clean_purchases(rare), HISTORY_AS_OF)
     predictor = Predictor.fit(Churn(), features, encoding, Boosting(n_estimators=1, max_depth=20))
-    assert predictor.tree_slots == list(range(encoding.slot_count))
+    assert predictor.trees.numFeatures == encoding.slot_count
     assert predictor.score(features).where("predicted_churn != churn").isEmpty()
 
 
@@ -107,6 +123,11 @@ def test_the_full_search_draws_twenty_distinct_settings():
     assert len(Search(trials=1000).draw()) == 144
 
 
+def test_the_quick_search_is_a_part_of_the_full_one_and_varies_the_number_of_trees():
+    assert set(QUICK_SEARCH.draw()) < set(Search(trials=1000).draw())
+    assert {boosting.n_estimators for boosting in QUICK_SEARCH.draw()} == {50, 100}
+
+
 def test_tuning_refits_the_setting_that_can_learn_the_rule(simple_shop):
     features, encoding = fitted_features(clean_purchases(simple_shop), HISTORY_AS_OF)
     search = Search(n_estimators=(1,), max_depth=(1, 2), learning_rate=(0.1,), subsample=(1.0,))

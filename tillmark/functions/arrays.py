@@ -1,12 +1,10 @@
-"""Constant arrays and tables, and MLlib vectors."""
+"""Constant arrays and tables, and sparse arrays written out."""
 
 import json
 from collections.abc import Sequence
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
 def literal_array(values: Sequence, element_type: str) -> Column:
@@ -28,10 +26,8 @@ def table_entries(tables: Sequence[dict[int, int]], keys: Column) -> Column:
     return F.zip_with(hashed, keys, lambda maps, key: F.try_element_at(maps[key.bitwiseAND(mask)], key))
 
 
-def sparse_vector(size: int, slots: Column, values: Column) -> Column:
-    """An MLlib sparse vector from ascending `slots` and their `values`.
-
-    Spark has no constructor or cast for this, but it reads vectors from JSON, which keeps the rows out of Python.
-    """
-    vector = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), slots.alias("indices"), values.alias("values"))
-    return F.from_json(F.to_json(F.struct(vector.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+def dense_array(size: int, slots: Column, values: Column) -> Column:
+    """An array of `size` numbers with `values` at the ascending `slots`, and zeros between them."""
+    borders = F.array_prepend(slots, -1), F.array_append(slots, size)
+    zeros = F.zip_with(*borders, lambda last, slot: F.array_repeat(F.lit(0.0), slot - last - 1))
+    return F.flatten(F.zip_with(zeros, values, lambda gap, value: F.nvl2(value, F.concat(gap, F.array(value)), gap)))

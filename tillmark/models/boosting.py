@@ -3,26 +3,29 @@
 import math
 from dataclasses import dataclass, replace
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.targets import exceeds_cap, to_log, to_money
 from tillmark.operators.encoding import Encoding
 from tillmark.operators.evaluation import accuracy, r_squared
 from tillmark.operators.features import has_inputs, usable_for_churn, usable_for_log_clv
-from tillmark.session import collect_at_most, materialise
+from tillmark.session import materialise
 from tillmark.settings import MAX_CLV, SEED
 
 # MLlib holds a training row as one integer per slot and runs a job per tree level. Tasks of fewer cells than the
 # first number cost more to start than to run; tasks of more than the second strain an executor's memory.
-_MIN_CELLS_PER_TASK = 500_000
+_MIN_CELLS_PER_TASK = 2_000_000
 _MAX_CELLS_PER_TASK = 50_000_000
 
+# Growing data first gets up to this many tasks, and only then larger ones.
+_FIRST_TASKS = 8
+
 # Beyond this depth it is cheaper to remember each row's node than to send the growing tree to every task.
 _DEEP = 10
 
@@ -38,6 +41,7 @@ class Boosting:
     max_depth: int = 5
     learning_rate: float = 0.1
     subsample: float = 1.0
+    min_leaf_rows: int = 1
 
     def parameters(self, seed: int = SEED) -> dict:
         """The same under MLlib's names."""
@@ -46,6 +50,7 @@ class Boosting:
             "maxDepth": self.max_depth,
             "stepSize": self.learning_rate,
             "subsamplingRate": self.subsample,
+            "minInstancesPerNode": self.min_leaf_rows,
             "maxBins": _BINS,
             "cacheNodeIds": self.max_depth > _DEEP,
             "seed": seed,
@@ -59,10 +64,6 @@ class Churn:
     name = "churn"
     estimator_type = GBTClassifier
 
-    def leaf_part(self) -> float:
-        """The part that a leaf must hold of the rows that it would have in a full, even tree."""
-        return 1 / 32
-
     def usable(self) -> Column:
         """Whether a feature row can be trained on."""
         return usable_for_churn()
@@ -98,10 +99,6 @@ class LifetimeValue:
     name = "clv"
     estimator_type = GBTRegressor
 
-    def leaf_part(self) -> float:
-        """As for churn. In money a few large accounts cause most of the error, so they may have leaves of their own."""
-        return 1 / 4 if self.log_scale else 0.0
-
     def usable(self) -> Column:
         """Whether a feature row can be trained on."""
         return usable_for_log_clv() if self.log_scale else has_inputs()
@@ -136,65 +133,54 @@ Task = Churn | LifetimeValue
 def dealt_out(examples: DataFrame, cells: int) -> DataFrame:
     """Training rows with this many `cells` in all, in even partitions of a size that suits MLlib.
 
-    Rows are placed and sorted by id, so MLlib's seeded sampling sees the same rows in every run and retry.
+    The number of partitions follows from the data alone, and rows are placed and sorted by id. MLlib's seeded sampling
+    therefore sees the same rows in every run and retry, on a cluster of any size.
     """
     if not cells:
         raise ValueError("there are no usable rows to train on")
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, cells // _MIN_CELLS_PER_TASK), math.ceil(cells / _MAX_CELLS_PER_TASK))
+    tasks = max(min(_FIRST_TASKS, cells // _MIN_CELLS_PER_TASK), math.ceil(cells / _MAX_CELLS_PER_TASK))
     return examples.repartition(tasks, "row_id").sortWithinPartitions("row_id")
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """A task's labelled vectors, with the number of rows that use each slot.
-
-    The number of one-hot slots grows with the data, and MLlib works through every slot of every row at every tree
-    level. It is therefore given only the slots that have enough rows to fill a leaf: no tree could split on another.
-    """
+    """A task's labelled vectors, stored in the partitions in which they are trained on."""
 
     task: Task
     rows: DataFrame
-    slot_rows: dict[int, int]
 
     @classmethod
-    def store(cls, task: Task, examples: DataFrame, encoding: Encoding, depth: int, *extra: str) -> "TrainingSet":
-        """Store encoded rows with their `label` and `extra` columns, for fitting trees of up to this `depth`."""
-        counts = examples.select(F.explode_outer("slots").alias("slot")).groupBy("slot").count()
-        counted = cls(task, examples, dict(collect_at_most(counts, encoding.slot_count, "slots")))
-        rows = dealt_out(examples, counted.size * len(counted.splittable_slots(depth)))
-        return replace(counted, rows=materialise(encoding.with_vector(rows).select("features", "label", *extra)))
-
-    @property
-    def size(self) -> int:
-        """The number of rows, all of which use the numeric slots."""
-        return max(self.slot_rows.values(), default=0)
-
-    def smallest_leaf(self, depth: int) -> int:
-        """The fewest rows that a leaf may hold in a tree of this depth."""
-        return max(1, int(self.task.leaf_part() * self.size / 2**depth))
-
-    def splittable_slots(self, depth: int) -> list[int]:
-        """The slots with enough rows for a leaf in a tree of this depth."""
-        needed = self.smallest_leaf(depth)
-        return sorted(slot for slot, rows in self.slot_rows.items() if rows >= needed)
+    def store(cls, task: Task, examples: DataFrame, encoding: Encoding, *extra: str) -> "TrainingSet":
+        """Store encoded rows with their `label` and `extra` columns."""
+        rows = encoding.with_vector(dealt_out(examples, examples.count() * encoding.slot_count))
+        # Given a single vector, the assembler only compresses it.
+        sparse = VectorAssembler(inputCols=["features"], outputCol="sparse").transform(rows)
+        return cls(task, materialise(sparse.select(F.col("sparse").alias("features"), "label", *extra)))
 
     def where(self, condition: Column) -> "TrainingSet":
-        """A part of the rows, such as some folds. Leaves keep the size that the whole set gives them."""
+        """A part of the rows, such as some folds."""
         return replace(self, rows=self.rows.where(condition))
 
     def fit(self, trees: Estimator) -> PipelineModel:
-        """Fit any of MLlib's tree estimators, behind a stage that picks the splittable slots of `features`."""
-        depth = trees.getMaxDepth()
-        picker = VectorSlicer(inputCol="features", outputCol="splittable", indices=self.splittable_slots(depth))
-        trees.setParams(featuresCol="splittable", minInstancesPerNode=self.smallest_leaf(depth))
-        return Pipeline(stages=[picker, trees]).fit(self.rows)
+        """Fit any of MLlib's tree estimators on all slots."""
+        return Pipeline(stages=[trees]).fit(self.rows)
 
     def boost(self, boosting: Boosting = Boosting(), seed: int = SEED) -> PipelineModel:
         """Fit the task's boosted trees."""
         return self.fit(self.task.estimator_type(**boosting.parameters(seed)))
 
 
-def merit_of(task: Task, pipeline: PipelineModel, examples: DataFrame) -> float | None:
+def first_trees(spark: SparkSession, pipeline: PipelineModel, count: int) -> Model:
+    """The boosted model that the same fit would have given with only `count` trees.
+
+    MLlib has a public constructor from trees and their weights, but PySpark does not wrap it.
+    """
+    boosted = pipeline.stages[-1]
+    whole = boosted._java_obj
+    construct = getattr(spark._jvm, whole.getClass().getName())
+    return type(boosted)(construct(whole.uid(), whole.trees()[:count], whole.treeWeights()[:count]))
+
+
+def merit_of(task: Task, model: Model, examples: DataFrame) -> float | None:
     """The accuracy or R-squared of fitted trees on labelled vectors; None where it is not defined."""
-    return pipeline.transform(examples).agg(task.merit()).first()[0]
+    return model.transform(examples).agg(task.merit()).first()[0]

@@ -32,19 +32,13 @@ class Predictor:
     ) -> "Predictor":
         """Train on the usable ones among the feature rows, with given settings."""
         examples = labelled_vectors(task, features, encoding)
-        training = TrainingSet.store(task, examples, encoding, boosting.max_depth)
-        return cls(task, encoding, training.boost(boosting, seed))
+        return cls(task, encoding, TrainingSet.store(task, examples, encoding).boost(boosting, seed))
 
     @property
     def trees(self) -> Model:
-        """MLlib's tree ensemble. Its feature numbers are places in `tree_slots`."""
+        """MLlib's tree ensemble. Its feature numbers are the slots of the encoding."""
         return self.pipeline.stages[-1]
 
-    @property
-    def tree_slots(self) -> list[int]:
-        """The slots of the feature vector that the trees are given."""
-        return self.pipeline.stages[0].getIndices()
-
     def score_vectors(self, vectors: DataFrame) -> DataFrame:
         """Add the task's outputs to rows that have the vector `features`."""
         outputs = self.task.outputs()

@@ -7,7 +7,7 @@ from tillmark.functions.targets import to_log
 from tillmark.operators.cleaning import clean_purchases, new_arrivals
 from tillmark.operators.customers import distinct_categories, with_lifetime_value
 from tillmark.operators.distributions import drift, target_correlations
-from tillmark.operators.encoding import Encoding, Scaling, dense_vector, fit_levels, level_slots
+from tillmark.operators.encoding import Encoding, Scaling, fit_levels, level_slots
 from tillmark.operators.features import (
     NUMERIC_INPUTS,
     TARGET_COLUMNS,
@@ -251,7 +251,7 @@ FROM {_vectors_sql()}"""
 def densify_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same vectors with every slot written out, for tools that cannot read sparse ones."""
     features, encoding = history_features(spark, data_dir)
-    return encoding.encode(features.where(has_inputs())).select("row_id", dense_vector().alias("dense_values"))
+    return encoding.encode(features.where(has_inputs())).select("row_id", encoding.dense_values().alias("dense_values"))
 
 
 DENSIFY_FEATURES_SQL = f"""
