@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.purchase import has_churn_label
 from tillmark.operators.features import usable_for_churn
-from tillmark.operators.neighbours import APPROXIMATE, nearest_neighbours
+from tillmark.operators.neighbours import approximate_neighbours, nearest_neighbours
 from tillmark.operators.oversampling import balanced_rows, minority_points
 from tillmark.operators.sampling import class_sizes, holdout, random_fold, resample
 from tillmark.queries.common import history_features, raw_purchases
@@ -43,8 +43,8 @@ def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five near neighbours of every purchase of the rarer churn class, from a search that visits fewer blocks."""
-    return nearest_neighbours(minority_points(_churn_vectors(spark, data_dir)), tolerance=APPROXIMATE)
+    """Five near neighbours of every purchase of the rarer churn class, at a fixed cost per purchase."""
+    return approximate_neighbours(minority_points(_churn_vectors(spark, data_dir)))
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
