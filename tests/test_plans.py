@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from tillmark.operators import predictions
 from tillmark.queries.index import all_queries
+from tillmark.session import materialise
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -42,6 +44,16 @@ def test_both_joins_of_the_features_share_one_customer_aggregate(plan_of):
     assert "ReusedExchange" in plan_of("customer_features", run=True)
 
 
+def test_pairing_predictions_scans_the_purchases_once(plan_of, monkeypatch):
+    def explain_and_materialise(rows):
+        rows.explain("formatted")
+        return materialise(rows)
+
+    monkeypatch.setattr(predictions, "materialise", explain_and_materialise)
+    scans = re.findall(r"ReadSchema: (.*)", plan_of("combine_predictions"))
+    assert len(scans) == 3 and scans.count("struct<row_id:bigint,customer_id:bigint>") == 1
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"), [("clean_transactions", 0), ("train_test_split", 0), ("first_row_per_customer", 1)]
 )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.targets import cap_log
 from tillmark.operators import evaluation
-from tillmark.operators.predictions import counted_pairs, trace_customers, value_at_risk
+from tillmark.operators.predictions import counted_pairs, tally_logs, trace_customers, value_at_risk
 from tillmark.queries.common import AGE_GROUP, PREDICTED_CLV, raw_purchases
 from tillmark.session import scratch_folder
 from tillmark.sources.tables import read_table
@@ -177,9 +177,8 @@ FROM churn_scores s LEFT JOIN purchases p ON s.row_id = p.row_id"""
 
 def combine_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged churn and lifetime value predictions paired by customer, equal pairs once and counted."""
-    purchases = raw_purchases(spark, data_dir)
     logs = _churn_scores(spark, data_dir), clv_residuals(spark, data_dir)
-    return counted_pairs(*(trace_customers(scores, purchases) for scores in logs))
+    return counted_pairs(tally_logs(*logs, raw_purchases(spark, data_dir)))
 
 
 PREDICTION_PAIRS = f"""(SELECT customer_id, actual_churn, predicted_churn, actual_clv, predicted_clv
