@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.stops import stopped_before_completing
@@ -53,6 +54,29 @@ def test_later_batches_win_across_snapshots(spark, tmp_path, monkeypatch):
         table.upsert(rows, 10)
 
 
+def test_a_batch_with_one_old_key_leaves_other_parts_unopened(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id")
+    table.create(spark.range(100_000).selectExpr("id", "0 AS value"))
+    table.upsert(spark.range(99_999, 100_001).selectExpr("id", "1 AS value"))
+    keys = [5, *range(99_998, 100_003)]
+    parts = {path: set(pq.read_table(path)["id"].to_pylist()) for path in tmp_path.glob("v000000-*/*/*.parquet")}
+    untouched = [path for path, held in parts.items() if held.isdisjoint(keys)]
+    for path in untouched:
+        # Made-up damage: opening this file would fail the query.
+        path.write_bytes(bytes(path.stat().st_size))
+    batch = local_frame(spark, [(key,) for key in keys], "id bigint")
+    assert len(untouched) >= 5
+    assert sorted(table.matching(batch).collect()) == [(5, 0), (99_998, 0), (99_999, 1), (100_000, 1)]
+    assert sorted(table.unseen(batch).collect()) == [(100_001,), (100_002,)]
+
+
+def test_a_replaced_table_keeps_nothing_of_the_old_one(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id")
+    for rows in (spark.range(5), spark.range(0), spark.range(3, 6).selectExpr("id", "'new' AS note")):
+        table.replace(rows)
+        assert sorted(table.read().collect()) == rows.collect()
+
+
 def test_scratch_data_goes_where_the_session_says(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir", shared_folder(spark)))
 

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.session import materialise
+from tillmark.session import collect_at_most, materialise
 
 # A key is heavy from this many rows. Only the heaviest are treated apart, which bounds what is broadcast;
 # any other key then holds under 1/10,000 of the rows and is joined in the ordinary way.
@@ -15,6 +15,8 @@ MAX_HEAVY_KEYS = 10_000
 # A set of bigint keys up to this size is broadcast.
 MAX_BROADCAST_KEYS = 2_000_000
 
+_RANGE_BITS = 4
+
 
 def _heaviest(weighed: DataFrame, weight: str, keys: Iterable[str]) -> DataFrame:
     return weighed.where(F.col(weight) >= HEAVY_ROWS).orderBy(F.desc(weight), *keys).limit(MAX_HEAVY_KEYS)
@@ -62,14 +64,21 @@ def lookup(
     return joined.select(*rows.columns, *(entry[name].alias(name) for name in values))
 
 
+def _key_ranges(keys: DataFrame, key: str, span: int) -> str:
+    """A filter that all `keys` pass, made of a few tight ranges, so that one far-off key does not widen the others."""
+    cell = F.shiftright(key, max(span.bit_length() - _RANGE_BITS, 0))
+    ranges = collect_at_most(keys.groupBy(cell).agg(F.min(key), F.max(key)), 2**_RANGE_BITS + 1, "ranges of keys")
+    return " OR ".join(f"{key} >= {low}L AND {key} <= {high}L" for _, low, high in sorted(ranges))
+
+
 def matching(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large `table` whose bigint key occurs in `batch`.
 
-    The scan skips what lies outside the batch's range of keys, and a small batch leaves the table unshuffled.
+    The scan skips what lies outside the batch's ranges of keys, and a small batch leaves the table unshuffled.
     """
     wanted = materialise(batch.select(key).dropna().distinct())
     count, lowest, highest = wanted.agg(F.count("*"), F.min(key), F.max(key)).first()
-    in_range = table.where(F.col(key).between(lowest, highest))
+    in_range = table.where(_key_ranges(wanted, key, highest - lowest) if count else "false")
     if count <= MAX_BROADCAST_KEYS:
         return in_range.join(F.broadcast(wanted), key, "left_semi").select(*table.columns)
     return lookup(in_range, wanted.withColumn("_wanted", F.lit(True)), key).where("_wanted").drop("_wanted")

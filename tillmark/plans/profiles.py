@@ -9,7 +9,6 @@ from tillmark.functions import measures
 from tillmark.functions.dates import instant, whole_days
 from tillmark.operators.cleaning import clean_purchases
 from tillmark.operators.customers import per_customer, with_customer_id
-from tillmark.operators.joins import matching, unseen
 from tillmark.sources.growing import AppendTable, KeyedTable
 
 _JOURNAL_COLUMNS = ("row_id", "customer_id", "purchase_date", "product_category")
@@ -40,12 +39,13 @@ class ProfileTable:
     """Frequency, recency and category counts per customer, in which each `row_id` counts once.
 
     New rows go to a journal first, and each journal batch is then folded in under its own number. A repeated batch
-    finds its rows in the journal, and a stopped one is finished by the next call.
+    finds its ids counted already, and a stopped one is finished by the next call.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.journal = AppendTable(spark, f"{root}/journal")
+        self.counted = KeyedTable(spark, f"{root}/counted", "row_id")
         self.profiles = KeyedTable(spark, f"{root}/profiles", "customer_id")
 
     def create(self, raw: DataFrame) -> None:
@@ -56,15 +56,18 @@ class ProfileTable:
     def fold_in(self, raw: DataFrame) -> None:
         """Count the raw purchases that have not been counted yet."""
         batch = clean_purchases(raw).select(*_JOURNAL_COLUMNS).dropDuplicates(["row_id"])
-        self.journal.append(unseen(batch, self.journal.read(), "row_id"))
+        self._catch_up()
+        self.journal.append(self.counted.unseen(batch))
         self._catch_up()
 
     def _catch_up(self) -> None:
         batches = self.journal.versions.complete()
+        for number in range(self.counted.versions.next_number(), len(batches)):
+            self.counted.upsert(self.spark.read.parquet(batches[number]).select("row_id"), number)
         for number in range(self.profiles.versions.next_number(), len(batches)):
             tallies = _tallies(self.spark.read.parquet(batches[number]))
             if number:
-                stored = matching(self.profiles.read(), tallies, "customer_id")
+                stored = self.profiles.matching(tallies)
                 tallies = tallies.unionByName(stored.select("customer_id", F.inline("tallies")))
             self.profiles.upsert(_profiles(tallies), number)
 

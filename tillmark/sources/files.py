@@ -34,6 +34,13 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file; an existing target is an error."""
+    (system, location), (_, destination) = _locate(spark, source), _locate(spark, target)
+    if system.exists(destination) or not system.rename(location, destination):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     system, location = _locate(spark, path)

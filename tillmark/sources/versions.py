@@ -9,13 +9,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.sources import files
 
 _MARKER = "_COMPLETE"
-_VERSION_PATTERN = "v" + "[0-9]" * 6 + "*-*"
+_VERSION_PATTERN = "v" + "[0-9]" * 6 + "*-" + "[0-9a-f]" * 8
 
 
 def _number(path: str) -> int:
@@ -39,6 +40,10 @@ class Versions:
         folders = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
         return {_number(folder): folder for folder in sorted(folders, key=_number)}
 
+    def has(self, number: int) -> bool:
+        """Whether this version is complete."""
+        return bool(files.find(self.spark, self.root, f"v{number:06d}-*/{_MARKER}"))
+
     def latest(self) -> str:
         """The folder of the newest complete version."""
         complete = self.complete()
@@ -59,6 +64,53 @@ class Versions:
         files.write_text(self.spark, f"{folder}/{_MARKER}", "")
 
 
+@dataclass(frozen=True)
+class FlatFolder:
+    """An output for other tools: the files of its newest version lie directly in `path`, and no older ones do.
+
+    Versions are written under `_versions`, which Spark and Hadoop readers skip. Once one is complete, the files on
+    show go back into their own version's folder, and the new ones come out under their version's name. Other files
+    in `path` are left alone.
+    """
+
+    spark: SparkSession
+    path: str
+
+    @property
+    def versions(self) -> Versions:
+        """Where versions are written, and where superseded ones are kept."""
+        return Versions(self.spark, f"{self.path}/_versions")
+
+    @contextmanager
+    def writing(self) -> Iterator[str]:
+        """Give a new folder for Spark to write to, and show its files if the block ends without an error."""
+        with self.versions.writing() as folder:
+            yield folder
+        for shown in files.find(self.spark, self.path, f"{_VERSION_PATTERN}.part-*"):
+            version, _, name = basename(shown).partition(".")
+            if files.exists(self.spark, f"{self.versions.root}/{version}"):
+                files.move(self.spark, shown, f"{self.versions.root}/{version}/{name}")
+        for part in files.find(self.spark, folder, "part-*"):
+            files.move(self.spark, part, f"{self.path}/{basename(folder)}.{basename(part)}")
+
+    def patterns(self) -> list[str]:
+        """What to read: all files of the newest version, even after a stop while they were being moved.
+
+        If another tool wrote `path`, that is the answer.
+        """
+        if not files.exists(self.spark, self.versions.root):
+            return [current_path(self.spark, self.path)]
+        folder = self.versions.latest()
+        places = (self.path, f"{basename(folder)}.part-*"), (folder, "part-*")
+        return [f"{files.escape_glob(root)}/{names}" for root, names in places if files.find(self.spark, root, names)]
+
+    def size_in_bytes(self) -> int:
+        """The size without superseded versions."""
+        kept = self.versions.root
+        superseded = files.size_in_bytes(self.spark, kept) if files.exists(self.spark, kept) else 0
+        return files.size_in_bytes(self.spark, self.path) - superseded
+
+
 def current_path(spark: SparkSession, path: str) -> str:
     """What to read for `path`: its newest complete version, or `path` itself if another tool wrote it."""
     if not files.exists(spark, path):

@@ -9,7 +9,7 @@ from tillmark.functions.dates import whole_days
 from tillmark.functions.purchase import is_conversion
 from tillmark.operators.cleaning import clean_purchases
 from tillmark.operators.customers import per_customer
-from tillmark.operators.joins import lookup, matching, unseen
+from tillmark.operators.joins import lookup
 from tillmark.session import materialise
 from tillmark.sources.growing import AppendTable, KeyedTable
 from tillmark.streaming.feed import Feed, each_batch
@@ -30,20 +30,22 @@ class WinBackAlerts:
         self.history = history
         self.folder = folder
         self.churned = KeyedTable(feed.spark, f"{folder}/churned", "customer_id")
+        self.history_ids = KeyedTable(feed.spark, f"{folder}/history_ids", "row_id")
         self.alerts = AppendTable(feed.spark, f"{folder}/alerts")
 
     def start(self) -> StreamingQuery:
         """Start or resume the job."""
         self.churned.create(churned_customers(clean_purchases(self.history)))
+        self.history_ids.create(self.history.select("row_id"))
         paid = self.feed.purchases().select("row_id", "customer_id", "sent_at", "total_purchase_amount")
         return self.feed.start(each_batch(paid.where(is_conversion()), self._alert), self.folder)
 
     def _alert(self, batch: DataFrame, number: int) -> None:
-        churned = matching(self.churned.read(), batch, "customer_id")
+        churned = self.churned.matching(batch)
         returning = lookup(batch, churned, "customer_id", spread_by="row_id").where(F.isnotnull("past_clv"))
         days_away = whole_days(F.col("last_purchase_date"), F.col("sent_at")).alias("days_away")
         alerts = returning.select(*batch.columns, "past_clv", days_away)
-        self.alerts.append(unseen(materialise(alerts), self.history, "row_id"), number)
+        self.alerts.append(self.history_ids.unseen(materialise(alerts)), number)
 
     def read(self) -> DataFrame:
         """The alerts so far."""

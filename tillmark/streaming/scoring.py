@@ -10,7 +10,7 @@ from tillmark.models.predictor import Predictor
 from tillmark.operators.cleaning import clean_purchases
 from tillmark.operators.customers import per_customer
 from tillmark.operators.features import has_inputs, profile_measures, with_purchase_inputs
-from tillmark.operators.joins import lookup, matching
+from tillmark.operators.joins import lookup
 from tillmark.session import materialise
 from tillmark.sources.growing import AppendTable, KeyedTable
 from tillmark.streaming.feed import Feed, each_batch
@@ -31,11 +31,11 @@ class ChurnScores:
     def start(self) -> StreamingQuery:
         """Start or resume the job. Profiles are stored afresh, as a newer model may count other categories."""
         aggregates = profile_measures(self.predictor.encoding.categories, self.as_of)
-        self.profiles.upsert(per_customer(clean_purchases(self.history), *aggregates))
+        self.profiles.replace(per_customer(clean_purchases(self.history), *aggregates))
         return self.feed.start(each_batch(with_purchase_inputs(self.feed.purchases()), self._score), self.folder)
 
     def _score(self, batch: DataFrame, number: int) -> None:
-        profiles = matching(self.profiles.read(), batch, "customer_id")
+        profiles = self.profiles.matching(batch)
         features = materialise(lookup(batch, profiles, "customer_id", spread_by="row_id"))
         scored = self.predictor.score(features).unionByName(features.where(~has_inputs()), allowMissingColumns=True)
         status = F.when(has_inputs(), "scored").when(F.isnull("days_since_last_purchase"), "no_history")

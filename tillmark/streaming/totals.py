@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillmark.functions import measures
 from tillmark.operators.customers import per_customer
-from tillmark.operators.joins import matching, unseen
 from tillmark.operators.kpis import daily_kpis
 from tillmark.sources.growing import KeyedTable
 from tillmark.streaming.feed import Feed, each_batch
@@ -25,16 +24,18 @@ class CustomerValues:
         self.history = history
         self.folder = folder
         self.table = KeyedTable(feed.spark, f"{folder}/customers", "customer_id")
+        self.history_ids = KeyedTable(feed.spark, f"{folder}/history_ids", "row_id")
 
     def start(self) -> StreamingQuery:
         """Start or resume the job."""
         self.table.create(_totals(self.history, "history_rows"))
+        self.history_ids.create(self.history.select("row_id"))
         amounts = self.feed.purchases().select("row_id", "customer_id", "total_purchase_amount", "returns")
         return self.feed.start(each_batch(amounts, self._add), self.folder)
 
     def _add(self, batch: DataFrame, number: int) -> None:
-        added = _totals(unseen(batch, self.history, "row_id"), "feed_rows")
-        both = matching(self.table.read(), batch, "customer_id").unionByName(added)
+        added = _totals(self.history_ids.unseen(batch), "feed_rows")
+        both = self.table.matching(batch).unionByName(added)
         self.table.upsert(per_customer(both, *(F.sum(name).alias(name) for name in both.columns[1:])), number + 1)
 
     def read(self) -> DataFrame:
