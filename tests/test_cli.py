@@ -1,10 +1,13 @@
 """The command line. The damaged export lines here are made up for the tests."""
 
+from urllib.parse import unquote
+
 import pytest
 
 from tests.comparing import assert_same_tables, run_sql
 from tests.shops import HEADER, export_line
 from tillmark.cli import main
+from tillmark.plans.ingest import ExportInbox
 from tillmark.queries import streams, updates
 from tillmark.sources.csv_files import scan_csv
 from tillmark.sources.tables import table_path
@@ -28,7 +31,7 @@ def test_prepare_command(spark, tmp_path, capsys):
     main(["prepare", "--exports", str(tmp_path / "raw.csv"), "--output", str(tmp_path / "out")])
 
     assert "50.00%" in capsys.readouterr().out
-    written = {line for path in tmp_path.glob("out/prepared/*/*.csv") for line in path.read_text().splitlines()}
+    written = {line for path in tmp_path.glob("out/prepared/*.csv") for line in path.read_text().splitlines()}
     assert written == {
         "Customer ID,Purchase Date,Product Category,Product Price,Quantity,Total Purchase Amount,Payment Method,"
         "Customer Age,Returns,Gender,Churn,Customer Lifetime Value (CLV)",
@@ -45,6 +48,19 @@ def test_prepare_command_reads_records_that_span_lines(spark, tmp_path):
     assert scan_csv(spark, str(tmp_path / "out/prepared")).first()["Payment Method"] == "Card,\nthen cash"
 
 
+def test_ingest_loads_each_csv_file_once_whatever_its_name(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    command = ["ingest", f"--exports={tmp_path}/in", f"--folder={tmp_path}/job", f"--snapshot={tmp_path}/all"]
+    for arrivals in ({"m [1].csv": 1}, {"a.csv": 2, "b 50%.csv": 1}, {}):
+        for name, customer_id in arrivals.items():
+            (tmp_path / "in" / name).write_text(f"{HEADER}\n{export_line(customer_id=customer_id)}\n")
+        main(command)
+    rows = read_parquet(spark, f"{tmp_path}/all").select("file_id", "customer_id")
+    assert sorted(rows.collect()) == [(1, 1), (2, 2)]
+    ledger = ExportInbox(spark, f"{tmp_path}/job").ledger(with_paths=True).where("duplicate_of = 1")
+    assert [unquote(row.path).rpartition("/")[2] for row in ledger.collect()] == ["b 50%.csv"]
+
+
 def test_query_command_stores_the_result(spark, odd_dir, tmp_path):
     main(["query", "--name", "business_metrics", "--data-dir", odd_dir, "--output", str(tmp_path)])
     assert read_parquet(spark, str(tmp_path)).count() == 1

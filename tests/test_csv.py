@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.shops import HEADER, export_line
+from tests.stops import stopped_before_completing
 from tillmark.functions.text import split_fields
 from tillmark.schema import MissingColumnsError, ddl
 from tillmark.session import local_frame
+from tillmark.sources import files
 from tillmark.sources.csv_files import read_csv, scan_csv, write_csv
 from tillmark.sources.exports import read_export_files
 
@@ -60,12 +62,44 @@ def test_a_second_export_replaces_the_first(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path), ["row_id"]).collect(), [(0,), (1,), (2,)])
 
 
+def _as_others_read(spark, folder):
+    """The ids that a glob of CSV files finds. Spark must find the same, also when it searches subfolders."""
+    ids = sorted(line for path in folder.glob("*.csv") for line in path.read_text().splitlines()[1:])
+    for recursive in (False, True):
+        rows = spark.read.csv(str(folder), header=True, pathGlobFilter="*.csv", recursiveFileLookup=recursive)
+        assert sorted(row_id for (row_id,) in rows.collect()) == ids
+    return "".join(ids)
+
+
+def test_other_tools_see_only_the_last_complete_export_at_a_fixed_path(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    write_csv(spark.range(5).toDF("row_id"), str(tmp_path))
+    with stopped_before_completing("v000001"):
+        write_csv(spark.range(9).toDF("row_id"), str(tmp_path))
+    assert _as_others_read(spark, tmp_path) == "01234"
+    write_csv(spark.range(3).toDF("row_id"), str(tmp_path))
+    assert _as_others_read(spark, tmp_path) == "012" and (tmp_path / "notes.txt").read_text() == "keep"
+
+
+@pytest.mark.parametrize("moves", [0, 1, 3])
+def test_a_stop_among_the_renames_loses_no_row(spark, tmp_path, moves):
+    write_csv(spark.range(0, 4, 1, 2).toDF("row_id"), str(tmp_path))
+    steps = iter([files.move] * moves)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(files, "move", lambda *arguments: next(steps)(*arguments))
+        write_csv(spark.range(4, 8, 1, 2).toDF("row_id"), str(tmp_path))
+    assert_same_rows(read_csv(spark, str(tmp_path), ["row_id"]).collect(), [(4,), (5,), (6,), (7,)])
+    write_csv(spark.range(8, 10).toDF("row_id"), str(tmp_path))
+    assert _as_others_read(spark, tmp_path) == "89"
+
+
 def test_foreign_files_bind_by_header(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'Till,Quantity,Gender,Customer ID\r\n3,24.0,"a,b",1\r\n4,NaN,,2\r\n')
     rows = read_csv(spark, str(tmp_path / "a.csv"), ["customer_id", "quantity"], optional=["gender", "churn"])
     assert rows.collect() == [(1, 24, "a,b"), (2, None, None)]
     inferred = scan_csv(spark, str(tmp_path), infer_types=True)
     assert [kind for _, kind in inferred.dtypes] == ["bigint", "double", "string", "bigint"]
+    assert inferred.collect() == [(3, 24.0, "a,b", 1), (4, None, None, 2)]
 
 
 def test_bad_files_fail_clearly(spark, tmp_path):

@@ -43,7 +43,6 @@ _OPTIONS = {
         "default": False,
         "help": "values may hold line breaks; all files must then share one header, and a bad record fails the job",
     },
-    "lines": {"help": "Parquet table of export lines: file_id, line_no, line"},
     "purchases": {"help": "Parquet table of raw purchases with a unique row_id"},
     "corrections": {"help": "Parquet table of corrections to purchases"},
     "feed": {"help": "folder at which Parquet files of raw purchases arrive"},
@@ -61,7 +60,7 @@ _OPTIONS = {
         "default": datetime.now(),
         "help": "the moment from which recency is measured, such as 2023-12-31T12:00 (default: now)",
     },
-    "search": {"choices": _SEARCHES, "default": "full", "help": "20 settings of up to 400 trees, or 4 of up to 20"},
+    "search": {"choices": _SEARCHES, "default": "full", "help": "20 settings of up to 400 trees, or 4 of up to 100"},
     "max-clv": {"type": float, "default": MAX_CLV, "help": "cap on predicted lifetime value"},
     "no-log": {"action": "store_true", "default": False, "help": "learn lifetime value in money, without log or cap"},
     "interval": {"default": None, "help": "keep running with this trigger interval, such as '1 minute'"},
@@ -80,9 +79,12 @@ def _command(name: str, *options: str):
     return register
 
 
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def _export_lines(spark: SparkSession, path: str) -> DataFrame:
-    is_table = path.rstrip("/").endswith(".parquet")
-    return read_parquet(spark, path) if is_table else read_export_files(spark, current_path(spark, path))
+    return read_parquet(spark, path) if _is_table(path) else read_export_files(spark, current_path(spark, path))
 
 
 def _feed(spark: SparkSession, args: argparse.Namespace) -> Feed:
@@ -114,7 +116,7 @@ def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         prepare_exports(_export_lines(spark, args.exports), args.output)
     scan_csv(spark, kpis_path(args.output)).select("row_count", "churn_rate_text", "conversion_rate_text").show()
-    print(current_path(spark, prepared_path(args.output)))
+    print(prepared_path(args.output))
 
 
 @_command("model", "prepared", "models", "results", "as-of", "search", "max-clv", "no-log")
@@ -157,11 +159,14 @@ def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
     retrain(read_parquet(spark, args.purchases), args.models, args.as_of).show()
 
 
-@_command("ingest", "lines", "folder", "snapshot")
+@_command("ingest", "exports", "folder", "snapshot")
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the export files that the folder's ledger does not have yet."""
     inbox = ExportInbox(spark, args.folder)
-    inbox.ingest(read_parquet(spark, args.lines))
+    if _is_table(args.exports):
+        inbox.ingest(read_parquet(spark, args.exports))
+    else:
+        inbox.ingest_files(args.exports)
     inbox.ledger().groupBy("file_status").count().show()
     _snapshot(inbox.rows, args)
 

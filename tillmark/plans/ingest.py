@@ -14,16 +14,21 @@ from tillmark.sources.exports import (
     check_headers,
     file_fingerprints,
     judge_lines,
+    read_lines_with_paths,
     rejected_lines,
 )
+from tillmark.sources.files import escape_glob
 from tillmark.sources.versions import Versions, write_parquet
 
+# A longer backlog of files is loaded in several runs, one after another.
+_FILES_PER_RUN = 10_000
+
 _PARTS = {
     "rows": f"file_id bigint, line_no bigint, {ddl(RAW_COLUMNS)}",
     "quarantine": "file_id bigint, line_no bigint, reason string, line string",
     "ledger": (
         "file_id bigint, file_status string, duplicate_of bigint, loaded_rows bigint, loaded_amount double, "
-        "rejected_lines bigint, fingerprint string"
+        "rejected_lines bigint, fingerprint string, path string"
     ),
 }
 
@@ -52,9 +57,24 @@ class ExportInbox:
         """The rejected lines of loaded files, and all lines of rejected files."""
         return self._read("quarantine")
 
-    def ledger(self) -> DataFrame:
+    def ledger(self, with_paths: bool = False) -> DataFrame:
         """Every file seen so far: loaded, rejected, or a duplicate of an earlier one."""
-        return self._read("ledger").drop("fingerprint")
+        entries = self._read("ledger").drop("fingerprint")
+        return entries if with_paths else entries.drop("path")
+
+    def ingest_files(self, folder: str) -> None:
+        """Load the CSV files whose paths the ledger does not have yet. They get the ids after its last one."""
+        listed = self.spark.read.format("binaryFile").load(folder)
+        present = listed.select(F.col("path").alias("location"), F.col("_metadata.file_path").alias("path"))
+        while True:
+            ledger = self._read("ledger")
+            waiting = present.join(ledger, "path", "left_anti").orderBy("path").limit(_FILES_PER_RUN).collect()
+            if not waiting:
+                return
+            first_id = (ledger.agg(F.max("file_id")).first()[0] or 0) + 1
+            sources = [escape_glob(file.location) for file in waiting]
+            self.ingest(materialise(read_lines_with_paths(self.spark, sources, first_id)))
+            present = present.where(F.col("path") > waiting[-1].path)
 
     def ingest(self, lines: DataFrame) -> None:
         """Load the whole files among `lines` that the ledger does not have yet."""
@@ -62,7 +82,9 @@ class ExportInbox:
         fresh = matching(lines, lines.select("file_id").distinct().join(ledger, "file_id", "left_anti"), "file_id")
         if fresh.isEmpty():
             return
-        arrivals = materialise(_classify(fresh, ledger))
+        path = F.min("path") if "path" in lines.columns else F.lit(None).cast("string")
+        paths = fresh.groupBy("file_id").agg(path.alias("path"))
+        arrivals = materialise(_classify(fresh, ledger).join(paths, "file_id"))
         judged = materialise(judge_lines(matching(lines, arrivals.where(F.isnull("duplicate_of")), "file_id")))
         with self.runs.writing() as folder:
             concurrently(

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.operators.joins import matching
 from tillmark.operators.predictions import expand_pairs
 from tillmark.plans import publishing
 from tillmark.plans.preparation import prepared_rows
@@ -103,11 +102,11 @@ def table_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 TABLE_DROP_SQL = _audit_sql(PREDICTIONS_TABLE, COMBINE_PREDICTIONS_SQL, (*PREDICTION_COLUMNS, "pair_count"))
 
 
-def _bucketed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def _bucketed_metrics(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     buckets = publishing.customer_buckets(files.size_in_bytes(spark, table_path(data_dir, "purchases")))
     warehouse.replace_tables({METRICS_TABLE: purchase_metrics(spark, data_dir)}, buckets)
-    return warehouse.table(METRICS_TABLE)
+    return warehouse
 
 
 def customer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +122,7 @@ SELECT request_id, customer_id, coalesce(row_count, 0) AS row_count, first_purch
 def customer_bucketed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """All metrics rows of the customers that the service desk asks about, read from the bucketed table."""
     requests = read_table(spark, data_dir, "lookup_requests")
-    return matching(publishing.requested_part(_bucketed_metrics(spark, data_dir), requests), requests, "customer_id")
+    return publishing.requested_rows(_bucketed_metrics(spark, data_dir), requests)
 
 
 CUSTOMER_BUCKETED_LOOKUP_SQL = f"FROM ({PURCHASE_METRICS_SQL}) SEMI JOIN lookup_requests USING (customer_id)"

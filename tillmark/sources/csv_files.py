@@ -18,7 +18,7 @@ from pyspark.sql.types import (
 from tillmark.functions.dates import TIMESTAMP_FORMAT
 from tillmark.functions.text import is_missing, parse_number
 from tillmark.schema import HEADERS, TYPES, require_columns
-from tillmark.sources.versions import Versions, current_path
+from tillmark.sources.versions import FlatFolder
 
 # By default Spark escapes quotes with a backslash and trims the values it writes.
 _DIALECT = {
@@ -45,11 +45,11 @@ def with_column_names(rows: DataFrame) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, path: str) -> str:
-    """Make `rows`, under their display headers, the current export at `path`. Returns the folder of its files."""
+    """Make `rows`, under their display headers, the export in the folder `path` in place of any older one."""
     writer = with_display_headers(rows).write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
-    with Versions(rows.sparkSession, path).writing() as folder:
+    with FlatFolder(rows.sparkSession, path).writing() as folder:
         writer.csv(folder, emptyValue="")
-    return folder
+    return path
 
 
 def _widened(inferred: DataType) -> DataType:
@@ -62,14 +62,17 @@ def scan_csv(spark: SparkSession, path: str, infer_types: bool = False, multilin
     """A CSV file or folder under its own headers, on which all files must agree. Empty fields are null.
 
     Columns are text. With `infer_types`, which costs a pass over the data, those that hold only numbers become
-    bigint or double. Turn `multiline` off when no value holds a line break, so that Spark can split large files.
+    bigint or double, and `NaN` in them is null. Turn `multiline` off when no value holds a line break, so that Spark
+    can split large files.
     """
-    path = current_path(spark, path)
+    paths = FlatFolder(spark, path).patterns()
     reader = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST", multiLine=multiline)
     if not infer_types:
-        return reader.csv(path)
-    inferred = reader.csv(path, inferSchema=True).schema
-    return reader.csv(path, schema=StructType([StructField(f.name, _widened(f.dataType)) for f in inferred]))
+        return reader.csv(paths)
+    inferred = reader.csv(paths, inferSchema=True).schema
+    rows = reader.csv(paths, schema=StructType([StructField(f.name, _widened(f.dataType)) for f in inferred]))
+    quoted = {name: "`" + name.replace("`", "``") + "`" for name, kind in rows.dtypes if kind == "double"}
+    return rows.withColumns({name: F.nanvl(column, F.lit(None)) for name, column in quoted.items()})
 
 
 def _typed(text: Column, name: str) -> Column:
