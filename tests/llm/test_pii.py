@@ -89,13 +89,14 @@ def test_gradients_match_finite_differences():
 
 def test_the_crf_sums_and_maximises_over_all_paths():
     draw = np.random.default_rng(1)
-    model, lengths = _tiny_tagger(draw), np.array([3, 6, 1, 5])
+    model, lengths = _tiny_tagger(draw), np.array([4, 6, 2, 8] * 5)
     emissions, starts = draw.normal(0, 2, (lengths.sum(), 3)), np.cumsum(lengths) - lengths
-    best = model._best_paths(emissions, starts, lengths)
+    best = model._best_paths(emissions.reshape(-1, 2, 3), np.isin(range(0, len(emissions), 2), starts)).ravel()
     for start, length in zip(starts, lengths):
         own, path = emissions[start : start + length], best[start : start + length]
         scores = _path_scores(model, own)
-        assert tuple(path) == max((option for option in scores if option[0] != 2), key=scores.get)
+        entered = {way: score + model.transitions[0, way[0]] for way, score in scores.items() if way[0] != 2}
+        assert tuple(path) == max(entered, key=entered.get)
         loss = np.logaddexp.reduce(list(scores.values())) - scores[tuple(path)]
         assert model._crf(own[:, None], path[:, None])[0] == pytest.approx(loss)
 

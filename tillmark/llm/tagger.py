@@ -143,21 +143,34 @@ class Tagger(NamedTuple):
                 weight[places[half]] += centrality[half]
         return total / weight
 
-    def _best_paths(self, emissions: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The Viterbi algorithm on many sequences at once. Sorted by length, those still running are a prefix."""
-        order = np.argsort(-lengths)
-        starts, running = starts[order], np.searchsorted(-lengths[order], -np.arange(lengths.max()))
-        moves, came_from = self._allowed_transitions(), np.zeros(emissions.shape, np.int8)
-        best = emissions[starts] + moves[0]
-        for time in range(1, len(running)):
-            options, places = best[: running[time], :, None] + moves, starts[: running[time]] + time
-            came_from[places] = options.argmax(axis=1)
-            best[: running[time]] = options.max(axis=1) + emissions[places] - options.max(axis=(1, 2))[:, None]
-        tags, current = np.zeros(len(emissions), np.int8), best.argmax(axis=1)
-        for time in reversed(range(len(running))):
-            places = starts[: running[time]] + time
-            tags[places] = current[: running[time]]
-            current[: running[time]] = came_from[places, tags[places]]
+    def _best_paths(self, emissions: np.ndarray, opens: np.ndarray) -> np.ndarray:
+        """The Viterbi algorithm on sequences that are cut into equal segments; `opens` marks the first of each.
+
+        A sequence is entered from tag 0. All segments are worked on at once from a guess of what their neighbour hands
+        over, and again while that changes. Best paths soon forget their start, so a few sweeps do for any length.
+        """
+        moves, (segments, steps, _) = self._allowed_transitions(), emissions.shape
+        outside = np.where(np.arange(len(moves)) == 0, 0, -np.inf)
+        entering, leaving = np.tile(outside, (2, segments, 1))
+        came_from, stale = np.empty(emissions.shape, np.int8), np.arange(segments)
+        while len(stale):
+            best = entering[stale]
+            for time in range(steps):
+                options = best[:, :, None] + moves
+                came_from[stale, time], best = options.argmax(axis=1), options.max(axis=1) + emissions[stale, time]
+            leaving[stale] = best - best.max(axis=1, keepdims=True)
+            handed = np.where(opens[:, None], outside, np.roll(leaving, 1, axis=0))
+            stale, entering = np.flatnonzero(~np.isclose(handed, entering).all(axis=1)), handed
+
+        tags, stale = np.empty((segments, steps), np.int8), np.arange(segments)
+        last, preceding = leaving.argmax(axis=1), np.empty(segments, int)
+        while len(stale):
+            current = last[stale]
+            for time in reversed(range(steps)):
+                tags[stale, time], current = current, came_from[stale, time, current]
+            preceding[stale] = current
+            handed = np.where(np.roll(opens, -1), last, np.roll(preceding, -1))
+            stale, last = np.flatnonzero(handed != last), handed
         return tags
 
     def tag(self, passages: list[str]) -> list[np.ndarray]:
@@ -173,5 +186,6 @@ class Tagger(NamedTuple):
         symbols = symbols_of("".join(map(str.ljust, passages, strides * _STRIDE)))
         first = offsets_of(strides)[:-1]
         emissions = self._emissions(symbols, ranges(first, strides - 1) * _STRIDE)
-        tags = self._best_paths(emissions, first * _STRIDE, lengths)
+        opens = ranges(0, strides) == 0
+        tags = self._best_paths(emissions.reshape(len(opens), _STRIDE, -1), opens).ravel()
         return [tags[start : start + length] for start, length in zip(first * _STRIDE, lengths, strict=True)]
