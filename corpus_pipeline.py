@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.llm.decontamination import drop_contaminated
 from tillmark.llm.minhash import drop_near_duplicates
-from tillmark.llm.packing import packing_manifest
+from tillmark.llm.packing import assemble_sequences, cut_into_pieces, pack, packing_manifest
 from tillmark.llm.queries import SCORE_THRESHOLD, quality_model
 from tillmark.llm.secret_scan import redact_secrets
 from tillmark.session import get_session, store
@@ -56,21 +56,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder, and read from there."""
+def _apply(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         rows = store(stage(spark, rows, sf_dir), name)
     return rows
 
 
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder, and read from there."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Like `run`, but gives the sequences with their token ids instead of the places and checksums of the pieces."""
+    return assemble_sequences(pack(cut_into_pieces(_apply(STAGES[:-1], spark, sf_dir))))
+
+
 def main() -> None:
-    """Run the pipeline from the command line."""
+    """Write the training sequences of a data folder."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder that holds the tables")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("output", help="a new folder for the sequences")
     arguments = parser.parse_args()
-    run(get_session(), arguments.data_dir).write.parquet(arguments.output)
+    training_sequences(get_session(), arguments.data_dir).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
