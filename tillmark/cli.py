@@ -60,7 +60,7 @@ _OPTIONS = {
         "default": datetime.now(),
         "help": "the moment from which recency is measured, such as 2023-12-31T12:00 (default: now)",
     },
-    "search": {"choices": _SEARCHES, "default": "full", "help": "20 settings of up to 400 trees, or 4 of up to 100"},
+    "search": {"choices": _SEARCHES, "default": "full", "help": "20 settings of up to 400 trees, or 2 of up to 100"},
     "max-clv": {"type": float, "default": MAX_CLV, "help": "cap on predicted lifetime value"},
     "no-log": {"action": "store_true", "default": False, "help": "learn lifetime value in money, without log or cap"},
     "interval": {"default": None, "help": "keep running with this trigger interval, such as '1 minute'"},

@@ -153,9 +153,9 @@ class TrainingSet:
     def store(cls, task: Task, examples: DataFrame, encoding: Encoding, *extra: str) -> "TrainingSet":
         """Store encoded rows with their `label` and `extra` columns."""
         rows = encoding.with_vector(dealt_out(examples, examples.count() * encoding.slot_count))
-        # Given a single vector, the assembler only compresses it.
+        # Given a single vector, the assembler only compresses it. Its slot names would burden every training task.
         sparse = VectorAssembler(inputCols=["features"], outputCol="sparse").transform(rows)
-        return cls(task, materialise(sparse.select(F.col("sparse").alias("features"), "label", *extra)))
+        return cls(task, materialise(sparse.select(F.col("sparse").alias("features", metadata={}), "label", *extra)))
 
     def where(self, condition: Column) -> "TrainingSet":
         """A part of the rows, such as some folds."""

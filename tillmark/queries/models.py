@@ -1,7 +1,7 @@
 """Queries that train models.
 
-Single fits use 50 trees of depth 5 at a learning rate of 0.1. Queries that tune use `QUICK_SEARCH`: the 4 settings of
-50 or 100 trees and a learning rate of 0.1 or 0.3, at depth 5 and subsample 0.8. Pass `search=Search()` for the full
+Single fits use 50 trees of depth 5 at a learning rate of 0.1. Queries that tune use `QUICK_SEARCH`: the 2 settings of
+50 or 100 trees, both at depth 5, learning rate 0.1 and subsample 0.8. Pass `search=Search()` for the full
 search of 20 settings with up to 400 trees of depth 20.
 """
 
@@ -68,12 +68,12 @@ def _search(task: Task, features: DataFrame, encoding: Encoding, search: Search)
 
 
 def churn_random_search(spark: SparkSession, data_dir: str, search: Search = QUICK_SEARCH) -> DataFrame:
-    """The three-fold accuracy of each churn setting tried: by default 4, with 50 or 100 trees of depth 5."""
+    """The three-fold accuracy of each churn setting tried: by default 2, with 50 or 100 trees of depth 5."""
     return _search(Churn(), *history_features(spark, data_dir), search)
 
 
 def clv_random_search(spark: SparkSession, data_dir: str, search: Search = QUICK_SEARCH) -> DataFrame:
-    """The three-fold R-squared of each regressor setting tried: by default 4, with 50 or 100 trees of depth 5."""
+    """The three-fold R-squared of each regressor setting tried: by default 2, with 50 or 100 trees of depth 5."""
     return _search(LifetimeValue(), *history_features(spark, data_dir), search)
 
 
