@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.llm.runtime import map_batches
+from tillmark.llm.runtime import map_batches, store_summary
 from tillmark.session import store
 
 # A task compares at most two blocks at a time. A block holds members of about this total `weight`. Where blocks must
@@ -82,12 +82,12 @@ def _block(number: Column) -> Column:
     return (F.shiftright(F.xxhash64("group"), 1) + number).alias("block")
 
 
-def _around_leaders(members: DataFrame) -> DataFrame:
+def _around_leaders(members: DataFrame, count: int) -> DataFrame:
     """Deal each group into blocks. Where there are several, the group's most central member leads every one."""
     leader = F.max_by("id", F.col("centrality") * 2**20 + F.pmod(F.xxhash64("id"), F.lit(2**20)))
     blocks = F.ceil(F.sum("weight") / BLOCK_WEIGHT)
     groups = members.groupBy("group").agg(F.count("*").alias("size"), blocks.alias("blocks"), leader.alias("leader"))
-    sized = members.join(store(groups.where("size > 1"), "groups"), "group")
+    sized = members.join(store_summary(groups.where("size > 1"), "groups", count), "group")
     everywhere, own = F.sequence(F.lit(0), F.col("blocks") - 1), F.array(F.pmod(F.xxhash64("group", "id"), "blocks"))
     placed = sized.withColumn("number", F.explode(F.when(F.col("id") == F.col("leader"), everywhere).otherwise(own)))
     return placed.select(
@@ -99,7 +99,7 @@ def _around_leaders(members: DataFrame) -> DataFrame:
     )
 
 
-def _around_strays(members: DataFrame) -> DataFrame:
+def _around_strays(members: DataFrame, count: int) -> DataFrame:
     """Pair each block of strays with every other block of its group. Those of the strays are numbered first."""
     is_stray = ~F.col("with_leader")
     whole, astray = F.sum("weight"), F.sum(F.col("weight") * is_stray.cast("double"))
@@ -107,7 +107,7 @@ def _around_strays(members: DataFrame) -> DataFrame:
     groups = members.groupBy("group").agg(
         F.ceil(astray / size).alias("stray_blocks"), F.ceil((whole - astray) / size).alias("core_blocks")
     )
-    sized = members.join(store(groups.where("stray_blocks > 0"), "groups"), "group")
+    sized = members.join(store_summary(groups.where("stray_blocks > 0"), "groups", count), "group")
     draw, strays, core = F.xxhash64("id"), F.col("stray_blocks"), F.col("core_blocks")
     own = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, core))
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + core).otherwise(strays) - 1)
@@ -121,22 +121,23 @@ def _around_strays(members: DataFrame) -> DataFrame:
 
 
 def spanning_links(members: DataFrame, payloads: DataFrame, comparison: Comparison) -> DataFrame:
-    """Links from a `node` to a lesser `root` that connect exactly what all similar pairs within the groups connect.
+    """Stored links from a `node` to a lesser `root` that connect just what all similar pairs in the groups connect.
 
     `members` is a stored table of `group`, `id` (not negative), `weight` and a whole `centrality`, and `payloads` has
     the `payload` of each `id`. A group is dealt into blocks, each with a copy of its leader. Most members of a large
     group of near copies connect with the leader inside their block, and so with each other, at linear cost. The
     strays that do not are then compared with all other members, two blocks to a task, so that no link is lost.
     """
-    first = _link_blocks(_around_leaders(members), payloads, comparison)
+    count = members.count()
+    first = _link_blocks(_around_leaders(members, count), payloads, comparison)
     first = store(first.where("node != root OR leader IS NOT NULL"), "links")
     links = first.select("node", "root")
 
     split = first.where("leader IS NOT NULL").withColumnRenamed("node", "id")
     if not split.where("NOT with_leader").isEmpty():
-        weighed = split.dropDuplicates(["group", "id"]).join(members, ["group", "id"])
-        links = links.union(_link_blocks(_around_strays(weighed), payloads, comparison).select("node", "root"))
-    return links.where("node != root")
+        weighed = store_summary(split.dropDuplicates(["group", "id"]), "split", count).join(members, ["group", "id"])
+        links = links.union(_link_blocks(_around_strays(weighed, count), payloads, comparison).select("node", "root"))
+    return store_summary(links.where("node != root").distinct(), "links", count)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -146,14 +147,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     until only stars are left. Nothing but minima and counts is aggregated, so a node with very many links is no hot
     key, and every step is stored.
     """
+    count = links.count()
     while True:
-        links = store(links.distinct(), "links")
         ends = links.select("node", "root").union(links.select("root", F.lit(None)))
         nodes = ends.groupBy("node").agg(F.min("root").alias("near"), F.count("*").alias("degree"))
-        least = store(nodes.where("near IS NOT NULL"), "least-neighbours")
+        least = store_summary(nodes.where("near IS NOT NULL"), "least-neighbours", count)
         if least.where("degree > 1").isEmpty():
             return links
         near = least.drop("degree")
         joined = links.join(near, "node").join(near.toDF("root", "far"), "root", "left")
         low, high = F.least("near", "far"), F.greatest("near", F.coalesce("far", "root"))
-        links = joined.select(F.explode(F.array("node", high)).alias("node"), low.alias("root")).where("node != root")
+        moved = joined.select(F.explode(F.array("node", high)).alias("node"), low.alias("root"))
+        links = store_summary(moved.where("node != root").distinct(), "links", count)

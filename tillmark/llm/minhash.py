@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.llm.linking import connected_components, spanning_links
-from tillmark.llm.runtime import broadcast_if_few, id_and_text, join_keys, map_texts, row_key
+from tillmark.llm.runtime import broadcast_if_few, id_and_text, join_keys, map_texts, row_key, store_summary
 from tillmark.llm.words import Texts, list_array, mix, offsets_of
 from tillmark.session import store
 
@@ -134,10 +134,11 @@ def _candidates(classes: DataFrame, similarity: Similarity) -> DataFrame:
     postings = store(_prefix_postings(classes, similarity), "prefix-postings")
     payloads = classes.select("id", F.col("signature_bytes").alias("payload"))
     found = connected_components(spanning_links(postings, payloads, similarity.compare_signatures))
-    members = found.select(F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("id")).distinct()
-    centrality = postings.select("id", "centrality").distinct()
+    grouped = found.select(F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("id"))
+    both = grouped.unionByName(postings.select("id", "centrality"), allowMissingColumns=True).groupBy("id")
+    members = both.agg(F.max("group").alias("group"), F.max("centrality").alias("centrality")).dropna()
     weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT).alias("weight")
-    return members.join(centrality, "id").join(classes.select("id", "row_key", weight), "id")
+    return store_summary(members, "members", postings.count()).join(classes.select("id", "row_key", weight), "id")
 
 
 def _confirmed(texts: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -166,7 +167,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     roots = classes.join(components, "id", "left").select("digest", F.coalesce("root", "id").alias("root"))
     rows = store(worded.join(roots, "digest").select("row_key", "n_shingles", "root"), "components")
     first = F.min(F.struct(F.isnull("row_key.doc_id"), "row_key"))["row_key"].alias("first")
-    named = rows.join(store(rows.groupBy("root").agg(first), "first-rows"), "root").drop("root")
+    named = rows.join(store_summary(rows.groupBy("root").agg(first), "first-rows", rows.count()), "root").drop("root")
     return named.union(wordless.select("row_key", "n_shingles", "row_key"))
 
 

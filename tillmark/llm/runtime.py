@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillmark.session import scratch_folder
+from tillmark.session import scratch_folder, store
 from tillmark.sources.files import write_bytes
 
 # Kernels see about this much text at once, so their arrays fit the processor's cache whatever Spark's batch size is.
@@ -26,6 +26,8 @@ CHUNK_BYTES = 1 << 19
 # Up to this many keys, hashes or spans of fixed width are broadcast, which takes some tens of megabytes.
 MAX_BROADCAST_ENTRIES = 500_000
 
+_SUMMARY_ROWS_PER_FILE = 250_000
+
 _shipping = Lock()
 
 
@@ -93,6 +95,15 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), digest.alias("digest"))
 
 
+def store_summary(rows: DataFrame, purpose: str, source_rows: int) -> DataFrame:
+    """Store a narrow aggregate of about `source_rows` rows in as many files as that size needs.
+
+    One file per shuffle partition would make each step of an iterative job pay for all of them, however little is left.
+    """
+    files = max(rows.sparkSession.sparkContext.defaultParallelism, source_rows // _SUMMARY_ROWS_PER_FILE)
+    return store(rows.coalesce(files), purpose)
+
+
 def broadcast_if_few(table: DataFrame, entries: int) -> DataFrame:
     """Mark a stored table for broadcast if it holds few enough fixed-width entries.
 
