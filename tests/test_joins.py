@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_frames
 from tillmark.operators import joins
 from tillmark.operators.customers import with_lifetime_value
+from tillmark.operators.kpis import kpi_cube
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -64,3 +65,18 @@ def test_matching_and_unseen_on_both_sides_of_the_broadcast_bound(rows, table, m
     assert_same_frames(joins.matching(rows, table, "customer_id"), expected)
     known = rows.where("row_id < 9000")
     assert_same_frames(joins.unseen(table, known, "customer_id"), table.join(known, "customer_id", "left_anti"))
+
+
+def test_the_cube_counts_heavy_and_missing_customers_like_a_plain_one(rows):
+    dimensions = {"gender": "row_id % 2", "product_category": "row_id % 7", "payment_method": "row_id % 11"}
+    purchases = rows.selectExpr(
+        "*",
+        *(f"string({value}) as {name}" for name, value in dimensions.items()),
+        *(f"1L as {name}" for name in ("customer_age", "quantity", "churn")),
+    )
+    heavy = purchases.where(joins.is_heavy(purchases, "customer_id")).select("customer_id").distinct()
+    assert {key for (key,) in heavy.collect()} == {7, 8, None}
+    plain = purchases.cube(*dimensions).agg(
+        F.count_distinct("customer_id").alias("customers"), F.count("*").alias("row_count")
+    )
+    assert_same_frames(kpi_cube(purchases).where("age_group = 'All'").select(*plain.columns), plain.fillna("All"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.session import collect_at_most, materialise
@@ -28,6 +28,12 @@ def heavy_keys(rows: DataFrame, *keys: str) -> DataFrame:
     return _heaviest(counts, "count", keys).select(*keys)
 
 
+def is_heavy(rows: DataFrame, key: str) -> Column:
+    """Whether a row has one of the `heavy_keys` of `rows`, or no key at all; never null."""
+    heavy = [value for (value,) in collect_at_most(heavy_keys(rows, key), MAX_HEAVY_KEYS, "heavy keys")]
+    return F.isnull(key) | F.col(key).isin(heavy)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, *keys: str, weight: str | None = None, spread_by: str | None = None
 ) -> DataFrame:
