@@ -7,7 +7,7 @@ import pytest
 
 from tests.stops import stopped_before_completing
 from tillmark.session import collect_at_most, local_frame, scratch_folder, shared_folder
-from tillmark.sources import growing
+from tillmark.sources import files, growing
 from tillmark.sources.growing import AppendTable, KeyedTable
 from tillmark.sources.versions import read_parquet, write_parquet
 
@@ -40,6 +40,33 @@ def test_a_replayed_batch_is_appended_once(spark, tmp_path):
     assert table.read().count() == 30
 
 
+def test_compaction_keeps_every_row_once_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(growing, "COMPACT_EVERY", 2)
+    table, numbers = AppendTable(spark, str(tmp_path)), [0, 1, 2, 3, 4, 7, 8, 9, 12]
+    for count, number in enumerate(numbers, 1):
+        batch = spark.range(number, number + 1, 1, 1)
+        if number in (2, 4):
+            with stopped_before_completing("/compacted/" if number == 2 else "v000004"):
+                table.append(batch, number)
+            assert table.read().count() == count - 1
+        table.append(batch, number)
+        table.append(batch, 0)
+        assert sorted(row.id for row in table.read().collect()) == numbers[:count]
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 4
+    with pytest.raises(ValueError, match="cannot follow"):
+        table.append(batch, 5)
+
+
+def test_a_keyed_table_does_not_look_into_versions_before_its_snapshot(spark, tmp_path, monkeypatch):
+    table, asked, exists = KeyedTable(spark, str(tmp_path), "id"), [], files.exists
+    table.replace(spark.range(1))
+    table.replace(spark.range(2))
+    monkeypatch.setattr(files, "exists", lambda session, path: asked.append(path) or exists(session, path))
+    table.upsert(spark.range(3))
+    assert table.read().count() == 3
+    assert any(path.endswith("_COMPLETE") for path in asked) and not any("/v000000-" in path for path in asked)
+
+
 def test_later_batches_win_across_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(growing, "SNAPSHOT_EVERY", 3)
     table, expected = KeyedTable(spark, str(tmp_path), "key"), {}

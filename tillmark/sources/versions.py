@@ -40,20 +40,25 @@ class Versions:
         folders = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
         return {_number(folder): folder for folder in sorted(folders, key=_number)}
 
+    def newest_first(self, since: int = 0) -> Iterator[tuple[int, str]]:
+        """The number and folder of each complete version from `since` on. Only those taken are looked into."""
+        for folder in sorted(self.started(), key=_number, reverse=True):
+            if _number(folder) >= since and files.exists(self.spark, f"{folder}/{_MARKER}"):
+                yield _number(folder), folder
+
     def has(self, number: int) -> bool:
         """Whether this version is complete."""
         return bool(files.find(self.spark, self.root, f"v{number:06d}-*/{_MARKER}"))
 
     def latest(self) -> str:
         """The folder of the newest complete version."""
-        complete = self.complete()
-        if not complete:
-            raise FileNotFoundError(f"no complete output at {self.root}")
-        return complete[max(complete)]
+        for _, folder in self.newest_first():
+            return folder
+        raise FileNotFoundError(f"no complete output at {self.root}")
 
     def next_number(self) -> int:
         """The number that the next version gets, from 0."""
-        return max(self.complete(), default=-1) + 1
+        return next((number + 1 for number, _ in self.newest_first()), 0)
 
     @contextmanager
     def writing(self, number: int | None = None) -> Iterator[str]:
