@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.arrays import dense_array, literal_array, table_entries
 from tillmark.operators.customers import distinct_categories
 from tillmark.operators.features import NUMERIC_INPUTS, purchase_features
-from tillmark.session import collect_at_most, concurrently, local_frame, materialise
+from tillmark.session import collect_at_most, concurrently, local_frame, store
 from tillmark.sources import files
 from tillmark.sources.versions import Versions
 
@@ -172,5 +172,5 @@ def numeric_slots() -> Column:
 def fitted_features(purchases: DataFrame, as_of: datetime) -> tuple[DataFrame, Encoding]:
     """The feature rows of cleaned purchases, computed once, and the encoding fitted on all of them."""
     categories = distinct_categories(purchases)
-    features = materialise(purchase_features(purchases, as_of, categories))
+    features = store(purchase_features(purchases, as_of, categories), "features")
     return features, Encoding.fit(features, categories)
