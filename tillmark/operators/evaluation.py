@@ -17,7 +17,7 @@ _SCORES = ("precision_score", "recall_score", "f1_score")
 _OUTCOMES = {"true_positives": (1, 1), "false_positives": (0, 1), "false_negatives": (1, 0), "true_negatives": (0, 0)}
 
 
-def _ratio(part: Column, whole: Column) -> Column:
+def ratio(part: Column, whole: Column) -> Column:
     """part / whole, with 0 / 0 counting as 0."""
     return F.zeroifnull(F.try_divide(part, whole))
 
@@ -47,9 +47,9 @@ def classification_report(scores: DataFrame) -> DataFrame:
     predictions = F.sum(count * F.col("is_predicted"))
     support = F.sum(count) - predictions
     classes = sides.groupBy(F.col("label").cast("string").alias("report_row")).agg(
-        _ratio(right, predictions).alias("precision_score"),
-        _ratio(right, support).alias("recall_score"),
-        _ratio(2 * right, predictions + support).alias("f1_score"),
+        ratio(right, predictions).alias("precision_score"),
+        ratio(right, support).alias("recall_score"),
+        ratio(2 * right, predictions + support).alias("f1_score"),
         support.alias("support"),
     )
 
@@ -118,9 +118,9 @@ def quality_by_segment(churn_scores: DataFrame, purchases: DataFrame) -> DataFra
     hits, false_alarms, misses, rejections = map(F.col, _OUTCOMES)
     return segments.withColumns(
         {
-            "precision_score": _ratio(hits, hits + false_alarms),
-            "recall_score": _ratio(hits, hits + misses),
-            "accuracy": _ratio(hits + rejections, hits + false_alarms + misses + rejections),
+            "precision_score": ratio(hits, hits + false_alarms),
+            "recall_score": ratio(hits, hits + misses),
+            "accuracy": ratio(hits + rejections, hits + false_alarms + misses + rejections),
         }
     )
 

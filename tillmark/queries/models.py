@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from tillmark.functions import measures
 from tillmark.models import baselines, insight
-from tillmark.models.boosting import Churn, LifetimeValue, Task
+from tillmark.models.backtest import backtest_lapses, backtest_report
+from tillmark.models.boosting import Boosting, Churn, LifetimeValue, Task
 from tillmark.models.forecast import forecast_revenue
+from tillmark.models.learning_curve import LONGEST_BOOSTING, learning_curve
 from tillmark.models.predictor import Predictor, fit_and_hold_out, labelled_vectors, saved_nodes
 from tillmark.models.tuning import QUICK_SEARCH, Search, tune
 from tillmark.operators.cleaning import clean_purchases, new_arrivals
+from tillmark.operators.curves import threshold_curve
 from tillmark.operators.customers import per_customer
 from tillmark.operators.encoding import Encoding
 from tillmark.operators.features import arrival_features, purchase_features
@@ -27,12 +30,14 @@ from tillmark.plans.retraining import catch_up_schedule, retrain_on_schedule
 from tillmark.plans.scoring import score_with_saved_models, train_and_save
 from tillmark.queries.common import cleaned_purchases, history_features, raw_purchases
 from tillmark.queries.exports import export_prepared
-from tillmark.session import concurrently, materialise, scratch_folder
+from tillmark.session import concurrently, materialise, scratch_folder, store
 from tillmark.settings import FEED_AS_OF, HISTORY_AS_OF
 from tillmark.sources.catalog import Warehouse
 from tillmark.sources.csv_files import write_csv
 from tillmark.sources.tables import read_table
 
+BACKTEST_CUTOFFS = (datetime(2022, 7, 1), datetime(2023, 1, 1), datetime(2023, 7, 1))
+
 
 def _output_folders(spark: SparkSession) -> tuple[str, str]:
     folder = scratch_folder(spark, "modelling")
@@ -53,6 +58,24 @@ def fit_churn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("row_id", actual, "is_test", "churn_probability", "predicted_churn")
 
 
+def churn_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ROC and precision-recall curves of `fit_churn_classifier`, with the threshold of the best F1 marked."""
+    scored = store(fit_churn_classifier(spark, data_dir).where("is_test"), "held-out-scores")
+    return threshold_curve(scored, "actual_churn", "churn_probability")
+
+
+def churn_learning_curve(spark: SparkSession, data_dir: str, boosting: Boosting = LONGEST_BOOSTING) -> DataFrame:
+    """Training and held-out loss of a churn classifier after each of 400 trees, to show when more stop helping."""
+    return learning_curve(*history_features(spark, data_dir), boosting)
+
+
+def churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At three past dates, each customer's predicted and actual lapse over six months; a report is stored too."""
+    predictions = store(backtest_lapses(cleaned_purchases(spark, data_dir), BACKTEST_CUTOFFS), "backtest")
+    write_csv(backtest_report(predictions), scratch_folder(spark, "backtest-report"))
+    return predictions
+
+
 def fit_clv_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """One lifetime value regressor trained directly on money, and its uncapped predictions for held-out purchases."""
     scored = fit_and_hold_out(LifetimeValue(log_scale=False), *history_features(spark, data_dir))
