@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.models.boosting import Churn, LifetimeValue
 from tillmark.models.tuning import QUICK_SEARCH, Search
 from tillmark.plans.corrections import MetricsTable, PurchaseTable
+from tillmark.plans.dimensions import PURCHASES_TABLE, VERSIONS_TABLE, publish_customer_history
 from tillmark.plans.ingest import ExportInbox
 from tillmark.plans.modelling import run_modelling
-from tillmark.plans.preparation import kpis_path, prepare_exports, prepare_purchases, prepared_path
+from tillmark.plans.preparation import kpis_path, prepare_exports, prepare_purchases, prepared_path, replace_prepared
 from tillmark.plans.profiles import ProfileTable
 from tillmark.plans.publishing import audit, publish
 from tillmark.plans.refresh import refresh
@@ -146,6 +147,21 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     print("stages run:", ", ".join(stages) or "none")
 
 
+@_command("re-export", "purchases", "prepared", "output")
+def _re_export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the prepared CSV in place, and store what changed for each customer."""
+    write_parquet(replace_prepared(read_parquet(spark, args.purchases), args.prepared), args.output)
+    print(current_path(spark, args.output))
+
+
+@_command("publish-history", "purchases", "tables", "database")
+def _publish_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the table of customer versions and that of the purchases linked to them, and audit both."""
+    warehouse = Warehouse(spark, args.database, args.tables)
+    publish_customer_history(read_parquet(spark, args.purchases), warehouse)
+    audit(warehouse, (VERSIONS_TABLE, PURCHASES_TABLE)).show(30, truncate=False)
+
+
 @_command("score", "purchases", "models", "output", "as-of")
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score raw purchases with both saved models."""

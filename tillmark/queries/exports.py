@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.operators.batching import in_batches
+from tillmark.operators.profiling import numeric_profile
 from tillmark.plans.ingest import ExportInbox, load_exports
 from tillmark.plans.preparation import prepare_exports, prepared_rows
 from tillmark.queries.common import metrics_sql, prepared_sql, raw_purchases
 from tillmark.schema import CLEAN_COLUMNS, HEADERS, PREPARED_COLUMNS, RAW_COLUMNS, TYPES
-from tillmark.session import materialise, scratch_folder
+from tillmark.session import materialise, scratch_folder, store
 from tillmark.sources import exports
 from tillmark.sources.csv_files import read_csv, scan_csv, with_column_names, with_display_headers, write_csv
 from tillmark.sources.tables import read_table
@@ -79,6 +80,25 @@ LEFT JOIN (SELECT file_id, generate_subscripts(fields, 1) AS column_position, un
 GROUP BY file_id, column_position, column_name"""
 
 
+def export_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each export file's rows with their inferred types, and describe its numeric columns."""
+    lines = _lines(spark, data_dir)
+    column_types = store(exports.infer_column_types(lines), "column-types")
+    typed = write_parquet(exports.typed_records(lines, column_types), scratch_folder(spark, "typed-exports"))
+    return numeric_profile(typed, column_types)
+
+
+EXPORT_COLUMN_PROFILE_SQL = f"""
+SELECT file_id, column_position::INTEGER AS column_position, column_name, value_count, missing_count,
+    count(*) FILTER (number > 0) AS positive_count, min(number) AS min_value, max(number) AS max_value,
+    avg(number) AS mean_value, median(number) AS median_value
+FROM ({CSV_SCHEMA_INFERENCE_SQL}) LEFT JOIN (
+    SELECT file_id, generate_subscripts(fields, 1) AS column_position,
+        unnest([try_cast(nullif(field, 'NaN') AS DOUBLE) FOR field IN fields]) AS number
+    FROM {_RECORDS} WHERE line <> header AND len(fields) = len(names)) USING (file_id, column_position)
+WHERE inferred_type <> 'text' GROUP BY ALL"""
+
+
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every export line that cannot be loaded, with the reason, for its sender to repair."""
     verdicts = materialise(exports.judge_lines(_lines(spark, data_dir)).drop(*RAW_COLUMNS))

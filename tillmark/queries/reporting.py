@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators.predictions import expand_pairs
 from tillmark.plans import publishing
+from tillmark.plans.dimensions import VERSIONS_TABLE, publish_customer_history
 from tillmark.plans.preparation import prepared_rows
 from tillmark.plans.publishing import METRICS_TABLE, PREDICTIONS_TABLE
-from tillmark.queries.common import CUSTOMERS, metrics_sql, raw_purchases
+from tillmark.queries.common import AGE_GROUP, CUSTOMERS, NET_REVENUE, metrics_sql, raw_purchases
 from tillmark.queries.evaluation import COMBINE_PREDICTIONS_SQL, PREDICTION_PAIRS, combine_predictions
 from tillmark.queries.exports import after_csv_sql, export_prepared
 from tillmark.schema import METRICS_COLUMNS, PREDICTION_COLUMNS, PREPARED_COLUMNS
@@ -126,3 +127,25 @@ def customer_bucketed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CUSTOMER_BUCKETED_LOOKUP_SQL = f"FROM ({PURCHASE_METRICS_SQL}) SEMI JOIN lookup_requests USING (customer_id)"
+
+
+def customer_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each customer's changes of age group, gender and churn as versions, with every purchase linked to one."""
+    warehouse = Warehouse.scratch(spark)
+    publish_customer_history(raw_purchases(spark, data_dir), warehouse)
+    return warehouse.table(VERSIONS_TABLE)
+
+
+CUSTOMER_DIMENSION_HISTORY_SQL = f"""
+WITH described AS (SELECT *, {AGE_GROUP} AS age_group FROM purchases WHERE customer_id IS NOT NULL),
+compared AS (
+    SELECT *, age_group IS DISTINCT FROM lag(age_group) OVER booked OR gender IS DISTINCT FROM lag(gender) OVER booked
+        OR churn IS DISTINCT FROM lag(churn) OVER booked AS changed
+    FROM described WINDOW booked AS (PARTITION BY customer_id ORDER BY row_id)),
+versioned AS (
+    SELECT *, count(*) FILTER (changed) OVER (PARTITION BY customer_id ORDER BY row_id) AS version_no FROM compared)
+SELECT customer_id, version_no, age_group, gender, churn, min(row_id) AS valid_from_row,
+    lead(min(row_id)) OVER in_turn AS valid_to_row, lead(version_no) OVER in_turn IS NULL AS is_current,
+    count(*) AS row_count, round({NET_REVENUE}, 2) AS net_revenue
+FROM versioned GROUP BY customer_id, version_no, age_group, gender, churn
+WINDOW in_turn AS (PARTITION BY customer_id ORDER BY version_no)"""
