@@ -49,7 +49,8 @@ def test_publishing_the_history_twice_leaves_each_version_once(spark, tmp_path):
 
 def test_an_export_is_replaced_whole_and_each_row_matches_once(spark, tmp_path):
     old = [purchase(1, 1), purchase(2, 1), purchase(3, 2), purchase(4, 4, gender="NaN")]
-    new = [purchase(1, 1), purchase(2, 1, gender="female"), purchase(3, 3), purchase(4, 4, gender=""), purchase(5, None)]
+    new = [purchase(1, 1), purchase(2, 1, gender="female"), purchase(3, 3), purchase(4, 4, gender="")]
+    new.append(purchase(5, None))
     path = write_csv(prepared_rows(frame(spark, "purchases", old)), f"{tmp_path}/prepared")
     (tmp_path / "prepared" / "_notes").write_text("keep")
     table = table_path(write_shop(tmp_path, {"purchases": new}), "purchases")
