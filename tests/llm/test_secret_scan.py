@@ -89,6 +89,15 @@ def test_redaction_masks_the_spans_and_touches_nothing_else(spark):
     assert in_any_order(redacted.select("doc_id", "text", "n_chars", "spans")) == in_any_order(expected)
 
 
+def test_secrets_are_masked_at_every_offset_and_by_the_ten_thousand(spark):
+    draw = random.Random(0)
+    gaps = ["".join(draw.choices(" \n\ré😀", k=draw.choice([1, 2, 30]))) for _ in range(20_000)]
+    layouts = [gaps, ["", "é😀" * 5_000, ""], *(["😀" * offset, "\n" * (offset % 2)] for offset in range(490, 530))]
+    docs = frame(spark, [(n, "0123456789abcdef".join(gaps), "a") for n, gaps in enumerate(layouts)], _OWNED)
+    expected = [(n, "[REDACTED]".join(gaps)) for n, gaps in enumerate(layouts)]
+    assert in_any_order(redact_secrets(docs).select("doc_id", "text")) == in_any_order(expected)
+
+
 def test_an_empty_table_has_no_secrets(spark):
     docs = frame(spark, [], _OWNED)
     assert find_secrets(docs).count() == redact_secrets(docs).count() == 0

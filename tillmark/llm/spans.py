@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_SEGMENT_CHARACTERS = 512
+
 
 def merged_spans(spans: DataFrame, key: str) -> DataFrame:
     """Per document `key`, the array `spans` of its rows' `start` and `end` in order, with overlapping ones joined."""
@@ -24,11 +26,25 @@ def merged_spans(spans: DataFrame, key: str) -> DataFrame:
 
 
 def masked(text: Column, spans: Column, mask: str) -> Column:
-    """The text with `mask` in place of each of some ordered, disjoint spans of code points."""
+    """The text with `mask` in place of each of some ordered, disjoint spans of code points.
+
+    `substring` walks a text from its start. So the text is cut into short segments once, and each gap between two spans
+    is read from its own segments, which keeps the cost linear however many spans there are.
+    """
     gap_starts = F.array_prepend(spans["end"], F.lit(0).cast("long"))
     gap_ends = F.array_append(spans["start"], F.length(text).cast("long"))
-    gaps = F.zip_with(gap_starts, gap_ends, lambda start, end: F.substring(text, start + 1, end - start))
-    return F.array_join(gaps, mask)
+
+    def join_gaps(segments: Column) -> Column:
+        def gap(start: Column, end: Column) -> Column:
+            numbers = F.sequence((start / _SEGMENT_CHARACTERS).cast("int"), (end / _SEGMENT_CHARACTERS).cast("int"))
+            around = F.array_join(F.transform(numbers, lambda number: F.get(segments, number)), "")
+            return F.substring(around, start % _SEGMENT_CHARACTERS + 1, end - start)
+
+        return F.array_join(F.zip_with(gap_starts, gap_ends, gap), mask)
+
+    # Passing the segments through an array of one evaluates them once.
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_SEGMENT_CHARACTERS}}}"), 0)
+    return F.transform(F.array(cut), join_gaps)[0]
 
 
 def span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
