@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.llm.runtime import map_batches, store_summary
@@ -16,8 +16,20 @@ BLOCK_WEIGHT = 128
 MAX_BLOCK_WEIGHT = 2048
 _BLOCKS_PER_SIDE = 4
 
-# Given the payloads of some rows, makes the function that says which pairs of those rows are similar.
-Comparison = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], np.ndarray]]
+# Members are sorted into rings by their distance from the leader. By the triangle inequality, a link crosses at most
+# `_RING_REACH` of them. The last ring holds everything from `_FARTHEST` on.
+_RING_WIDTH = 0.13
+_RING_REACH = 8
+_FARTHEST = 4.0
+
+# Strays get a leader of their own if both they and the last leader's core weigh this much, and the core took at least
+# this share of the group. The share keeps the work of all passes together linear.
+CROWD_WEIGHT = _BLOCKS_PER_SIDE * MAX_BLOCK_WEIGHT
+_MIN_CORE_SHARE = 1 / 64
+
+# Given the payloads of some rows, makes the function that measures pairs of those rows. It must be a metric in which
+# similar rows, and only those, are at most 1 apart. Beyond the limit that it is given, any larger number will do.
+Comparison = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray, float], np.ndarray]]
 
 
 def _whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,39 +54,41 @@ def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray
     return roots
 
 
-def _least_connected(batch: pa.RecordBatch, comparison: Comparison) -> np.ndarray:
+def _least_connected(batch: pa.RecordBatch, distance: Callable) -> np.ndarray:
     """For each row, the least `node` that similar pairs within blocks connect it with.
 
-    All blocks are worked on together, by the distance between rows. A pair that is connected already is skipped.
+    All blocks are worked on together, by the step from one row to the other. A pair connected already is skipped.
     """
-    blocks, similar = batch["block"].to_numpy(), comparison(batch["payload"])
+    blocks = batch["block"].to_numpy()
     nodes, node = np.unique(batch["node"].to_numpy(), return_inverse=True)
     roots, rows = np.arange(len(nodes)), np.arange(len(blocks))
     following = np.searchsorted(blocks, blocks, side="right") - 1 - rows
-    for distance in range(1, following.max() + 1):
-        rows = rows[following[rows] >= distance]
-        apart = rows[roots[node[rows]] != roots[node[rows + distance]]]
+    for step in range(1, following.max() + 1):
+        rows = rows[following[rows] >= step]
+        apart = rows[roots[node[rows]] != roots[node[rows + step]]]
         if len(apart):
-            linked = apart[similar(apart, apart + distance)]
-            roots = _unite(roots, node[linked], node[linked + distance])
+            linked = apart[distance(apart, apart + step, 1) <= 1]
+            roots = _unite(roots, node[linked], node[linked + step])
     return nodes[roots[node]]
 
 
 def _link_blocks(placed: DataFrame, payloads: DataFrame, comparison: Comparison) -> DataFrame:
-    """Add to rows of `block`, `group`, `id`, `node` and `leader` their `root`, and whether it is the leader's too."""
+    """Give rows of `block`, `group`, `id`, `node` and `leader` a `root`, whether it is the leader's, and a `ring`."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in _whole_blocks(batches):
-            root = _least_connected(batch, comparison)
+            distance = comparison(batch["payload"])
+            root = _least_connected(batch, distance)
             ids, leaders = batch["id"].to_numpy(), batch["leader"].fill_null(-1).to_numpy()
-            order = np.argsort(ids)
-            with_leader = root == root[order[np.searchsorted(ids[order], leaders)]]
-            yield [batch["group"], batch["node"], batch["leader"], root, with_leader]
+            order, led, ring = np.argsort(ids), np.flatnonzero(leaders >= 0), np.zeros(len(ids), np.int32)
+            leader_rows = order[np.searchsorted(ids[order], leaders)]
+            ring[led] = np.minimum(distance(led, leader_rows[led], _FARTHEST), _FARTHEST) // _RING_WIDTH
+            yield [batch["group"], batch["node"], batch["leader"], root, root == root[leader_rows], ring]
 
     tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = placed.join(payloads, "id").repartitionById(tasks, F.pmod("block", F.lit(tasks)).cast("int"))
     rows = dealt.sortWithinPartitions("block")
-    return map_batches(rows, link, "group long, node long, leader long, root long, with_leader boolean")
+    return map_batches(rows, link, "group long, node long, leader long, root long, with_leader boolean, ring int")
 
 
 def _block(number: Column) -> Column:
@@ -99,20 +113,53 @@ def _around_leaders(members: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _around_strays(members: DataFrame, count: int) -> DataFrame:
-    """Pair each block of strays with every other block of its group. Those of the strays are numbered first."""
-    is_stray = ~F.col("with_leader")
-    whole, astray = F.sum("weight"), F.sum(F.col("weight") * is_stray.cast("double"))
-    size = F.least(F.greatest(F.sqrt(astray * whole) / _BLOCKS_PER_SIDE, F.lit(BLOCK_WEIGHT)), F.lit(MAX_BLOCK_WEIGHT))
-    groups = members.groupBy("group").agg(
-        F.ceil(astray / size).alias("stray_blocks"), F.ceil((whole - astray) / size).alias("core_blocks")
+def _ring_layout(members: DataFrame) -> DataFrame:
+    """Lay each group that has strays on a line, which is cut into blocks of `size`: the strays first, then the core.
+
+    Both sides go ring by ring, and a member takes as much room as it weighs. Per ring and side, this gives the `start`
+    and `weight` of the ring itself, and the stretch from `low` to `high` of the rings within reach.
+    """
+    in_core, group = F.col("with_leader").cast("int"), Window.partitionBy("group")
+    rings = members.groupBy("group", "ring").agg(
+        F.sum(F.col("weight") * (1 - in_core)).alias("strays"), F.sum(F.col("weight") * in_core).alias("core")
+    )
+    totals = rings.withColumns({"all_strays": F.sum("strays").over(group), "all_core": F.sum("core").over(group)})
+    strays, core = F.col("all_strays"), F.col("all_core")
+    balanced = F.ceil(F.sqrt(strays.cast("double") * (strays + core)) / _BLOCKS_PER_SIDE)
+    size = F.least(F.greatest(balanced, F.lit(BLOCK_WEIGHT)), F.lit(MAX_BLOCK_WEIGHT))
+    core_start = F.ceil(strays / size) * size
+
+    def stretches(side: str, origin: Column | int) -> Column:
+        start, low, high = (
+            origin + F.zeroifnull(F.sum(side).over(group.orderBy("ring").rangeBetween(Window.unboundedPreceding, last)))
+            for last in (-1, -_RING_REACH - 1, _RING_REACH)
+        )
+        return F.struct(start.alias("start"), F.col(side).alias("weight"), low.alias("low"), high.alias("high"))
+
+    return totals.where(strays > 0).select(
+        "group",
+        "ring",
+        size.alias("size"),
+        F.ceil((core_start + core) / size).alias("blocks"),
+        stretches("strays", 0).alias("strays"),
+        stretches("core", core_start).alias("core"),
+        ((F.least(strays, core) >= CROWD_WEIGHT) & (core >= _MIN_CORE_SHARE * (strays + core))).alias("led_anew"),
     )
-    sized = members.join(store_summary(groups.where("stray_blocks > 0"), "groups", count), "group")
-    draw, strays, core = F.xxhash64("id"), F.col("stray_blocks"), F.col("core_blocks")
-    own = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, core))
-    partners = F.sequence(F.lit(0), F.when(is_stray, strays + core).otherwise(strays) - 1)
-    return sized.withColumn("partner", F.explode(F.array_remove(partners, own))).select(
-        _block(F.least(own, "partner") * (strays + core) + F.greatest(own, "partner")),
+
+
+def _around_strays(laid_out: DataFrame) -> DataFrame:
+    """Pair blocks of strays with those of the core within reach, and with each other unless they are led anew."""
+    is_stray, size = ~F.col("with_leader"), F.col("size")
+
+    def within_reach(side: Column, wanted: Column) -> Column:
+        numbers = F.sequence(F.floor(side.low / size), F.floor((side.high - 1) / size))
+        return F.when(wanted & (side.high > side.low), numbers).otherwise(F.array())
+
+    home = F.when(is_stray, F.col("strays")).otherwise(F.col("core"))
+    own = F.floor((home.start + F.pmod(F.xxhash64("id"), home.weight)) / size)
+    strays = within_reach(F.col("strays"), ~(is_stray & F.col("led_anew")))
+    return laid_out.withColumn("partner", F.explode(F.concat(strays, within_reach(F.col("core"), is_stray)))).select(
+        _block(F.least(own, "partner") * F.col("blocks") + F.greatest(own, "partner")),
         "group",
         "id",
         F.when(is_stray, F.col("root")).otherwise(F.col("leader")).alias("node"),
@@ -123,10 +170,11 @@ def _around_strays(members: DataFrame, count: int) -> DataFrame:
 def spanning_links(members: DataFrame, payloads: DataFrame, comparison: Comparison) -> DataFrame:
     """Stored links from a `node` to a lesser `root` that connect just what all similar pairs in the groups connect.
 
-    `members` is a stored table of `group`, `id` (not negative), `weight` and a whole `centrality`, and `payloads` has
-    the `payload` of each `id`. A group is dealt into blocks, each with a copy of its leader. Most members of a large
-    group of near copies connect with the leader inside their block, and so with each other, at linear cost. The
-    strays that do not are then compared with all other members, two blocks to a task, so that no link is lost.
+    `members` is a stored table of `group`, `id` (not negative), a whole positive `weight` and a whole `centrality`, and
+    `payloads` has the `payload` of each `id`. A group is dealt into blocks, each with a copy of its leader. Most
+    members of a large group of near copies connect with the leader inside their block, at linear cost: they are the
+    core. The others, the strays, meet all members whose distance from the leader allows a link, two blocks to a task,
+    so that no link is lost. A crowd of strays, such as a second family of near copies, is linked around its own leader.
     """
     count = members.count()
     first = _link_blocks(_around_leaders(members, count), payloads, comparison)
@@ -136,7 +184,12 @@ def spanning_links(members: DataFrame, payloads: DataFrame, comparison: Comparis
     split = first.where("leader IS NOT NULL").withColumnRenamed("node", "id")
     if not split.where("NOT with_leader").isEmpty():
         weighed = store_summary(split.dropDuplicates(["group", "id"]), "split", count).join(members, ["group", "id"])
-        links = links.union(_link_blocks(_around_strays(weighed, count), payloads, comparison).select("node", "root"))
+        layout = store_summary(_ring_layout(weighed), "rings", count)
+        laid_out = weighed.join(layout, ["group", "ring"])
+        links = links.union(_link_blocks(_around_strays(laid_out), payloads, comparison).select("node", "root"))
+        if not layout.where("led_anew").isEmpty():
+            crowds = store(laid_out.where("led_anew AND NOT with_leader").select(*members.columns), "strays")
+            links = links.union(spanning_links(crowds, payloads, comparison))
     return store_summary(links.where("node != root").distinct(), "links", count)
 
 

@@ -29,6 +29,9 @@ _SHINGLES_PER_WEIGHT = 2048
 
 _PARITY_BITS = 2048
 
+# Stands in for a divisor of 0 where only equal sets are linked.
+_NO_DIFFERENCE = 1e-9
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -77,13 +80,13 @@ class Similarity:
         return [sizes, digests, signatures, [row.tobytes() for row in values.astype(np.uint8)]]
 
     def compare_signatures(self, payloads: pa.Array) -> Callable:
-        """Which pairs reach the match threshold. Comparing single bytes can only add collisions."""
+        """A pair's differing coordinates, over those the match threshold allows. Single bytes only add collisions."""
         signatures = np.frombuffer(Texts.of(payloads).data, np.uint8).reshape(-1, self.coordinates)
-        needed = self.collisions
-        return lambda left, right: (signatures[left] == signatures[right]).sum(axis=1) >= needed
+        allowed = max(self.coordinates - self.collisions, _NO_DIFFERENCE)
+        return lambda left, right, _: (signatures[left] != signatures[right]).sum(axis=1) / allowed
 
     def compare_sets(self, payloads: pa.Array) -> Callable:
-        """Which pairs of full sets are linked."""
+        """The Jaccard distance of pairs of full sets, over the largest that is still a link."""
         hashes, sizes = payloads.flatten().to_numpy().view(np.uint64), np.diff(payloads.offsets).astype(np.int64)
         sets = np.split(hashes, offsets_of(sizes)[1:-1])
         # Each shingle flips one bit, so two sets differ in at least as many shingles as their bitmaps do in bits.
@@ -92,17 +95,18 @@ class Similarity:
             flips = np.bincount(shingles.view(np.int64) % _PARITY_BITS, minlength=_PARITY_BITS)
             bitmap[:] = np.packbits(flips % 2).view(np.uint64)
 
-        def enough(shared: np.ndarray, total: np.ndarray) -> np.ndarray:
-            return 100 * shared >= self.percent * (total - shared)
+        def apart(shared: np.ndarray, total: np.ndarray) -> np.ndarray:
+            # One division of whole numbers, so that a pair just at the threshold gives exactly 1.
+            return 100 * (total - 2 * shared) / (max(100 - self.percent, _NO_DIFFERENCE) * (total - shared))
 
-        def similar(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        def distance(left: np.ndarray, right: np.ndarray, limit: float) -> np.ndarray:
             total = sizes[left] + sizes[right]
             shared = (total - np.bitwise_count(parity[left] ^ parity[right]).sum(axis=1, dtype=np.int64)) // 2
-            for pair in np.flatnonzero(enough(shared, total)):
+            for pair in np.flatnonzero(apart(shared, total) <= limit):
                 shared[pair] = len(np.intersect1d(sets[left[pair]], sets[right[pair]], assume_unique=True))
-            return enough(shared, total)
+            return apart(shared, total)
 
-        return similar
+        return distance
 
 
 def _prefix_postings(signatures: DataFrame, similarity: Similarity) -> DataFrame:
