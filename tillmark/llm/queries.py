@@ -1,4 +1,9 @@
-"""Ready-made corpus queries over a data folder. Each applies one operator to a whole table."""
+"""Ready-made corpus queries over a data folder. Each applies one operator to a whole table.
+
+A constant named after a query states its result in DuckDB's SQL, by brute force, for tables whose ids are unique.
+"""
+
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +34,8 @@ SCORE_THRESHOLD = 0.3
 QUALITY_HOLD_OUT = (5, 0)
 TOXICITY_HOLD_OUT = (4, 2)
 
+_LOWER_TEXT = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
 
 def _training_labels(spark: SparkSession, data_dir: str, column: str, hold_out: tuple[int, int]) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").where(~is_held_out(*hold_out))
@@ -68,6 +75,32 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return minhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), minhash.Similarity(shingle_words=2))
 
 
+NEAR_DUPLICATE_COMPONENTS_SQL = rf"""
+WITH RECURSIVE
+texts AS (SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '[^\x20\x09-\x0D]+') AS words FROM documents),
+neighbours AS (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(words[2:]) AS next_word FROM texts),
+shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, next_word) AS shingle
+    FROM neighbours WHERE next_word IS NOT NULL OR n_words = 1
+),
+sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+pairs AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+),
+links AS MATERIALIZED (
+    SELECT one, other FROM pairs JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 80 * (a.n_shingles + b.n_shingles - shared)
+),
+reached(doc_id, origin) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT other, origin FROM reached JOIN links ON one = doc_id WHERE origin < other
+)
+SELECT doc_id, n_shingles, min(origin) AS component_id, min(origin) = doc_id AS kept
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, learned without the labels of `TOXICITY_HOLD_OUT`."""
     docs = read_table(spark, data_dir, "documents")
@@ -101,6 +134,37 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+CONTAMINATION_REPORT_SQL = rf"""
+WITH
+both_sides AS (SELECT doc_id, NULL AS item_id, text FROM documents UNION ALL SELECT NULL, item_id, text FROM benchmark),
+texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS text_no, doc_id, item_id,
+        regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM both_sides
+),
+placed AS (
+    SELECT text_no, doc_id, item_id, len(words) AS n_words,
+        unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM texts
+),
+phrases AS MATERIALIZED (
+    SELECT *, list(word) OVER (PARTITION BY text_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS phrase
+    FROM placed
+),
+items AS (SELECT DISTINCT item_id, phrase FROM phrases WHERE doc_id IS NULL AND len(phrase) = least(n_words, 10)),
+probes AS (
+    SELECT doc_id, place, phrase[:unnest((SELECT list(DISTINCT len(phrase)) FROM items))] AS phrase
+    FROM phrases WHERE doc_id IS NOT NULL
+),
+hits AS (SELECT doc_id, item_id, unnest(range(place, place + len(phrase))) AS hit FROM probes JOIN items USING (phrase))
+SELECT doc_id, n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item_id) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item_id::VARCHAR, ',' ORDER BY item_id::VARCHAR), '')) AS items_sha256,
+    count(hit) > 0 AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM texts WHERE doc_id IS NOT NULL) LEFT JOIN hits USING (doc_id)
+GROUP BY doc_id, n_words
+"""
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good, by `quality_model`."""
     scored = quality_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
