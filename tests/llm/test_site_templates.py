@@ -46,6 +46,14 @@ _PAGES = "page_id long, url string, html string"
         ("<article>a<svg/>b<div style='display: none'>no</div><!-- never closed <p>no", "ab"),
         (f"a&#{'9' * 5000};", "a\N{REPLACEMENT CHARACTER}"),
         ("<div>" * 5000 + "deep", "deep"),
+        ("<article class='post comments-open'><h1>A</h1><p>b<div class=comments>no</div></article>", "A b"),
+        ("<div class=masthead><h1>no</div><div class=sidebar-left><article><h1>A</h1>b</article><aside>no", "A b"),
+        ("<div class=content-sidebar-wrap><div class=content><h1>A</h1>b</div><div class=sidebar>no</div>", "A b"),
+        ("<form><div class=content><h1>A</h1>b<form>no</form></div></form>", "A b"),
+        ("<p>The page's own text<div class=modal><div class=content><h1>no</h1></div></div>", "The page's own text"),
+        ("<div class=banner><h1>no</div><article></article><div id=comments><article>no</article></div>", ""),
+        ("<main><h1>A</h1><p>longer text<section><article><a href=/x>no</a></article></main>", "A longer text"),
+        ("<article>a <video>no</video>b</article>", "a b"),
     ],
     ids=lambda value: value[:20],
 )

@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Container
 from dataclasses import dataclass, field
 from enum import IntEnum
 from functools import lru_cache
@@ -41,7 +42,7 @@ _ENDED_BY = {
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements, and words in classes, ids and roles, that declare something to be no part of the article, or to hold it.
-_CLUTTER_TAGS = frozenset("aside button dialog footer menu nav select svg template".split())
+_CLUTTER_TAGS = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
 _CLUTTER_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
@@ -70,12 +71,17 @@ class Outline(NamedTuple):
 
 
 @lru_cache(maxsize=4096)
-def _role(tag: str, attributes: str) -> str | None:
-    """What a start tag says its element is: hidden, clutter, form, header, article, main, content or nothing."""
+def _role(tag: str, attributes: str, is_wrapper: bool) -> str | None:
+    """What a start tag says its element is: hidden, clutter, form, header, article, main, content or nothing.
+
+    An element that wraps the article is no form, and no clutter by its names, which then describe the layout.
+    """
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     named = _DESCRIBING.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
     words = {word.lower() for word in re.findall("[A-Z]+(?![a-z])|[A-Z]?[a-z]+", named)}
-    if tag in ("html", "body"):
+    if is_wrapper:
+        words -= _CLUTTER_WORDS
+    if tag in ("html", "body") or (is_wrapper and tag == "form"):
         return None
     if "hidden" in values or re.search(r"(?i)display\s*:\s*none", values.get("style", "")):
         return "hidden"
@@ -96,13 +102,17 @@ class _Element:
     zone: Zone
     dropped_as: str | None
     first_block: int
+    number: int = 0
+    has_headline: bool = False
     children: list[int] = field(default_factory=list)
 
 
 class _Reader:
-    """The open elements, and the blocks and subtrees finished so far."""
+    """The open elements, and the blocks and subtrees finished so far. Elements are numbered as they start."""
 
-    def __init__(self):
+    def __init__(self, wrappers: Container[int]):
+        self.wrappers, self.started = wrappers, 0
+        self.dropped_with_headline, self.headline_zone = set(), Zone.PAGE
         self.stack, self.open_tags = [_Element("", Zone.PAGE, None, 0)], Counter()
         self.parts, self.link_chars = [], 0
         self.blocks, self.zones, self.subtrees = [], [], []
@@ -128,6 +138,12 @@ class _Reader:
                 self.end_block()
             element = self.stack.pop()
             self.open_tags[element.tag] -= 1
+            if element.has_headline:
+                self.stack[-1].has_headline = True
+                if element.dropped_as:
+                    self.dropped_with_headline.add(element.number)
+                else:
+                    self.headline_zone = max(self.headline_zone, element.zone)
             if element.children:
                 digest = xxh3_64_intdigest(f"{element.tag}{element.children}".encode()) >> 1
                 self.subtrees.append((digest, element.first_block, len(self.blocks)))
@@ -143,7 +159,9 @@ class _Reader:
                 self.close(self.stack[-1].tag)
         if tag in _VOID or (tag not in _BLOCKS and re.search(r"""(?:^|[\s"'])/$""", attributes[-2:])):
             return
-        role = _role(tag, attributes if re.search("(?i)class|id|role|style", attributes) else "")
+        self.started += 1
+        telling = attributes if re.search("(?i)class|id|role|style", attributes) else ""
+        role = _role(tag, telling, self.started in self.wrappers)
         zone, dropped_as = self.stack[-1].zone, self.stack[-1].dropped_as
         # Some sites wrap the whole page in a form or a misnamed box, and an article's own header holds its headline.
         wrapped = (role, dropped_as) in (("main", "form"), ("main", "clutter"), ("article", "form"))
@@ -157,13 +175,21 @@ class _Reader:
         elif role:
             zone = max(zone, Zone.ARTICLE if role == "article" else Zone.CONTENT)
         if tag in _BLOCKS or tag == "a" or role:
-            self.stack.append(_Element(tag, zone, dropped_as, len(self.blocks)))
+            self.stack.append(_Element(tag, zone, dropped_as, len(self.blocks), self.started, tag == "h1"))
             self.open_tags[tag] += 1
 
+    def characters(self, zone: Zone) -> int:
+        return sum(len(block) for block, own in zip(self.blocks, self.zones, strict=True) if own == zone)
 
-def outline(page: str) -> Outline:
-    """Read a page, leaving out what its markup declares to be clutter and, outside an article, blocks of links."""
-    reader, pieces = _Reader(), iter(_MARKUP.split(f"<body>{page}")[1:])
+    def best_zone(self) -> Zone:
+        """The surest zone with text. Articles are mere teasers in content that has the headline and more text."""
+        if self.headline_zone == Zone.CONTENT and self.characters(Zone.CONTENT) > self.characters(Zone.ARTICLE):
+            return Zone.CONTENT
+        return max(self.zones, default=Zone.PAGE)
+
+
+def _read(page: str, wrappers: Container[int] = ()) -> _Reader:
+    reader, pieces = _Reader(wrappers), iter(_MARKUP.split(f"<body>{page}")[1:])
     for _, slash, tag, attributes, text in zip(*[pieces] * 5, strict=True):
         if tag:
             tag = tag.lower()
@@ -177,8 +203,23 @@ def outline(page: str) -> Outline:
             reader.text(text)
     while reader.open_tags["body"]:
         reader.close("body")
+    return reader
+
+
+def outline(page: str) -> Outline:
+    """Read a page, leaving out what its markup declares to be clutter and, outside an article, blocks of links.
+
+    A class such as `sidebar-left` may stand on the box around the whole article. So if clutter held an `h1`, the page
+    is read again with those elements as wrappers, and that reading counts if it finds more text in a surer zone.
+    """
+    reader = _read(page)
+    zone = reader.best_zone()
+    if reader.dropped_with_headline and zone < Zone.ARTICLE:
+        unwrapped = _read(page, reader.dropped_with_headline)
+        surer = unwrapped.best_zone()
+        if surer > zone and unwrapped.characters(surer) > reader.characters(zone):
+            reader, zone = unwrapped, surer
 
-    zone = max(reader.zones, default=Zone.PAGE)
     place = [0, *accumulate(own == zone for own in reader.zones)]
     inside = [
         (digest, place[first], place[end])
