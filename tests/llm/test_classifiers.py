@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, edited, frame, in_any_order, prose, with_clashing_columns
-from tillmark.llm import queries
+from tillmark.llm import lexicon, queries
 from tillmark.llm.label_model import LabelModel
 from tillmark.llm.labels import labelled_sample
 from tillmark.llm.lexicon import mine_terms
@@ -112,6 +112,25 @@ def test_mining_finds_a_stem_and_not_the_words_of_a_much_copied_text(spark):
     assert mine_terms(frame(spark, rows, "text string, label int")) == {b"grmp*": 1.0}
 
 
+def test_a_long_and_much_copied_text_hides_no_marker(spark):
+    # The long text and the rude word "grmp" are made up for the test.
+    long = " ".join(f"w{n:05}" for n in range(21_000))
+    rows = [(prose(n, 40), 0) for n in range(300)] + [(edited(long, n, 2), 1) for n in range(12)]
+    rows += [(f"{prose(n, 40)} grmp", 1) for n in range(300, 308)]
+    mined = mine_terms(frame(spark, rows, "text string, label int"))
+    assert mined.get(b"grmp") == 1.0 and len(mined) == 2
+
+
+def test_mined_terms_do_not_depend_on_how_many_candidates_are_fetched_at_once(spark, monkeypatch):
+    draw, markers = random.Random(0), [f"q{n}" for n in range(8)]
+    rows = [(f"{prose(n, 5)} {draw.choice(markers) if n < 10 else ''}", 0) for n in range(600)]
+    rows += [(" ".join([prose(n, 5), *draw.sample(markers, 2)]), 1) for n in range(600, 660)]
+    sample = frame(spark, rows, "text string, label int")
+    expected = list(mine_terms(sample).items())
+    monkeypatch.setattr(lexicon, "_FETCHED_AT_ONCE", 2)
+    assert list(mine_terms(sample).items()) == expected and len(expected) > 2
+
+
 def test_the_built_in_voters_need_no_labels(spark):
     remarks = ["you are such an idiot, you moron", "shut up, worthless loser", "what a pathetic, stupid clown"]
     docs = frame(spark, [(n, f"{prose(n, 50)} {remarks[n % 3] if n % 10 == 0 else ''}") for n in range(300)])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillmark.llm.runtime import map_batches, text_chunks
 from tillmark.llm.words import Texts, byte_class, roll
+from tillmark.session import local_frame, store
 
 STEM_BYTES = range(4, 9)
 
@@ -23,11 +24,13 @@ _LETTERS = byte_class(rb"[a-z0-9\x80-\xFF]")
 # A candidate must be in this many positive documents, and they must be this share of all documents that have it.
 _MIN_SUPPORT = 3
 _MIN_PRECISION = 0.5
-_MAX_CANDIDATES = 20_000
 
 # The log-likelihood ratio that a term must add. Chance alone seldom gives a word as much.
 _MIN_EVIDENCE = 7.0
 
+# This many candidates are fetched from Spark at a time. The number has no effect on which terms are chosen.
+_FETCHED_AT_ONCE = 1_000
+
 
 class _Vocabulary:
     """The distinct lower-case words of each text of a chunk."""
@@ -84,8 +87,8 @@ class TermIndex:
         return vocabulary.n_words, pd.DataFrame(matches)
 
 
-def _candidates(sample: DataFrame) -> pd.DataFrame:
-    """The signs that lean towards label 1, by `hash`, with their numbers of `positive` and of all `documents`."""
+def _sign_counts(sample: DataFrame) -> DataFrame:
+    """Every sign by `hash`, with its numbers of `positive` and of all `documents`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for chunk, rows in text_chunks(batches):
@@ -96,9 +99,27 @@ def _candidates(sample: DataFrame) -> pd.DataFrame:
                 yield [distinct.view(np.int64), np.bincount(codes), positive]
 
     counts = map_batches(sample, count, "hash long, documents long, positive long")
-    totals = counts.groupBy("hash").agg(F.sum("documents").alias("documents"), F.sum("positive").alias("positive"))
-    leaning = totals.where(F.col("positive") >= F.greatest(F.lit(_MIN_SUPPORT), _MIN_PRECISION * F.col("documents")))
-    return leaning.orderBy(F.desc("positive"), "hash").limit(_MAX_CANDIDATES).toArrow().to_pandas()
+    return counts.groupBy("hash").agg(F.sum("documents").alias("documents"), F.sum("positive").alias("positive"))
+
+
+def _merits(hits: np.ndarray, false_alarms: np.ndarray, prior: float) -> np.ndarray:
+    """Each sign's evidence times its precision, or 0 without enough evidence. Fewer hits never give more merit."""
+    precision = np.clip(hits / np.maximum(hits + false_alarms, 1), prior, 1 - 1e-9)
+    evidence = hits * np.log(precision / prior) + false_alarms * (np.log1p(-precision) - math.log1p(-prior))
+    return np.where(evidence >= _MIN_EVIDENCE, evidence * precision, 0.0)
+
+
+def _leaders(candidates: DataFrame, prior: float) -> pd.DataFrame:
+    """The next candidates to fetch: those whose `hits` give the most `merit`, in the order that settles ties."""
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for rows in batches:
+            yield [*rows.columns, _merits(rows["hits"].to_numpy(), rows["false_alarms"].to_numpy(), prior)]
+
+    counts = candidates.selectExpr("hash", "positive", "hits", "documents - positive AS false_alarms")
+    rated = map_batches(counts, rate, "hash long, positive long, hits long, false_alarms long, merit double")
+    best = rated.where("merit > 0").orderBy(F.desc("merit"), F.desc("positive"), "hash").limit(_FETCHED_AT_ONCE)
+    return best.toArrow().sort_by([("positive", "descending"), ("hash", "ascending")]).to_pandas()
 
 
 def _holders(positives: DataFrame, candidates: pd.DataFrame) -> pa.Table:
@@ -114,38 +135,58 @@ def _holders(positives: DataFrame, candidates: pd.DataFrame) -> pa.Table:
                 terms = [vocabulary.spell(word, length) for word in words]
                 yield [rows["document"].take(vocabulary.owners[words]), numbers, terms]
 
-    keyed = positives.select(F.xxhash64("text").alias("document"), "text")
-    held = map_batches(keyed, spell, "document long, number long, term binary").groupBy("number", "term")
+    held = map_batches(positives, spell, "document long, number long, term binary").groupBy("number", "term")
     return held.agg(F.collect_list("document").alias("documents")).toArrow().sort_by("number")
 
 
+def _choose(leaders: pd.DataFrame, holders: pa.Table, prior: float) -> Iterator[tuple[bytes, list[int]]]:
+    """The best term and the documents that it explains, over and over, until a candidate left in Spark may be better.
+
+    Merits only fall, so none of those can come to rank above where the weakest leader stood when it was fetched.
+    """
+    sign_of = pc.list_parent_indices(holders["documents"].combine_chunks()).to_numpy()
+    document_of = pc.list_flatten(holders["documents"]).to_numpy()
+    weakest = min((merit, -number) for number, merit in enumerate(leaders["merit"]))
+    merits, false_alarms = leaders["merit"].to_numpy(), leaders["false_alarms"].to_numpy()
+    while (merits[best := np.argmax(merits)], -best) >= weakest:
+        explained = document_of[sign_of == best]
+        yield holders["term"][best].as_py(), explained.tolist()
+        unexplained = ~np.isin(document_of, explained)
+        sign_of, document_of = sign_of[unexplained], document_of[unexplained]
+        merits = _merits(np.bincount(sign_of, minlength=len(leaders)), false_alarms, prior)
+
+
 def mine_terms(sample: DataFrame) -> dict[bytes, float]:
     """The terms that mark label 1 in a bounded sample of `text` and `label`, each with the precision of one match.
 
     That precision is given as 0 where it is low and only several matches tell. Terms are chosen greedily, by the
     evidence from positive documents that no earlier term explains. The rare words of a text that was copied many times
     look as telling as real markers, but add nothing once those are known.
+
+    Each term is the best of all candidates. They stay in Spark, and are ranked anew by the unexplained documents
+    whenever those fetched may no longer hold the best, until none has enough evidence.
     """
     size, positive = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if not 0 < positive < size or (candidates := _candidates(sample)).empty:
+    if not 0 < positive < size:
+        return {}
+    spark, prior = sample.sparkSession, positive / size
+    leans = F.col("positive") >= F.greatest(F.lit(_MIN_SUPPORT), _MIN_PRECISION * F.col("documents"))
+    candidates = store(_sign_counts(sample).where(leans), "candidate-terms")
+    positives = sample.where("label = 1").select(F.xxhash64("text").alias("document"), "text", "label")
+
+    chosen, explained = [], []
+    unexplained, counted = positives, candidates.withColumn("hits", F.col("positive"))
+    while not (leaders := _leaders(counted, prior)).empty:
+        for term, documents in _choose(leaders, _holders(unexplained, leaders), prior):
+            chosen.append(term)
+            explained += documents
+        done = local_frame(spark, zip(explained), "document long")
+        unexplained = positives.join(F.broadcast(done), "document", "left_anti")
+        counted = candidates.join(_sign_counts(unexplained).selectExpr("hash", "positive AS hits"), "hash")
+    if not chosen:
         return {}
-    holders, prior = _holders(sample.where("label = 1"), candidates), positive / size
-    sign_of = pc.list_parent_indices(holders["documents"].combine_chunks()).to_numpy()
-    document_of = pc.list_flatten(holders["documents"]).to_numpy()
-    false_alarms = (candidates["documents"] - candidates["positive"]).to_numpy()
-
-    chosen = []
-    while len(sign_of):
-        hits = np.bincount(sign_of, minlength=len(candidates))
-        precision = np.clip(hits / np.maximum(hits + false_alarms, 1), prior, 1 - 1e-9)
-        evidence = hits * np.log(precision / prior) + false_alarms * (np.log1p(-precision) - math.log1p(-prior))
-        best = np.argmax(evidence * precision * (evidence >= _MIN_EVIDENCE))
-        if evidence[best] < _MIN_EVIDENCE:
-            break
-        chosen.append(holders["term"][best].as_py())
-        unexplained = ~np.isin(document_of, document_of[sign_of == best])
-        sign_of, document_of = sign_of[unexplained], document_of[unexplained]
 
-    precisions = dict(zip(candidates["hash"], candidates["positive"] / candidates["documents"], strict=True))
-    single_matches = _hashes_of(chosen).view(np.int64)
+    single_matches = _hashes_of(chosen).view(np.int64).tolist()
+    singles = candidates.where(F.col("hash").isin(single_matches))
+    precisions = dict(singles.selectExpr("hash", "positive / documents").collect())
     return {term: precisions.get(sign, 0.0) for term, sign in zip(chosen, single_matches, strict=True)}
