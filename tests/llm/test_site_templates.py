@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given
@@ -102,6 +103,57 @@ def test_what_recurs_on_a_host_goes_and_nothing_else(spark, as_on_a_cluster, mon
     assert in_any_order(extract_main_text(frame(spark, rows, _PAGES))) == in_any_order(expected)
 
 
+# Each site has runs of pages: their number, their folder, their markup and the text that must be left of it.
+_MIXED_SITES = {
+    "on both kinds": [
+        (14, "", "<article><p>{}<p>Notice</article>", "{}"),
+        (6, "", "<p>{}<p>Notice", "{}"),
+    ],
+    "on too few of either kind alone": [
+        (8, "", "<article><p>{}<p>Notice</article>", "{}"),
+        (2, "", "<p>{}<p>Notice", "{}"),
+    ],
+    "on the rarer kind": [
+        (13, "", "<article><p>{}</article>", "{}"),
+        (1, "", "<article><p>{}<p>Notice</article>", "{} Notice"),
+        (6, "", "<p>{}<p>Notice", "{}"),
+    ],
+    "in one section": [
+        (10, "de/", "<article><p>{}<p>Hinweis</article>", "{}"),
+        (30, "en/", "<article><p>{}</article>", "{}"),
+        (3, "story/", "<p>{}<p>One story in three versions", "{} One story in three versions"),
+        (10, "shop/", "<p>{}<p>Free delivery", "{}"),
+        (20, "", "<p>{}", "{}"),
+    ],
+    "in one layout": [
+        (10, "", "<body class='recipe post-{1}'><article><p>{0}<p>Print this</article>", "{}"),
+        (30, "", "<body class='news post-{1}'><article><p>{0}</article>", "{}"),
+    ],
+    "on many pages but a small share": [
+        (100, "", "<p>{}<p>Notice", "{}"),
+        (99, "", "<p>{}<p>A quotation", "{} A quotation"),
+        (100, "", "<p>{}", "{}"),
+        (100, "", "<article><p>{}<p>A pet phrase</article>", "{} A pet phrase"),
+        (100, "", "<article><p>{}</article>", "{}"),
+    ],
+}
+
+
+@pytest.mark.parametrize("broadcast_entries", [0, 1000])
+def test_templates_go_from_hosts_with_several_sorts_of_pages(spark, as_on_a_cluster, monkeypatch, broadcast_entries):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ENTRIES", broadcast_entries)
+    rows, expected = [], []
+    for site, runs in _MIXED_SITES.items():
+        for count, folder, markup, text in runs:
+            for page in range(len(rows), len(rows) + count):
+                url, own = f"http://{site.replace(' ', '-')}.test/{folder}{page}", prose(page, 12)
+                rows.append((page, url, markup.format(own, page)))
+                expected.append((page, url, text.format(own)))
+    result = in_any_order(extract_main_text(frame(spark, rows, _PAGES)))
+    wrong = Counter(url.split("/")[2] for _, url, _ in set(expected).difference(result))
+    assert not wrong and len(result) == len(expected), dict(wrong)
+
+
 def test_odd_rows_each_get_a_text(spark):
     long = prose(1, 90_000)
     rows = [(1, None, None), (2, "http://a.test", ""), (None, "", "<p>a"), (3, "http://a.test", "<nav>no")] * 2

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.llm.page_outline import Zone, outline
@@ -20,26 +20,41 @@ from tillmark.llm.runtime import broadcast_if_few, map_batches, map_texts, text_
 from tillmark.session import store
 
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]+)"
+_SECTION = r"//[^/?#]*/([^/?#]*)/"
+
+# The start tags of these elements, with their languages and classes, tell a site's layouts apart.
+_FRAME_TAGS = ("html", "body", "main", "article")
 
 
 @dataclass(frozen=True)
 class Recurrence:
-    """On how many of a host's distinct pages, and on what share of them, a subtree must be to count as template.
+    """On how many distinct pages of a group, and on what share of them, a subtree must be to count as template.
 
-    Inside an `article` element more is asked, because authors too repeat sentences.
+    The groups are all pages of a host, those of one kind (with their text inside an `article` element, or not), and the
+    parts of a kind that share the first folder of their path or their layout. A part needs `part_pages` as well, since
+    a small one may be the versions of a single text. Outside articles `many_pages` are enough, whatever their share.
+    Inside them more is asked, because authors too repeat sentences.
     """
 
     pages: int = 3
     share: float = 0.5
     article_pages: int = 10
     article_share: float = 0.8
+    part_pages: int = 10
+    many_pages: int = 100
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
-    url = F.col("url").cast("string")
+    url, html = F.col("url").cast("string"), F.col("html").cast("string")
     host = F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
     hashed = F.when(F.isnotnull(host), F.xxhash64(host))
-    return pages.select("page_id", url, hashed.alias("host"), F.col("html").cast("string"))
+    return pages.select("page_id", url, hashed.alias("host"), html, F.xxhash64("page_id", url, html).alias("page"))
+
+
+def _layout() -> Column:
+    """A hash of the page's frame. Names with digits, such as `post-17`, belong to one page and are left out."""
+    tags = [F.regexp_extract("html", rf"(?i)<{tag}(?=[\s>])[^<>]*+", 0) for tag in _FRAME_TAGS]
+    return F.xxhash64(F.regexp_replace(F.concat(*tags), r"(?<![\w-])[A-Za-z_-]*+[0-9][\w-]*+", ""))
 
 
 def _subtrees(chunk: pa.Array) -> list[list]:
@@ -48,23 +63,48 @@ def _subtrees(chunk: pa.Array) -> list[list]:
     return [in_article, [sorted({digest for digest, _, _ in found.subtrees}) for found in outlines]]
 
 
-def find_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
-    """The hash of each `host` that has a template, with the hashes of the subtrees in that `template`.
+def page_subtrees(pages: DataFrame) -> DataFrame:
+    """Each `page` with text and a `host`, stored: `in_article`, and hashes of `section`, `layout` and `subtrees`."""
+    section = F.xxhash64(F.regexp_extract("url", _SECTION, 1))
+    hosted = _with_host(pages).dropna(subset="host")
+    placed = hosted.select("page", "host", section.alias("section"), _layout().alias("layout"), "html")
+    read = map_texts(placed, _subtrees, "in_article boolean, subtrees array<long>", column="html")
+    return store(read.where("size(subtrees) > 0"), "page-subtrees")
+
+
+def _by_subtree(read: DataFrame) -> DataFrame:
+    return read.withColumn("subtree", F.explode("subtrees")).drop("subtrees")
+
+
+def _by_group(read: DataFrame) -> DataFrame:
+    """Each row once for every `group` that its page is in, and whether that `is_part` of a kind."""
+    keys = [[], ["in_article"], ["in_article", "section"], ["in_article", "layout"]]
+    groups = [
+        F.struct(F.xxhash64(F.lit(level), "host", *key).alias("group"), F.lit(len(key) > 1).alias("is_part"))
+        for level, key in enumerate(keys)
+    ]
+    return read.select("*", F.inline(F.array(*groups)))
+
+
+def find_templates(read: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
+    """From `page_subtrees`, each `host` and `subtree` that is template on that host's pages of the kind `in_article`.
 
     Copies of a page count once. Counts are summed before the shuffle, so a dominant host is no hot key.
     """
-    hosted = _with_host(pages).select("host", "html").dropna(subset="host")
-    read = map_texts(hosted, _subtrees, "in_article boolean, subtrees array<long>", column="html")
-    distinct = store(read.where("size(subtrees) > 0").distinct(), "subtrees")
-    counts = distinct.withColumn("subtree", F.explode("subtrees")).groupBy("host", "in_article", "subtree").count()
-
-    needed = F.when(F.col("in_article"), recurrence.article_pages).otherwise(recurrence.pages)
-    share = F.when(F.col("in_article"), recurrence.article_share).otherwise(recurrence.share)
-    recurring = store(counts.where(F.col("count") >= needed), "recurring-subtrees")
-    sizes = store(distinct.groupBy("host").agg(F.count("*").alias("pages")), "host-sizes")
-    templates = recurring.join(sizes, "host").where(F.col("count") >= share * F.col("pages"))
-    # No host can have more of these than its mean number of subtrees per page, divided by the share.
-    return templates.groupBy("host").agg(F.collect_set("subtree").alias("template"))
+    copies = read.groupBy("host", "in_article", "subtrees")
+    distinct = store(copies.agg(F.min("section").alias("section"), F.min("layout").alias("layout")), "subtrees")
+    held = _by_group(_by_subtree(distinct)).groupBy("host", "subtree", "group", "is_part")
+    kinds = F.array_distinct(F.array(F.min("in_article"), F.max("in_article")))
+    counts = held.agg(F.count("*").alias("count"), kinds.alias("kinds")).withColumn("in_article", F.explode("kinds"))
+
+    count, in_article = F.col("count"), F.col("in_article")
+    needed = F.when(in_article, recurrence.article_pages).otherwise(recurrence.pages)
+    needed = F.greatest(needed, F.when(F.col("is_part"), recurrence.part_pages))
+    share = F.when(in_article, recurrence.article_share).otherwise(recurrence.share)
+    recurring = store(counts.drop("kinds").where(count >= needed), "recurring-subtrees")
+    sizes = store(_by_group(distinct).groupBy("group").agg(F.count("*").alias("pages")), "group-sizes")
+    is_template = (count >= share * F.col("pages")) | (~in_article & (count >= recurrence.many_pages))
+    return recurring.join(sizes, "group").where(is_template).select("host", "subtree", "in_article").distinct()
 
 
 def _without_template(page: str, template: set[int]) -> str:
@@ -83,14 +123,18 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
     Null or empty markup gives an empty text, and unclosed elements end with their parent. A page without a host in its
     url has no template, and nor has a host with few pages; both are cleaned by their markup alone.
     """
-    templates = store(find_templates(pages, recurrence), "templates")
-    entries = templates.agg(F.sum(F.size("template"))).first()[0] or 0
+    read = page_subtrees(pages)
+    templates = store(find_templates(read, recurrence), "templates")
+    found = _by_subtree(read).join(broadcast_if_few(templates, templates.count()), templates.columns)
+    # A page is given only subtrees of its own, however many its host's template has.
+    by_page = store(found.groupBy("page").agg(F.collect_set("subtree").alias("template")), "page-templates")
+    entries = by_page.agg(F.sum(F.size("template"))).first()[0] or 0
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for chunk, rows in text_chunks(batches, "html"):
             known = (set(template or ()) for template in rows["template"].to_pylist())
             yield [rows["page_id"], rows["url"], list(map(_without_template, chunk.to_pylist(), known))]
 
-    joined = _with_host(pages).join(broadcast_if_few(templates, entries), "host", "left")
+    joined = _with_host(pages).drop("host").join(broadcast_if_few(by_page, entries), "page", "left")
     schema = joined.select("page_id", "url", F.col("html").alias("text")).schema
     return map_batches(joined, extract, schema.toNullable())
