@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_ROWS, frame, in_any_order, prose, with_clashing_columns
-from tillmark.llm import encoder, queries
+from tillmark.llm import encoder, queries, token_counts
 from tillmark.llm.token_counts import count_tokens, frequent_lengths
 from tillmark.llm.words import Texts
 
@@ -47,12 +47,22 @@ def test_odd_rows_are_counted_exactly_whatever_the_table_holds(spark, encode, en
 
 def test_the_broadcast_table_holds_the_frequent_pre_tokens(spark, tokenizer_file, encode):
     docs = frame(spark, [(n, f"{prose(n, 3)} hello antidisestablishment") for n in range(50)])
-    table = frequent_lengths(docs, encoder.broadcast_tokenizer(spark), entries=8, probe_documents=100)
+    table = frequent_lengths(docs, encoder.broadcast_tokenizer(spark), entries=8)
     asked = Texts.of(pa.array([" hello antidisestablishment absent"]))
     parts = encoder.worker_encoder(tokenizer_file.read_text()).pre_tokens(asked)
     assert np.array_equal(table.get(parts.hashes), [1, len(encode(" antidisestablishment")), -1])
 
 
+def test_the_broadcast_table_is_filled_from_every_document(spark, monkeypatch, tokenizer_file, encode):
+    words = [" north", " south", " east", " west"]
+    texts = ["hello"] * 20_000 + [word * 5_000 for word in words]
+    table = encoder.HashTable(1 << 17)
+    monkeypatch.setattr(token_counts, "HashTable", lambda slots: table)
+    count_tokens(frame(spark, list(enumerate(texts))))
+    parts = encoder.worker_encoder(tokenizer_file.read_text()).pre_tokens(Texts.of(pa.array(words)))
+    assert table.get(parts.hashes).tolist() == [len(encode(word)) for word in words]
+
+
 def test_another_kind_of_tokenizer_is_counted_exactly(spark, tokenizer_file):
     path = str(tokenizer_file.with_name("word_bpe_49k.json"))
     rows = [(1, "Hello,  World's END\n"), (2, "   "), (3, None), (4, prose(4, 200))]

@@ -1,7 +1,7 @@
 """Exact token counts by a two-tier lookup on the map side.
 
 The first tier is a broadcast table of the token counts of frequent pre-tokens. What it misses goes to the cache of the
-Python worker, and only what that misses too is encoded. No pre-token is ever shuffled.
+Python worker, and only what that misses too is encoded. Only bounded summaries of the partitions are shuffled.
 """
 
 from collections.abc import Iterator
@@ -11,47 +11,61 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillmark.llm.encoder import HashTable, broadcast_tokenizer, worker_encoder
 from tillmark.llm.runtime import id_and_text, map_batches, map_texts, text_chunks
 from tillmark.llm.words import Texts, run_sums
 
 
-def frequent_lengths(docs: DataFrame, tokenizer: Broadcast, entries: int, probe_documents: int) -> HashTable:
-    """The token counts of up to `entries` pre-tokens that are frequent in about `probe_documents` random documents."""
+def _summary(parts: list[pd.DataFrame], entries: int) -> pd.DataFrame:
+    """Add up `uses` by `key`, and take as many from each as leaves at most `entries` (after Misra and Gries, 1982)."""
+    merged = pd.concat(parts).groupby("key", as_index=False, sort=False).agg({"length": "first", "uses": "sum"})
+    if len(merged) > entries:
+        merged["uses"] -= np.partition(merged["uses"].to_numpy(), -entries - 1)[-entries - 1]
+    return merged[merged["uses"] > 0]
+
+
+def frequent_lengths(docs: DataFrame, tokenizer: Broadcast, entries: int) -> HashTable:
+    """The token counts of up to `entries` pre-tokens that are frequent in all documents together.
+
+    Every partition keeps a summary of that size, and Spark merges these. A pre-token's uses are undercounted by at
+    most one in `entries` of all uses, whatever the order of the texts.
+    """
 
     def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        encoder, best = worker_encoder(tokenizer.value), None
+        encoder, seen = worker_encoder(tokenizer.value), []
         for chunk, _ in text_chunks(batches):
             texts = Texts.of(chunk)
             parts = encoder.pre_tokens(texts)
-            keys, first, uses = np.unique(parts.hashes.view(np.int64), return_index=True, return_counts=True)
-            seen = pd.DataFrame({"key": keys, "length": encoder.lengths(texts, parts, first), "uses": uses})
-            merged = pd.concat([best, seen]).groupby("key", as_index=False, sort=False)
-            best = merged.agg({"length": "first", "uses": "sum"}).nlargest(entries, "uses")
-        if best is not None:
-            yield [best["key"].to_numpy(), best["length"].to_numpy()]
-
-    probe = docs.sample(min(1.0, probe_documents / max(docs.count(), 1)), seed=0).repartition(1)
-    found = map_batches(probe, most_frequent, "key long, length long").toArrow()
+            codes, keys = pd.factorize(parts.hashes.view(np.int64))
+            first = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))
+            lengths = encoder.lengths(texts, parts, first)
+            seen.append(pd.DataFrame({"key": keys, "length": lengths, "uses": np.bincount(codes)}))
+            if sum(map(len, seen)) > 4 * entries:
+                seen = [_summary(seen, entries)]
+        if seen:
+            yield [column.to_numpy() for _, column in _summary(seen, entries).items()]
+
+    summaries = map_batches(docs.select("text"), most_frequent, "key long, length long, uses long")
+    merged = summaries.groupBy("key", "length").agg(F.sum("uses").alias("uses"))
+    found = merged.orderBy(F.desc("uses"), "key").limit(entries).toArrow()
     table = HashTable(2 * entries)
     table.put(found["key"].to_numpy(), found["length"].to_numpy())
     return table
 
 
-def count_tokens(
-    docs: DataFrame, tokenizer_path: str | None = None, table_entries: int = 1 << 16, probe_documents: int = 1_000
-) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, table_entries: int = 1 << 16) -> DataFrame:
     """`doc_id`, `n_bytes` and `n_tokens` of every row: what the tokenizer gives, without added special tokens.
 
-    The broadcast table takes 32 bytes for each of `table_entries`. Like `probe_documents`, which chooses its content,
-    it affects only the speed: every pre-token of every text is counted by one tier or the other.
+    The broadcast table takes 32 bytes for each of `table_entries`. It affects only the speed: every pre-token of
+    every text is counted by one tier or the other.
 
     A null text is empty and has no tokens. Rows are counted one by one, so null or repeated ids pass through.
     """
     docs = id_and_text(docs)
     tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
-    table = frequent_lengths(docs, tokenizer, table_entries, probe_documents)
+    table = frequent_lengths(docs, tokenizer, table_entries)
     frequent = docs.sparkSession.sparkContext.broadcast(table)
 
     def count(chunk: pa.Array) -> list[np.ndarray]:
