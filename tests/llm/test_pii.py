@@ -6,8 +6,10 @@ All addresses and numbers in this file are made up for the tests.
 import hashlib
 import itertools
 import re
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -118,6 +120,29 @@ def test_other_spellings_are_added_wherever_the_windows_fall(spark, tagger):
     assert np.mean([found[row] == spans for row, spans in enumerate(expected)]) >= 0.95
 
 
+@pytest.mark.parametrize(
+    ("kind", "value"),
+    [
+        ("email", "jane at example dot com"),
+        ("ip", "one nine two dot zero dot two dot seven"),
+        ("card", "Four" + " one" * 15),
+        ("phone", "four one five five five five zero one three two"),
+    ],
+)
+def test_values_in_words_are_found_in_texts_without_any_digit_or_at_sign(spark, tagger, kind, value):
+    leads = [f"{prose(row, 20 + row)} " for row in range(48)]
+    docs = frame(spark, [(row, f"{lead}{value} {prose(row, 20)}") for row, lead in enumerate(leads)])
+    found = {row.doc_id: list(map(tuple, row.spans)) for row in pii.find_personal_data(docs, tagger).collect()}
+    expected = [[(kind, len(lead), len(lead + value), False)] for lead in leads]
+    assert found == dict(enumerate(expected))
+
+
+def test_the_tagger_reads_every_text_whole(tagger):
+    texts, watched = [prose(1, 100), f"{prose(2, 100)} 7 {prose(3, 100)}", ""], Mock(wraps=tagger)
+    pii._spans_of(pa.array(texts), watched)
+    watched.tag.assert_called_once_with(texts)
+
+
 def test_the_sample_corpus_has_its_base_spans_and_no_others(spark, corpus_dir, sample_rows):
     expected = in_any_order(_report(*row) for row in sample_rows)
     assert in_any_order(queries.personal_data_report(spark, corpus_dir)) == expected

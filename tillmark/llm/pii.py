@@ -1,8 +1,7 @@
 """Finding personal data: fixed rules for the standard spellings, and a trained tagger for the others.
 
-The tagger learns from labelled spans, and from made-up values in other spellings that are planted between them. Every
-text is searched whole for anchors, and the tagger reads all passages around them. It need not read the rest, because
-a span without an anchor could not pass `is_valid`.
+The tagger learns from labelled spans, and from made-up values in other spellings that are planted between them. It
+reads every text whole, in overlapping windows. Values that are spelled in English words alone are found by patterns.
 """
 
 import random
@@ -16,13 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.llm.pii_rules import ANCHOR, KINDS, is_valid, rule_spans
+from tillmark.llm.pii_rules import ANCHOR, KINDS, is_valid, rule_spans, spelled_spans
 from tillmark.llm.runtime import id_and_text, map_batches, map_texts, text_chunks
 from tillmark.llm.tagger import PADDING, WINDOW, Tagger, symbols_of
 
 _SPANS = "spans array<struct<kind: string, start: long, end: long, is_base: boolean>>"
 
-# The context read on each side of an anchor. The local part of an email address has at most this many characters.
+# The context learned on each side of an anchor. The local part of an email address has at most this many characters.
 _REACH = 64
 
 # Shapes of the planted values: # is a digit, % a number up to 255, and ~ a word. Those of no kind are counterexamples.
@@ -140,21 +139,19 @@ def train_tagger(labelled: DataFrame, training: Training = Training()) -> Tagger
 
 
 def _spans_of(chunk: pa.Array, tagger: Tagger | None) -> list[list[tuple]]:
-    anchored = np.flatnonzero(pc.match_substring_regex(chunk, ANCHOR)).tolist()
-    texts = dict(zip(anchored, (chunk[row].as_py() for row in anchored), strict=True))
-    found, taken = [[] for _ in range(len(chunk))], {row: np.zeros(len(text), bool) for row, text in texts.items()}
-    for row, text in texts.items():
-        for start, kind, end in rule_spans(text):
-            found[row].append((start, kind, end, True))
-            taken[row][start:end] = True
+    texts, found = chunk.to_pylist(), [[] for _ in range(len(chunk))]
+    for row in np.flatnonzero(pc.match_substring_regex(chunk, ANCHOR)):
+        found[row] = [(*span, True) for span in rule_spans(texts[row])]
 
     if tagger:
-        passages = [(row, start, end) for row, text in texts.items() for start, end in _passages(text)]
-        tagged = tagger.tag([texts[row][start:end] for row, start, end in passages])
-        for (row, offset, _), tags in zip(passages, tagged, strict=True):
-            for start, kind, end in _tagged_spans(tags, offset):
-                if not taken[row][start:end].any() and is_valid(KINDS[kind], texts[row][start:end]):
-                    found[row].append((start, kind, end, False))
+        for text, spans, tags in zip(texts, found, tagger.tag(texts), strict=True):
+            taken = np.zeros(len(text), bool)
+            for start, _, end, _ in spans:
+                taken[start:end] = True
+            for start, kind, end in (*spelled_spans(text), *_tagged_spans(tags, 0)):
+                if not taken[start:end].any() and is_valid(KINDS[kind], text[start:end]):
+                    spans.append((start, kind, end, False))
+                    taken[start:end] = True
     return [[(KINDS[kind], start, end, is_base) for start, kind, end, is_base in sorted(spans)] for spans in found]
 
 
@@ -172,8 +169,8 @@ def label_by_rules(docs: DataFrame, max_documents: int = 10_000) -> DataFrame:
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """`doc_id` and the `spans` of every row, by start and then in the order of `KINDS`. Nothing is shuffled.
 
-    A span has `kind`, `start` and `end` in code points, and `is_base` if the rules found it. Those always stay. The
-    tagger's spans are added where they overlap none of them and are valid for their kind.
+    A span has `kind`, `start` and `end` in code points, and `is_base` if the rules found it. Those always stay. Values
+    in words, and then the tagger's spans, are added where they overlap no earlier span and are valid for their kind.
 
     A null or empty text has no spans. Each row is read alone, so null and repeated ids pass through.
     """

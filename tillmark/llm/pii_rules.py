@@ -6,13 +6,19 @@ from collections.abc import Iterator
 
 KINDS = ("email", "ip", "card", "phone")
 
-# Every find holds a digit or an at sign, maybe spelled out.
+# A digit or an at sign, maybe in brackets. Every find of the rules holds one.
 ANCHOR = r"[0-9@]|[\[(][aA][tT][\])]"
 
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++")
 _ANY_ADDRESS = re.compile(r"(?i)\S+ ?(?:@|[\[(]at[\])]) ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)++")
 
+_DIGIT_NAMES = "zero one two three four five six seven eight nine".split()
+_DIGIT_NAME = rf"\b(?ai:{'|'.join(_DIGIT_NAMES)})\b"
+_SPELLED_DIGIT = re.compile(rf"({_DIGIT_NAME})[ -]?")
+_SPELLED_NUMBER = re.compile(rf"{_DIGIT_NAME}(?:(?i: dot |[ -]){_DIGIT_NAME})++")
+_SPELLED_ADDRESS = re.compile(r"(?i)(?<![\w.%+-])(?<! dot )[\w.%+-]++(?: dot [\w-]++)*+ at [\w-]++(?: dot [\w-]++)++")
+
 # Possessive repeats and the look-behind change no match. They keep the search linear on long runs of digits.
 _NUMBERS = {
     "ip": re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
@@ -28,9 +34,11 @@ def luhn_remainder(digits: str) -> int:
 
 
 def is_valid(kind: str, value: str) -> bool:
-    """Whether a value could be of this kind, however it is spaced and punctuated."""
+    """Whether a value could be of this kind, however it is spaced and punctuated, or spelled in English words."""
     if kind == "email":
-        return bool(_ANY_ADDRESS.fullmatch(value))
+        return bool(_ANY_ADDRESS.fullmatch(value) or _SPELLED_ADDRESS.fullmatch(value))
+    if _SPELLED_NUMBER.fullmatch(value):
+        value = _SPELLED_DIGIT.sub(lambda name: str(_DIGIT_NAMES.index(name[1].lower())), value)
     numbers = re.findall("[0-9]+", value)
     digits = "".join(numbers)
     if kind == "ip":
@@ -57,3 +65,12 @@ def rule_spans(text: str) -> list[tuple[int, int, int]]:
         matches = (match for match in pattern.finditer(text) if is_valid(kind, match[0]))
         spans += [(match.start(), KINDS.index(kind), match.end()) for match in matches]
     return sorted(spans)
+
+
+def spelled_spans(text: str) -> Iterator[tuple[int, int, int]]:
+    """Start, number of the kind and end of each value in English words. A number gets its first valid kind."""
+    for match in _SPELLED_ADDRESS.finditer(text):
+        yield match.start(), KINDS.index("email"), match.end()
+    for match in _SPELLED_NUMBER.finditer(text):
+        if kinds := [kind for kind in _NUMBERS if is_valid(kind, match[0])]:
+            yield match.start(), KINDS.index(kinds[0]), match.end()
