@@ -103,6 +103,19 @@ def test_the_crf_sums_and_maximises_over_all_paths():
         assert model._crf(own[:, None], path[:, None])[0] == pytest.approx(loss)
 
 
+def test_decoding_gives_the_scores_of_the_trained_network():
+    draw = np.random.default_rng(2)
+    model, symbols = _tiny_tagger(draw), draw.integers(0, 129, (96, 7))
+    assert model._scores(symbols) == pytest.approx(model._states(symbols, []) @ model.output, abs=1e-4)
+
+
+def test_best_paths_do_not_depend_on_the_cut_into_segments():
+    draw = np.random.default_rng(3)
+    model, emissions = _tiny_tagger(draw), draw.normal(0, 0.3, (960, 3))
+    whole, cut = (model._best_paths(emissions.reshape(parts, -1, 3), np.arange(parts) == 0) for parts in (1, 20))
+    assert whole.ravel().tolist() == cut.ravel().tolist()
+
+
 def test_the_tagger_alone_recovers_the_spans_of_unseen_documents(tagger, sample_rows):
     texts = [text for doc_id, text in sample_rows if doc_id % 2 and _plain_spans(text)]
     tagged = {(row, span) for row, tags in enumerate(tagger.tag(texts)) for span in pii._tagged_spans(tags, 0)}

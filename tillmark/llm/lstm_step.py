@@ -1,0 +1,72 @@
+"""One step of an LSTM in ONNX Runtime, whose gate functions and small products take half the time of NumPy's."""
+
+import os
+from functools import cache
+
+import numpy as np
+
+_FLOAT, _INT32 = 1, 6
+_INPUTS = {"symbols": _INT32} | dict.fromkeys(("hidden", "cell", "inputs", "recurrent", "output"), _FLOAT)
+_OUTPUTS = dict.fromkeys(("new_hidden", "new_cell", "scores"), _FLOAT)
+
+# Each operator with what it reads and what it gives.
+_OPERATORS = [
+    ("Gather", "inputs symbols", "entered"),
+    ("Gemm", "hidden recurrent entered", "summed"),
+    ("Split", "summed", "to_admit to_keep to_show to_offer"),
+    ("Sigmoid", "to_admit", "admit"),
+    ("Sigmoid", "to_keep", "keep"),
+    ("Sigmoid", "to_show", "show"),
+    ("Tanh", "to_offer", "candidate"),
+    ("Mul", "keep cell", "kept"),
+    ("Mul", "admit candidate", "admitted"),
+    ("Add", "kept admitted", "new_cell"),
+    ("Tanh", "new_cell", "shown"),
+    ("Mul", "show shown", "new_hidden"),
+    ("MatMul", "new_hidden output", "scores"),
+]
+
+
+def _varint(number: int) -> bytes:
+    return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + _varint(number // 128)
+
+
+def _field(number: int, *values: int | str | bytes) -> bytes:
+    """A protocol buffer field, under its number in `onnx.proto`."""
+    encoded = b""
+    for value in (value.encode() if isinstance(value, str) else value for value in values):
+        if isinstance(value, int):
+            encoded += _varint(8 * number) + _varint(value)
+        else:
+            encoded += _varint(8 * number + 2) + _varint(len(value)) + value
+    return encoded
+
+
+def _node(operator: str, reads: str, gives: str) -> bytes:
+    along_columns = _field(5, _field(1, "axis") + _field(3, 1) + _field(20, 2)) if operator == "Split" else b""
+    return _field(1, *reads.split()) + _field(2, *gives.split()) + _field(4, operator) + along_columns
+
+
+def _tensors(types: dict[str, int]) -> list[bytes]:
+    return [_field(1, name) + _field(2, _field(1, _field(1, kind))) for name, kind in types.items()]
+
+
+@cache
+def _session():
+    # Unless told otherwise before it is imported, the runtime keeps usage reports in the home folder and sends them.
+    os.environ.setdefault("ORT_DISABLE_TELEMETRY", "1")
+    import onnxruntime
+
+    nodes = _field(1, *(_node(*operator) for operator in _OPERATORS))
+    graph = nodes + _field(2, "step") + _field(11, *_tensors(_INPUTS)) + _field(12, *_tensors(_OUTPUTS))
+    format_version, operator_set = _field(1, 8), _field(8, _field(2, 17))
+    options = onnxruntime.SessionOptions()
+    # Spark already runs a task on every core.
+    options.intra_op_num_threads = 1
+    model = format_version + operator_set + _field(7, graph)
+    return onnxruntime.InferenceSession(model, options, ["CPUExecutionProvider"])
+
+
+def lstm_step(symbols: np.ndarray, hidden: np.ndarray, cell: np.ndarray, *weights: np.ndarray) -> list[np.ndarray]:
+    """Each window's next hidden state, cell and tag scores, given the input, recurrent and output `weights`."""
+    return _session().run(None, dict(zip(_INPUTS, (symbols, hidden, cell, *weights), strict=True)))

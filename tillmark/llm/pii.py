@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.llm.pii_rules import ANCHOR, KINDS, is_valid, rule_spans, spelled_spans
+from tillmark.llm.pii_rules import ANCHOR, KINDS, SPELLED_HINT, is_valid, rule_spans, spelled_spans
 from tillmark.llm.runtime import id_and_text, map_batches, map_texts, text_chunks
 from tillmark.llm.tagger import PADDING, WINDOW, Tagger, symbols_of
 
@@ -144,11 +144,12 @@ def _spans_of(chunk: pa.Array, tagger: Tagger | None) -> list[list[tuple]]:
         found[row] = [(*span, True) for span in rule_spans(texts[row])]
 
     if tagger:
-        for text, spans, tags in zip(texts, found, tagger.tag(texts), strict=True):
+        hints = pc.match_substring_regex(chunk, SPELLED_HINT).to_pylist()
+        for text, spans, tags, hint in zip(texts, found, tagger.tag(texts), hints, strict=True):
             taken = np.zeros(len(text), bool)
             for start, _, end, _ in spans:
                 taken[start:end] = True
-            for start, kind, end in (*spelled_spans(text), *_tagged_spans(tags, 0)):
+            for start, kind, end in (*(spelled_spans(text) if hint else ()), *_tagged_spans(tags, 0)):
                 if not taken[start:end].any() and is_valid(KINDS[kind], text[start:end]):
                     spans.append((start, kind, end, False))
                     taken[start:end] = True

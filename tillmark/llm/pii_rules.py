@@ -19,6 +19,9 @@ _SPELLED_DIGIT = re.compile(rf"({_DIGIT_NAME})[ -]?")
 _SPELLED_NUMBER = re.compile(rf"{_DIGIT_NAME}(?:(?i: dot |[ -]){_DIGIT_NAME})++")
 _SPELLED_ADDRESS = re.compile(r"(?i)(?<![\w.%+-])(?<! dot )[\w.%+-]++(?: dot [\w-]++)*+ at [\w-]++(?: dot [\w-]++)++")
 
+# Every valid value in words holds a spelled dot or nine digit names in a row. Arrow finds those far faster than `re`.
+SPELLED_HINT = rf"(?i) dot |(?:(?:{'|'.join(_DIGIT_NAMES)})[ -]){{8}}"
+
 # Possessive repeats and the look-behind change no match. They keep the search linear on long runs of digits.
 _NUMBERS = {
     "ip": re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),

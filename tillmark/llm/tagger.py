@@ -1,4 +1,4 @@
-"""A character-level bidirectional LSTM with CRF transitions (after Lample et al., 2016), in NumPy.
+"""A character-level bidirectional LSTM with CRF transitions (after Lample et al., 2016), trained in NumPy.
 
 Tag 0 is outside any span; tags 2k + 1 and 2k + 2 begin and continue a span of kind k. Arrays of windows have time as
 their first axis, and both directions of the LSTM are computed together along a second one.
@@ -6,17 +6,21 @@ their first axis, and both directions of the LSTM are computed together along a
 
 import re
 from collections.abc import Iterable
+from functools import reduce
 from typing import NamedTuple, Self
 
 import numpy as np
 
+from tillmark.llm.lstm_step import lstm_step
 from tillmark.llm.words import offsets_of, ranges
 
 WINDOW = 96
 PADDING = ord(" ")
 
 _STRIDE = WINDOW // 2
-_WINDOWS_AT_ONCE = 256
+_WINDOWS_AT_ONCE = 1024
+_SEGMENTS_AT_ONCE = 4096
+_GUESSING_STEPS = 6
 
 # Case and the value of a digit are not seen, and all characters beyond ASCII look alike.
 _SYMBOLS = np.frombuffer(re.sub(b"[0-9]", b"0", bytes(range(129)).lower()), np.uint8)
@@ -56,7 +60,7 @@ class Tagger(NamedTuple):
         continues = (after > 0) & (after % 2 == 0)
         return np.where(continues & (before != after) & (before != after - 1), -np.inf, self.transitions)
 
-    def _states(self, symbols: np.ndarray, tape: list | None = None) -> np.ndarray:
+    def _states(self, symbols: np.ndarray, tape: list) -> np.ndarray:
         """The hidden states of both directions at every character. `tape` gets what the backward pass needs."""
         size = self.recurrent.shape[1]
         hidden = cell = np.zeros((2, symbols.shape[1], size), self.inputs.dtype)
@@ -68,8 +72,7 @@ class Tagger(NamedTuple):
             admit, keep, show = gates = 0.5 + 0.5 * squashed[:3]
             new_cell = keep * cell + admit * squashed[3]
             shown = np.tanh(new_cell)
-            if tape is not None:
-                tape.append((hidden, cell, squashed, gates, shown))
+            tape.append((hidden, cell, squashed, gates, shown))
             states[time] = hidden = show * shown
             cell = new_cell
         return np.concatenate([states[:, 0], states[::-1, 1]], axis=-1)
@@ -129,19 +132,35 @@ class Tagger(NamedTuple):
                 square += 0.05 * (gradient**2 - square)
                 weights -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-6)
 
+    def _scores(self, symbols: np.ndarray) -> np.ndarray:
+        """`_states` times the output weights, without anything that only the backward pass needs."""
+        size, symbols = self.recurrent.shape[1], symbols.astype(np.int32)
+        scores = np.zeros((*symbols.shape, len(self.transitions)), np.float32)
+        # The shifted tanh of a gate is the logistic function of twice its sum.
+        doubled = np.repeat([2, 2, 2, 1], size)
+        ways = (1, -1), np.split(self.inputs * doubled, 2), self.recurrent * doubled, np.split(self.output, 2)
+        for way, *parts in zip(*ways, strict=True):
+            weights = [part.astype(np.float32) for part in parts]
+            hidden = cell = np.zeros((symbols.shape[1], size), np.float32)
+            for rows, total in zip(symbols[::way], scores[::way], strict=True):
+                hidden, cell, own = lstm_step(rows, hidden, cell, *weights)
+                total += own
+        return scores
+
     def _emissions(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Tag scores per character: a mean over its windows, in which each weighs by how central the character is."""
         steps = np.arange(WINDOW)[:, None]
-        centrality = np.minimum(steps + 1, WINDOW - steps).astype(np.float32)[..., None]
-        total = np.zeros((len(symbols), len(self.transitions)), np.float32)
-        weight = np.zeros((len(symbols), 1), np.float32)
+        centrality = np.minimum(steps + 1, WINDOW - steps).astype(np.float32)
+        total = np.zeros((len(symbols) // _STRIDE, _STRIDE, len(self.transitions)), np.float32)
+        weight = np.zeros((len(total), _STRIDE, 1), np.float32)
         for first in range(0, len(starts), _WINDOWS_AT_ONCE):
-            places = starts[first : first + _WINDOWS_AT_ONCE] + steps
-            scores = self._states(symbols[places]) @ self.output * centrality
-            for half in (slice(None, _STRIDE), slice(_STRIDE, None)):
-                total[places[half]] += scores[half]
-                weight[places[half]] += centrality[half]
-        return total / weight
+            some = starts[first : first + _WINDOWS_AT_ONCE]
+            scores = (self._scores(symbols[some + steps]) * centrality[..., None]).swapaxes(0, 1)
+            for later, half in enumerate((slice(None, _STRIDE), slice(_STRIDE, None))):
+                total[some // _STRIDE + later] += scores[:, half]
+                weight[some // _STRIDE + later] += centrality[half]
+        total /= weight
+        return total.reshape(len(symbols), -1)
 
     def _best_paths(self, emissions: np.ndarray, opens: np.ndarray) -> np.ndarray:
         """The Viterbi algorithm on sequences that are cut into equal segments; `opens` marks the first of each.
@@ -152,22 +171,29 @@ class Tagger(NamedTuple):
         moves, (segments, steps, _) = self._allowed_transitions(), emissions.shape
         outside = np.where(np.arange(len(moves)) == 0, 0, -np.inf)
         entering, leaving = np.tile(outside, (2, segments, 1))
-        came_from, stale = np.empty(emissions.shape, np.int8), np.arange(segments)
+        # Only scores are kept on the way forward. The way back needs the origin of just one tag per character.
+        reaching, stale = np.empty((steps, segments, len(moves))), np.arange(segments)
+        # The first sweep only makes the guess, from the last few characters of each segment.
+        skipped = max(steps - _GUESSING_STEPS, 0)
         while len(stale):
-            best = entering[stale]
-            for time in range(steps):
-                options = best[:, :, None] + moves
-                came_from[stale, time], best = options.argmax(axis=1), options.max(axis=1) + emissions[stale, time]
-            leaving[stale] = best - best.max(axis=1, keepdims=True)
+            for some in np.split(stale, range(_SEGMENTS_AT_ONCE, len(stale), _SEGMENTS_AT_ONCE)):
+                best = entering[some].T.copy()
+                for time, scores in enumerate(emissions[some, skipped:].transpose(1, 2, 0), skipped):
+                    reaching[time, some] = best.T
+                    best = reduce(np.maximum, map(np.add, best, moves[..., None].astype(float))) + scores
+                leaving[some] = (best - best.max(axis=0)).T
             handed = np.where(opens[:, None], outside, np.roll(leaving, 1, axis=0))
-            stale, entering = np.flatnonzero(~np.isclose(handed, entering).all(axis=1)), handed
+            if not skipped:
+                stale = np.flatnonzero(~np.isclose(handed, entering).all(axis=1))
+            entering, skipped = handed, 0
 
         tags, stale = np.empty((segments, steps), np.int8), np.arange(segments)
         last, preceding = leaving.argmax(axis=1), np.empty(segments, int)
         while len(stale):
             current = last[stale]
             for time in reversed(range(steps)):
-                tags[stale, time], current = current, came_from[stale, time, current]
+                options = reaching[time].take(stale, axis=0) + moves.T.take(current, axis=0)
+                tags[stale, time], current = current, options.argmax(axis=1)
             preceding[stale] = current
             handed = np.where(np.roll(opens, -1), last, np.roll(preceding, -1))
             stale, last = np.flatnonzero(handed != last), handed
