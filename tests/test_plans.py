@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from tests.test_neighbours import labelled
 from tillmark.operators import predictions
+from tillmark.operators.oversampling import synthetic_samples
 from tillmark.queries.index import all_queries
 from tillmark.session import materialise
 
@@ -59,3 +61,9 @@ def test_pairing_predictions_scans_the_purchases_once(plan_of, monkeypatch):
 )
 def test_number_of_shuffles(plan_of, name, shuffles):
     assert len(re.findall(r"(?m)^\(\d+\) Exchange", plan_of(name))) == shuffles
+
+
+def test_no_shuffle_of_oversampling_carries_the_points_of_both_parents(spark, capsys):
+    synthetic_samples(labelled(spark, active=6, churned=20)).explain("formatted")
+    shuffled = re.findall(r"(?m)^\(\d+\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any("base#" in columns and "neighbour#" in columns for columns in shuffled)
