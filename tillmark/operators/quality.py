@@ -7,6 +7,7 @@ from tillmark.functions import measures
 from tillmark.functions.purchase import has_churn_label, net_amount
 from tillmark.operators.cleaning import type_purchase_date
 from tillmark.operators.customers import per_customer, with_customer_id
+from tillmark.operators.partitions import gathered
 from tillmark.schema import RAW_COLUMNS
 
 
@@ -71,7 +72,7 @@ def attribute_conflicts(raw: DataFrame, max_age_gap: int = 3) -> DataFrame:
 
 def double_bookings(raw: DataFrame) -> DataFrame:
     """Groups of rows that are equal in every raw column, and the lifetime value that the surplus copies add."""
-    groups = raw.groupBy(*RAW_COLUMNS).agg(
+    groups = gathered(raw, raw.count(), *RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(
         F.min("row_id").alias("first_row_id"), F.max("row_id").alias("last_row_id"), F.count("*").alias("copies")
     )
     excess = F.when(F.isnotnull("customer_id"), measures.lifetime_value_of((F.col("copies") - 1) * net_amount()))
