@@ -116,6 +116,34 @@ def test_best_paths_do_not_depend_on_the_cut_into_segments():
     assert whole.ravel().tolist() == cut.ravel().tolist()
 
 
+def _plain_tags(model, text):
+    """Blend the scores of the text's windows one by one, and search all of it for the best path."""
+    symbols = pii.symbols_of(text.ljust(48 * max(-(-len(text) // 48), 2)))
+    total, weight = np.zeros((len(symbols), len(model.transitions))), np.zeros((len(symbols), 1))
+    centrality = np.minimum(np.arange(1, 97), np.arange(96, 0, -1))[:, None]
+    for window in (slice(start, start + 96) for start in range(0, len(symbols) - 48, 48)):
+        total[window] += centrality * (model._states(symbols[window, None], [])[:, 0] @ model.output)
+        weight[window] += centrality
+    return model._best_paths((total / weight)[None], np.array([True]))[0, : len(text)].tolist()
+
+
+def test_paths_are_searched_only_near_possible_spans_and_are_still_the_best(tagger, monkeypatch):
+    # The values are made up.
+    values = ["(415) 555-0132", "jane@example.com", "10[.]0[.]12[.]7", "4111 1111 1111 1111"]
+    texts = ["", *values, *(f"{prose(n, 90 + n)} {values[n % 4]} {prose(n, n % 3 * 40)}" for n in range(30))]
+    expected, search, searched = [_plain_tags(tagger, text) for text in texts], Tagger._best_paths, []
+    monkeypatch.setattr(Tagger, "_best_paths", lambda *given: searched.append(len(given[1])) or search(*given))
+    assert [tags.tolist() for tags in tagger.tag(texts)] == expected
+    assert 0 < 48 * sum(searched) < sum(map(len, texts)) / 2
+
+
+@pytest.mark.parametrize("staying_outside", [0, 0.5, 1, 2, 4])
+def test_a_doubtful_tagger_also_gets_its_best_paths(staying_outside):
+    model, texts = _tiny_tagger(np.random.default_rng(4)), [prose(row, 9 * row) for row in range(12)]
+    model.transitions[0, 0] += staying_outside
+    assert [tags.tolist() for tags in model.tag(texts)] == [_plain_tags(model, text) for text in texts]
+
+
 def test_the_tagger_alone_recovers_the_spans_of_unseen_documents(tagger, sample_rows):
     texts = [text for doc_id, text in sample_rows if doc_id % 2 and _plain_spans(text)]
     tagged = {(row, span) for row, tags in enumerate(tagger.tag(texts)) for span in pii._tagged_spans(tags, 0)}

@@ -4,6 +4,7 @@ Tag 0 is outside any span; tags 2k + 1 and 2k + 2 begin and continue a span of k
 their first axis, and both directions of the LSTM are computed together along a second one.
 """
 
+import math
 import re
 from collections.abc import Iterable
 from functools import reduce
@@ -11,16 +12,18 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-from tillmark.llm.lstm_step import lstm_step
 from tillmark.llm.words import offsets_of, ranges
 
 WINDOW = 96
 PADDING = ord(" ")
 
 _STRIDE = WINDOW // 2
-_WINDOWS_AT_ONCE = 1024
+_WINDOWS_AT_ONCE = 832
+_WINDOWS_PER_PRODUCT = 64
 _SEGMENTS_AT_ONCE = 4096
 _GUESSING_STEPS = 6
+_ROUNDING = 0.01
+_CACHE_LINE = 64
 
 # Case and the value of a digit are not seen, and all characters beyond ASCII look alike.
 _SYMBOLS = np.frombuffer(re.sub(b"[0-9]", b"0", bytes(range(129)).lower()), np.uint8)
@@ -36,6 +39,18 @@ def _both_ways(symbols: np.ndarray) -> np.ndarray:
     return np.stack([symbols, symbols[::-1].astype(int) + len(_SYMBOLS)], axis=1)
 
 
+def _aligned(*shape: int) -> np.ndarray:
+    """Zeros that begin on a cache line, so that vector instructions never straddle two."""
+    size = 4 * math.prod(shape)
+    room = np.zeros(size + _CACHE_LINE, np.uint8)
+    return room[-room.ctypes.data % _CACHE_LINE :][:size].view(np.float32).reshape(shape)
+
+
+def _in_stripes(matrix: np.ndarray) -> np.ndarray:
+    """A view of the matrix as a stack of narrow ones, which BLAS multiplies without copying them first."""
+    return matrix.reshape(len(matrix), -1, _WINDOWS_PER_PRODUCT).swapaxes(0, 1)
+
+
 class Tagger(NamedTuple):
     """The weights. The gates lie side by side in the order input, forget, output, candidate."""
 
@@ -133,34 +148,82 @@ class Tagger(NamedTuple):
                 weights -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-6)
 
     def _scores(self, symbols: np.ndarray) -> np.ndarray:
-        """`_states` times the output weights, without anything that only the backward pass needs."""
-        size, symbols = self.recurrent.shape[1], symbols.astype(np.int32)
-        scores = np.zeros((*symbols.shape, len(self.transitions)), np.float32)
-        # The shifted tanh of a gate is the logistic function of twice its sum.
-        doubled = np.repeat([2, 2, 2, 1], size)
-        ways = (1, -1), np.split(self.inputs * doubled, 2), self.recurrent * doubled, np.split(self.output, 2)
+        """`_states` times the output weights, without anything that only the backward pass needs.
+
+        A step is one product, of the weights with the hidden state and a row of ones and zeros for each symbol that
+        occurs at this step. Windows lie along the last axis, and all work is done in place, in the processor's cache.
+        """
+        size, (steps, windows) = self.recurrent.shape[1], symbols.shape
+        width = windows + -windows % _WINDOWS_PER_PRODUCT
+        cells = np.add(symbols, len(_SYMBOLS) * np.arange(steps)[:, None], order="C")
+        occurs = np.zeros((steps, len(_SYMBOLS)), bool)
+        occurs.ravel()[cells] = True
+        alphabets = [row.nonzero()[0] for row in occurs]
+        places = ((size - 1 + occurs.cumsum(axis=1)) * width).take(cells) + np.arange(windows)
+
+        work, read = _aligned(5, size, width), _aligned(size + max(map(len, alphabets)), width)
+        admit, keep, show, offer, cell = work
+        summed, gates, hidden, marks = work[:4], work[:3], read[:size], read.ravel()
+        sources, targets = (_in_stripes(part.reshape(-1, width)) for part in (read, summed))
+        scores, score = _aligned(steps, len(self.transitions), width), _aligned(len(self.transitions), width)
+        one, half = np.array(1, np.float32), np.array(0.5, np.float32)
+        # The gates are left at twice their value, and so is the hidden state. The weights that read it are halved.
+        ways = (1, -1), np.split(self.inputs, 2), self.recurrent / 2, self.output.reshape(2, size, -1).mT / 2
         for way, *parts in zip(*ways, strict=True):
-            weights = [part.astype(np.float32) for part in parts]
-            hidden = cell = np.zeros((symbols.shape[1], size), np.float32)
-            for rows, total in zip(symbols[::way], scores[::way], strict=True):
-                hidden, cell, own = lstm_step(rows, hidden, cell, *weights)
-                total += own
-        return scores
-
-    def _emissions(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Tag scores per character: a mean over its windows, in which each weighs by how central the character is."""
-        steps = np.arange(WINDOW)[:, None]
-        centrality = np.minimum(steps + 1, WINDOW - steps).astype(np.float32)
-        total = np.zeros((len(symbols) // _STRIDE, _STRIDE, len(self.transitions)), np.float32)
-        weight = np.zeros((len(total), _STRIDE, 1), np.float32)
-        for first in range(0, len(starts), _WINDOWS_AT_ONCE):
-            some = starts[first : first + _WINDOWS_AT_ONCE]
-            scores = (self._scores(symbols[some + steps]) * centrality[..., None]).swapaxes(0, 1)
-            for later, half in enumerate((slice(None, _STRIDE), slice(_STRIDE, None))):
-                total[some // _STRIDE + later] += scores[:, half]
-                weight[some // _STRIDE + later] += centrality[half]
-        total /= weight
-        return total.reshape(len(symbols), -1)
+            inputs, recurrent, output = (part.astype(np.float32, order="C") for part in parts)
+            weights = np.vstack([recurrent, inputs])
+            hidden[:] = cell[:] = 0
+            for alphabet, ones, total in zip(alphabets[::way], places[::way], scores[::way], strict=True):
+                used = size + len(alphabet)
+                inputs.take(alphabet, axis=0, out=weights[size:used], mode="clip")
+                marks[ones] = 1
+                np.matmul(weights[:used].T, sources[:, :used], out=targets)
+                marks[ones] = 0
+                np.tanh(summed, out=summed)
+                gates += one
+                cell *= keep
+                offer *= admit
+                cell += offer
+                cell *= half
+                np.tanh(cell, out=hidden)
+                hidden *= show
+                total += np.matmul(output, hidden, out=score)
+        return scores.mT[:, :windows]
+
+    def _emissions(self, segments: np.ndarray, opens: np.ndarray) -> np.ndarray:
+        """Scores by place, tag and segment: means over a character's windows, weighed by how central it is in each.
+
+        A window is a segment and the next, unless that `opens` another passage.
+        """
+        closes, rising = np.roll(opens, -1), np.arange(1, _STRIDE + 1, dtype=np.float32)[:, None, None] / (_STRIDE + 1)
+        leading = np.where(opens | closes, opens, rising)
+        total = np.zeros((_STRIDE, len(self.transitions), len(segments)), np.float32)
+        for first in range(0, len(segments) - 1, _WINDOWS_AT_ONCE):
+            end = min(first + _WINDOWS_AT_ONCE, len(segments) - 1)
+            heads, tails = slice(first, end), slice(first + 1, end + 1)
+            scores = self._scores(np.hstack([segments[heads], segments[tails]]).T).mT
+            scores *= np.concatenate([leading[..., heads], 1 - leading[..., tails]])
+            total[..., heads] += scores[:_STRIDE]
+            total[..., tails] += scores[_STRIDE:]
+        return total
+
+    def _may_hold_spans(self, emissions: np.ndarray) -> np.ndarray:
+        """For each segment of `_emissions`, False if the best path provably has only tag 0 there.
+
+        A run of other tags is on the best path only if it scores no less than tag 0 would in its place. Its lead is
+        at most the sum, over its characters, of that of the best tag that can open or prolong a run there.
+        """
+        moves = self._allowed_transitions() - self.transitions[0, 0]
+
+        def leads(arrivals: np.ndarray) -> np.ndarray:
+            possible = np.flatnonzero(np.isfinite(arrivals))
+            by_place = [(own[possible] + arrivals[possible, None]).max(axis=0) - own[0] for own in emissions]
+            return np.array(by_place).T.ravel()
+
+        prolonged = leads(np.append(-np.inf, moves[1:, 1:].max(axis=0)).astype(moves.dtype)).cumsum(dtype=float)
+        opened = leads(np.append(-np.inf, moves[0, 1:]).astype(moves.dtype)) - prolonged
+        best_run = np.fmax.accumulate(opened) + np.fmax.accumulate(prolonged[::-1])[::-1]
+        return (best_run > -moves[:, 0].max() - _ROUNDING).reshape(-1, len(emissions)).any(axis=1)
 
     def _best_paths(self, emissions: np.ndarray, opens: np.ndarray) -> np.ndarray:
         """The Viterbi algorithm on sequences that are cut into equal segments; `opens` marks the first of each.
@@ -211,7 +274,13 @@ class Tagger(NamedTuple):
         strides = np.maximum(-(-lengths // _STRIDE), 2)
         symbols = symbols_of("".join(map(str.ljust, passages, strides * _STRIDE)))
         first = offsets_of(strides)[:-1]
-        emissions = self._emissions(symbols, ranges(first, strides - 1) * _STRIDE)
         opens = ranges(0, strides) == 0
-        tags = self._best_paths(emissions.reshape(len(opens), _STRIDE, -1), opens).ravel()
-        return [tags[start : start + length] for start, length in zip(first * _STRIDE, lengths, strict=True)]
+        emissions = self._emissions(symbols.reshape(-1, _STRIDE), opens)
+        # The segment after a possible span is searched too, since leaving the span has a score.
+        searched = self._may_hold_spans(emissions)
+        searched |= np.roll(searched, 1) & ~opens
+        tags = np.zeros((len(opens), _STRIDE), np.int8)
+        if searched.any():
+            entered = opens | ~np.roll(searched, 1)
+            tags[searched] = self._best_paths(emissions.transpose(2, 0, 1)[searched], entered[searched])
+        return [tags.ravel()[start : start + length] for start, length in zip(first * _STRIDE, lengths, strict=True)]
