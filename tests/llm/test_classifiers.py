@@ -136,3 +136,19 @@ def test_the_built_in_voters_need_no_labels(spark):
     docs = frame(spark, [(n, f"{prose(n, 50)} {remarks[n % 3] if n % 10 == 0 else ''}") for n in range(300)])
     scored = train_toxicity_model(docs, frame(spark, [], _LABELS)).score(docs)
     assert sorted(row.doc_id for row in scored.where("score > 0.5").collect()) == list(range(0, 300, 10))
+
+
+def test_only_the_mean_of_the_shards_is_collected_and_in_small_pieces(spark, monkeypatch):
+    docs = frame(spark, [(row, prose(row, 30)) for row in range(40)])
+    labels = spark.createDataFrame([(row, row % 2) for row in range(40)], _LABELS)
+    collect, received = type(docs).collect, []
+
+    def watched(rows):
+        found = collect(rows)
+        received.extend(len(value) for row in found for value in row if isinstance(value, bytes | bytearray))
+        return found
+
+    monkeypatch.setattr(type(docs), "collect", watched)
+    model = train_quality_model(docs, labels, Training(shard_documents=10, epochs=1, min_steps_per_epoch=10))
+    assert model.embeddings.any()
+    assert sum(received) == sum(part.nbytes for part in model) and max(received) < 100_000

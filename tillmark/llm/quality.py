@@ -15,6 +15,7 @@ from typing import NamedTuple, Self
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,9 @@ from tillmark.session import materialise
 _CHARACTER_NGRAMS = range(2, 5)
 _NEGLIGIBLE_ERROR = 1e-3
 
+# Copies of the model are averaged in pieces of this many weights, so that no row or group holds a whole one.
+_PIECE_WEIGHTS = 1 << 12
+
 
 @dataclass(frozen=True)
 class Training:
@@ -130,6 +134,15 @@ class QualityModel(NamedTuple):
         """The inverse of `to_bytes`."""
         return cls(**np.load(io.BytesIO(content)))
 
+    def weights(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([part.ravel() for part in self])
+
+    def with_weights(self, weights: np.ndarray) -> Self:
+        """A model of this size with other `weights`."""
+        parts = np.split(weights, np.cumsum([part.size for part in self])[:-1])
+        return self._make(new.reshape(old.shape) for new, old in zip(parts, self, strict=True))
+
     def descend(self, buckets: np.ndarray, shares: np.ndarray, label: int, training: Training) -> None:
         """One step against the gradient of one document's log loss.
 
@@ -169,6 +182,21 @@ class QualityModel(NamedTuple):
         return self._scored(wrapped).where(F.col("score") >= threshold).select("doc.*")
 
 
+def _mean_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for batch in batches:
+        for piece, copies in zip(batch["piece"].to_pylist(), batch["copies"], strict=True):
+            total = sum(np.frombuffer(copy["weights"], np.float32) for copy in copies.as_py())
+            yield [[piece], [(total / len(copies)).tobytes()]]
+
+
+def _mean_weights(pieces: DataFrame) -> np.ndarray:
+    """Average the shards' pieces on the executors, always in the same order. Only the mean is collected."""
+    copies = pieces.groupBy("piece").agg(F.sort_array(F.collect_list(F.struct("shard", "weights"))).alias("copies"))
+    cores = pieces.sparkSession.sparkContext.defaultParallelism
+    means = map_batches(copies.coalesce(cores), _mean_pieces, "piece int, weights binary").collect()
+    return np.concatenate([np.frombuffer(row.weights, np.float32) for row in sorted(means)])
+
+
 def _train_epoch(model: QualityModel, shards: DataFrame, passes: int, training: Training) -> QualityModel:
     """The mean of copies of the model that have each seen every document of one shard `passes` times."""
     start = shards.sparkSession.sparkContext.broadcast(model.to_bytes())
@@ -181,11 +209,13 @@ def _train_epoch(model: QualityModel, shards: DataFrame, passes: int, training:
             for index in draw.permutation(passes * len(bags)) % len(bags):
                 copy.descend(*bags[index], labels[index], training)
         if copy:
-            yield [[copy.to_bytes()]]
+            weights, shard = copy.weights(), TaskContext.get().partitionId()
+            for piece, values in enumerate(np.split(weights, range(_PIECE_WEIGHTS, len(weights), _PIECE_WEIGHTS))):
+                yield [[piece], [shard], [values.tobytes()]]
 
-    copies = [QualityModel.from_bytes(row.model) for row in map_batches(shards, train, "model binary").collect()]
+    mean = _mean_weights(map_batches(shards, train, "piece int, shard int, weights binary"))
     start.destroy()
-    return QualityModel(*(sum(parts) / len(copies) for parts in zip(*copies, strict=True)))
+    return model.with_weights(mean)
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityModel:
