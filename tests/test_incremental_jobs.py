@@ -68,3 +68,10 @@ def test_each_file_is_loaded_once(spark, odd_dir, tmp_path):
     assert inbox.rows().count() == inbox.ledger().agg(F.sum("loaded_rows")).first()[0]
     quarantined = f"FROM ({exports.CSV_QUARANTINE_SQL}) WHERE file_id NOT IN (8, 10, 11)"
     assert_same_tables(inbox.quarantine().toArrow(), run_sql(quarantined, odd_dir))
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_corrected_metrics_are_read_without_shuffling_their_rows(spark, odd_dir, capsys):
+    updates.metrics_table_upsert(spark, odd_dir).explain()
+    plan = capsys.readouterr().out
+    assert "LeftAnti" in plan and "hashpartitioning(row_id" not in plan and "Sort" not in plan

@@ -7,6 +7,7 @@ from tests.comparing import assert_same_frames
 from tillmark.operators import joins
 from tillmark.operators.customers import with_lifetime_value
 from tillmark.operators.kpis import kpi_cube
+from tillmark.session import local_frame
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -80,3 +81,13 @@ def test_the_cube_counts_heavy_and_missing_customers_like_a_plain_one(rows):
         F.count_distinct("customer_id").alias("customers"), F.count("*").alias("row_count")
     )
     assert_same_frames(kpi_cube(purchases).where("age_group = 'All'").select(*plain.columns), plain.fillna("All"))
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("most_broadcast", [0, 7, 100])
+def test_without_drops_exactly_the_keys_of_the_batch(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", most_broadcast)
+    dropped = [-(2**63), -65, -1, 0, 0, 31, 32, 63, 64, 2**63 - 1]
+    kept = [None, 1 - 2**63, -64, -2, 1, 1, 33, 62, 65, 127, 2**63 - 2]
+    table, batch = (local_frame(spark, zip(keys), "id bigint") for keys in (dropped + kept, [*dropped, None]))
+    assert [row.id for row in joins.without(table, batch, "id").orderBy("id").collect()] == kept
