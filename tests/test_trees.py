@@ -2,13 +2,19 @@
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import GBTRegressor
 
+from tests import shops
 from tillmark.models import trees
+from tillmark.models.binned import Bag, labels
 from tillmark.models.boosting import Boosting, Churn, LifetimeValue, TrainingSet
-from tillmark.operators.encoding import Encoding, Scaling
+from tillmark.models.predictor import Predictor, labelled_vectors
+from tillmark.operators.cleaning import clean_purchases
+from tillmark.operators.encoding import Encoding, Scaling, fitted_features
 from tillmark.session import local_frame
+from tillmark.settings import HISTORY_AS_OF
 
 
 def training_set(spark, task, levels: int = 5) -> TrainingSet:
@@ -25,6 +31,12 @@ def training_set(spark, task, levels: int = 5) -> TrainingSet:
     return TrainingSet.store(task, frame.withColumnRenamed(task.name, "label").coalesce(2), encoding)
 
 
+def small_shop_features(spark):
+    """The feature rows and encoding of a made-up shop, whose older customers mostly churn."""
+    rows = [shops.purchase(n, n // 2, customer_age=20 + n % 50, churn=int(n % 50 + n % 7 > 30)) for n in range(120)]
+    return fitted_features(clean_purchases(shops.frame(spark, "purchases", rows)), HISTORY_AS_OF)
+
+
 def outputs(model, training: TrainingSet) -> list[float]:
     output, *_ = training.task.outputs().values()
     return [value for _, value in sorted(model.transform(training.rows).select("row_id", output).collect())]
@@ -50,3 +62,19 @@ def test_unused_slots_take_no_room_in_the_cached_rows(spark):
     training = training_set(spark, Churn(), levels=20_000)
     with trees.binned_rows(training.rows, training.slot_count, seed=0) as rows:
         assert rows.blocks.map(lambda block: sum(part.nbytes for part in block.values())).sum() < 40 * rows.count
+
+
+def test_a_finished_tree_adds_little_to_later_tasks_however_many_bins_there_are(spark):
+    training = training_set(spark, Churn(), levels=20_000)
+    with trees.binned_rows(training.rows, training.slot_count, seed=0) as rows:
+        rows.add(rows.grow(labels, Bag([1.0], 1, 0), depth=2), 1.0)
+        assert len(cloudpickle.dumps(rows.blocks.func)) < 10_000
+
+
+def test_a_single_fit_writes_no_copy_of_its_vectors(spark, monkeypatch):
+    features, encoding = small_shop_features(spark)
+    boosting = Boosting(2)
+    training = TrainingSet.store(Churn(), labelled_vectors(Churn(), features, encoding), encoding)
+    monkeypatch.delattr(TrainingSet, "store")
+    fitted = Predictor.fit(Churn(), features, encoding, boosting).pipeline
+    assert outputs(fitted, training) == outputs(training.boost(boosting), training)
