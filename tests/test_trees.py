@@ -78,3 +78,11 @@ def test_a_single_fit_writes_no_copy_of_its_vectors(spark, monkeypatch):
     monkeypatch.delattr(TrainingSet, "store")
     fitted = Predictor.fit(Churn(), features, encoding, boosting).pipeline
     assert outputs(fitted, training) == outputs(training.boost(boosting), training)
+
+
+def test_every_task_of_a_fit_gets_as_many_blocks(spark, monkeypatch):
+    training = training_set(spark, Churn())
+    monkeypatch.setattr(trees, "BLOCK_ROWS", 1)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    with trees.binned_rows(training.rows.repartition(16), training.slot_count, seed=0) as rows:
+        assert rows.blocks.glom().map(len).collect() == [2] * 8
