@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_ROWS, frame, in_any_order, prose, with_clashing_columns
-from tillmark.llm import pii, queries
+from tillmark.llm import lstm, pii, queries
 from tillmark.llm.pii_rules import KINDS, rule_spans
 from tillmark.llm.spans import span_report
 from tillmark.llm.tagger import Tagger
@@ -109,6 +109,17 @@ def test_decoding_gives_the_scores_of_the_trained_network():
     assert model._scores(symbols) == pytest.approx(model._states(symbols, []) @ model.output, abs=1e-4)
 
 
+def test_decoding_prepares_the_weights_once_and_follows_their_changes():
+    draw = np.random.default_rng(5)
+    model = _tiny_tagger(draw)
+    lstm._session.cache_clear()
+    for prepared in (2, 4):
+        for symbols in (draw.integers(0, 129, (96, windows)) for windows in (1, 70, 5)):
+            assert model._scores(symbols) == pytest.approx(model._states(symbols, []) @ model.output, abs=1e-4)
+        assert lstm._session.cache_info().misses == prepared
+        model.recurrent[:] /= 2
+
+
 def test_best_paths_do_not_depend_on_the_cut_into_segments():
     draw = np.random.default_rng(3)
     model, emissions = _tiny_tagger(draw), draw.normal(0, 0.3, (960, 3))

@@ -146,6 +146,8 @@ def _spans_of(chunk: pa.Array, tagger: Tagger | None) -> list[list[tuple]]:
     if tagger:
         hints = pc.match_substring_regex(chunk, SPELLED_HINT).to_pylist()
         for text, spans, tags, hint in zip(texts, found, tagger.tag(texts), hints, strict=True):
+            if not (hint or tags.any()):
+                continue
             taken = np.zeros(len(text), bool)
             for start, _, end, _ in spans:
                 taken[start:end] = True

@@ -4,7 +4,6 @@ Tag 0 is outside any span; tags 2k + 1 and 2k + 2 begin and continue a span of k
 their first axis, and both directions of the LSTM are computed together along a second one.
 """
 
-import math
 import re
 from collections.abc import Iterable
 from functools import reduce
@@ -12,18 +11,17 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
+from tillmark.llm.lstm import step_scores
 from tillmark.llm.words import offsets_of, ranges
 
 WINDOW = 96
 PADDING = ord(" ")
 
 _STRIDE = WINDOW // 2
-_WINDOWS_AT_ONCE = 832
-_WINDOWS_PER_PRODUCT = 64
+_WINDOWS_AT_ONCE = 384
 _SEGMENTS_AT_ONCE = 4096
 _GUESSING_STEPS = 6
 _ROUNDING = 0.01
-_CACHE_LINE = 64
 
 # Case and the value of a digit are not seen, and all characters beyond ASCII look alike.
 _SYMBOLS = np.frombuffer(re.sub(b"[0-9]", b"0", bytes(range(129)).lower()), np.uint8)
@@ -39,18 +37,6 @@ def _both_ways(symbols: np.ndarray) -> np.ndarray:
     return np.stack([symbols, symbols[::-1].astype(int) + len(_SYMBOLS)], axis=1)
 
 
-def _aligned(*shape: int) -> np.ndarray:
-    """Zeros that begin on a cache line, so that vector instructions never straddle two."""
-    size = 4 * math.prod(shape)
-    room = np.zeros(size + _CACHE_LINE, np.uint8)
-    return room[-room.ctypes.data % _CACHE_LINE :][:size].view(np.float32).reshape(shape)
-
-
-def _in_stripes(matrix: np.ndarray) -> np.ndarray:
-    """A view of the matrix as a stack of narrow ones, which BLAS multiplies without copying them first."""
-    return matrix.reshape(len(matrix), -1, _WINDOWS_PER_PRODUCT).swapaxes(0, 1)
-
-
 class Tagger(NamedTuple):
     """The weights. The gates lie side by side in the order input, forget, output, candidate."""
 
@@ -148,47 +134,14 @@ class Tagger(NamedTuple):
                 weights -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-6)
 
     def _scores(self, symbols: np.ndarray) -> np.ndarray:
-        """`_states` times the output weights, without anything that only the backward pass needs.
-
-        A step is one product, of the weights with the hidden state and a row of ones and zeros for each symbol that
-        occurs at this step. Windows lie along the last axis, and all work is done in place, in the processor's cache.
-        """
-        size, (steps, windows) = self.recurrent.shape[1], symbols.shape
-        width = windows + -windows % _WINDOWS_PER_PRODUCT
-        cells = np.add(symbols, len(_SYMBOLS) * np.arange(steps)[:, None], order="C")
-        occurs = np.zeros((steps, len(_SYMBOLS)), bool)
-        occurs.ravel()[cells] = True
-        alphabets = [row.nonzero()[0] for row in occurs]
-        places = ((size - 1 + occurs.cumsum(axis=1)) * width).take(cells) + np.arange(windows)
-
-        work, read = _aligned(5, size, width), _aligned(size + max(map(len, alphabets)), width)
-        admit, keep, show, offer, cell = work
-        summed, gates, hidden, marks = work[:4], work[:3], read[:size], read.ravel()
-        sources, targets = (_in_stripes(part.reshape(-1, width)) for part in (read, summed))
-        scores, score = _aligned(steps, len(self.transitions), width), _aligned(len(self.transitions), width)
-        one, half = np.array(1, np.float32), np.array(0.5, np.float32)
-        # The gates are left at twice their value, and so is the hidden state. The weights that read it are halved.
-        ways = (1, -1), np.split(self.inputs, 2), self.recurrent / 2, self.output.reshape(2, size, -1).mT / 2
-        for way, *parts in zip(*ways, strict=True):
-            inputs, recurrent, output = (part.astype(np.float32, order="C") for part in parts)
-            weights = np.vstack([recurrent, inputs])
-            hidden[:] = cell[:] = 0
-            for alphabet, ones, total in zip(alphabets[::way], places[::way], scores[::way], strict=True):
-                used = size + len(alphabet)
-                inputs.take(alphabet, axis=0, out=weights[size:used], mode="clip")
-                marks[ones] = 1
-                np.matmul(weights[:used].T, sources[:, :used], out=targets)
-                marks[ones] = 0
-                np.tanh(summed, out=summed)
-                gates += one
-                cell *= keep
-                offer *= admit
-                cell += offer
-                cell *= half
-                np.tanh(cell, out=hidden)
-                hidden *= show
-                total += np.matmul(output, hidden, out=score)
-        return scores.mT[:, :windows]
+        """`_states` times the output weights, without anything that only the backward pass needs."""
+        symbols = symbols.astype(np.intp, order="C")
+        scores = np.zeros((len(symbols), len(self.transitions), symbols.shape[1]), np.float32)
+        ways = (1, -1), np.split(self.inputs, 2), self.recurrent, np.split(self.output, 2)
+        for way, *weights in zip(*ways, strict=True):
+            for total, own in zip(scores[::way], step_scores(symbols[::way], *weights), strict=True):
+                total += own
+        return scores.mT
 
     def _emissions(self, segments: np.ndarray, opens: np.ndarray) -> np.ndarray:
         """Scores by place, tag and segment: means over a character's windows, weighed by how central it is in each.
