@@ -1,5 +1,7 @@
 """The sums over a block are exact, and a block is no wider than its values need."""
 
+import gc
+
 import numpy as np
 import pytest
 
@@ -36,3 +38,12 @@ def test_class_labels_and_few_profiles_take_narrow_types(spark):
     training = training_set(spark, Churn())
     with trees.binned_rows(training.rows, training.slot_count, seed=0) as rows:
         assert rows.blocks.map(lambda block: block["label"].nbytes + block["profile"].nbytes).sum() <= 3 * rows.count
+
+
+def test_a_level_leaves_few_objects_for_the_garbage_collection_after_its_task(spark):
+    def tracked_objects(blocks):
+        gc.unfreeze()
+        list(histograms([0, 2], {}, [1], labels, 1.0, Bag([1.0], 1, 0), blocks))
+        yield len(gc.get_objects())
+
+    assert spark.sparkContext.parallelize([], 2).mapPartitions(tracked_objects).max() < 1000
