@@ -86,3 +86,26 @@ def test_every_task_of_a_fit_gets_as_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
     with trees.binned_rows(training.rows.repartition(16), training.slot_count, seed=0) as rows:
         assert rows.blocks.glom().map(len).collect() == [2] * 8
+
+
+def test_later_trees_do_not_pickle_the_summing_code_again(spark, monkeypatch):
+    training, pickled, reduce = training_set(spark, Churn()), set(), cloudpickle.Pickler.reducer_override
+
+    def watched(pickler, value):
+        pickled.add(getattr(value, "__name__", None))
+        return reduce(pickler, value)
+
+    with trees.binned_rows(training.rows, training.slot_count, seed=0) as rows:
+        first = rows.grow(labels, Bag([1.0], 1, 0), depth=2)
+        monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", watched)
+        assert rows.grow(labels, Bag([1.0], 1, 0), depth=2) == first
+    assert pickled and "histograms" not in pickled
+
+
+def test_the_sums_of_many_tasks_are_merged_in_steps_to_the_same_tree(spark, monkeypatch):
+    training = training_set(spark, Churn())
+    monkeypatch.setattr(trees, "BLOCK_ROWS", 1)
+    with trees.binned_rows(training.rows.repartition(8), training.slot_count, seed=0) as rows:
+        at_once = rows.grow(labels, Bag([1.0], 1, 0), depth=2)
+        monkeypatch.setattr(trees, "_TASKS_SUMMED_AT_ONCE", 2)
+        assert rows.grow(labels, Bag([1.0], 1, 0), depth=2) == at_once
