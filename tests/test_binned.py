@@ -4,6 +4,7 @@ import gc
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.test_trees import training_set
 from tillmark.models import trees
@@ -47,3 +48,11 @@ def test_a_level_leaves_few_objects_for_the_garbage_collection_after_its_task(sp
         yield len(gc.get_objects())
 
     assert spark.sparkContext.parallelize([], 2).mapPartitions(tracked_objects).max() < 1000
+
+
+def test_repeated_amounts_are_cached_once_and_learned_exactly(spark):
+    training = training_set(spark, Churn())
+    amounts = training.rows.withColumn("label", F.col("row_id") % 9 * 12.25)
+    with trees.binned_rows(amounts, training.slot_count, seed=0) as rows:
+        assert rows.blocks.map(lambda block: block["label"].nbytes).sum() == rows.count
+        assert rows.grow(labels, Bag([1.0], 1, 0), depth=0).means == {1: 49.0}
