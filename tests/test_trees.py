@@ -109,3 +109,12 @@ def test_the_sums_of_many_tasks_are_merged_in_steps_to_the_same_tree(spark, monk
         at_once = rows.grow(labels, Bag([1.0], 1, 0), depth=2)
         monkeypatch.setattr(trees, "_TASKS_SUMMED_AT_ONCE", 2)
         assert rows.grow(labels, Bag([1.0], 1, 0), depth=2) == at_once
+
+
+@pytest.mark.parametrize("subsample", [1.0, 0.7])
+def test_keys_are_cached_only_where_rows_are_drawn_by_them(spark, monkeypatch, subsample):
+    seen = []
+    monkeypatch.setattr(trees.BinnedRows, "add", lambda rows, tree, _: seen.append((rows.blocks.first(), tree)))
+    training_set(spark, Churn()).boost(Boosting(1, 1, subsample=subsample))
+    ((block, tree),) = seen
+    assert ("key" in block) == (tree.counts[1] != 900) == (subsample < 1)
