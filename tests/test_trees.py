@@ -118,3 +118,11 @@ def test_keys_are_cached_only_where_rows_are_drawn_by_them(spark, monkeypatch, s
     training_set(spark, Churn()).boost(Boosting(1, 1, subsample=subsample))
     ((block, tree),) = seen
     assert ("key" in block) == (tree.counts[1] != 900) == (subsample < 1)
+
+
+def test_encoded_rows_are_binned_without_spelling_out_their_ones(spark, monkeypatch, capsys):
+    deal = trees._dealt_evenly
+    monkeypatch.setattr(trees, "_dealt_evenly", lambda blocks, tasks: blocks.explain() or deal(blocks, tasks))
+    Predictor.fit(Churn(), *small_shop_features(spark), Boosting(1, 1))
+    plan = capsys.readouterr().out
+    assert "hot_slots" in plan and "slot_values" not in plan
