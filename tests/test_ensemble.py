@@ -1,5 +1,6 @@
 """Scoring whole batches gives MLlib's scores, without a vector object per row."""
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -32,3 +33,14 @@ def test_rows_with_only_a_sparse_or_dense_vector_are_scored_alike(spark):
     expected, sparse = outputs(model, training), training.rows.select("row_id", "features")
     for rows in (sparse, sparse.withColumn("features", array_to_vector(vector_to_array(sparse.features)))):
         assert batch_outputs(Churn(), model, rows) == pytest.approx(expected, abs=1e-12)
+
+
+def test_small_trees_reach_the_same_leaves_without_a_lookup_per_row(spark, monkeypatch):
+    class WholeSlots(np.ndarray):
+        take = None
+
+    fitted = ensemble.ensemble_of(training_set(spark, Churn()).boost(Boosting(3, 5)))
+    table = np.random.default_rng(0).choice([*fitted.thresholds, np.nan, -9, 9], (len(fitted.used) + 1, 2000))
+    compared = [leaves.tolist() for leaves in fitted.leaves(table.view(WholeSlots))]
+    monkeypatch.setattr(ensemble, "_FEW_LEAVES", 0)
+    assert compared == [leaves.tolist() for leaves in fitted.leaves(table)]
