@@ -3,7 +3,7 @@
 import pytest
 
 from tests.test_trees import training_set
-from tillmark.models.boosting import Boosting, Churn, LifetimeValue, first_trees, merit_of
+from tillmark.models.boosting import Boosting, Churn, LifetimeValue, first_trees, merit_of, staged_merits
 
 
 @pytest.mark.parametrize("task", [Churn(), LifetimeValue()])
@@ -12,3 +12,13 @@ def test_the_merit_of_the_first_trees_needs_no_vectors(spark, task):
     model = first_trees(spark, training.boost(Boosting(3, 2)), 2)
     (expected,) = model.transform(training.rows).agg(task.merit()).first()
     assert merit_of(task, model, training.rows.drop("features")) == pytest.approx(expected, abs=1e-12)
+
+
+@pytest.mark.parametrize("task", [Churn(), LifetimeValue()])
+def test_several_numbers_of_trees_are_judged_in_one_reading_of_the_rows(spark, task):
+    training, read = training_set(spark, task), spark.sparkContext.accumulator(0)
+    model, rows = training.boost(Boosting(4, 2, 0.3)), training.rows.drop("features")
+    counted = rows.mapInArrow(lambda batches: (read.add(len(batch)) or batch for batch in batches), rows.schema)
+    expected = {count: merit_of(task, first_trees(spark, model, count), rows) for count in (4, 1, 3)}
+    assert staged_merits(task, model, counted, [4, 1, 3]) == pytest.approx(expected, abs=1e-12)
+    assert read.value == 900
