@@ -194,3 +194,10 @@ def test_few_distinct_customers_each_get_a_cluster(spark, kinds):
     clustered = cluster_customers(clean_purchases(frame(spark, "purchases", rows)), HISTORY_AS_OF).toPandas()
     assert len(clustered) == len(rows)
     assert clustered.cluster_id.nunique() == len(np.unique(clustered[["z_value", "cluster_id"]], axis=0)) == kinds
+
+
+def test_models_of_one_run_score_the_rows_in_one_trip_to_python(simple_shop, tmp_path, monkeypatch, capsys):
+    train_and_save(simple_shop, str(tmp_path), HISTORY_AS_OF, boosting=Boosting(1, 2))
+    monkeypatch.setattr("tillmark.plans.scoring.write_parquet", lambda scores, _: scores.explain())
+    score_with_saved_models(simple_shop, str(tmp_path), str(tmp_path / "scores"), HISTORY_AS_OF)
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
