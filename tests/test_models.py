@@ -201,3 +201,10 @@ def test_models_of_one_run_score_the_rows_in_one_trip_to_python(simple_shop, tmp
     monkeypatch.setattr("tillmark.plans.scoring.write_parquet", lambda scores, _: scores.explain())
     score_with_saved_models(simple_shop, str(tmp_path), str(tmp_path / "scores"), HISTORY_AS_OF)
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_unseen_customers_are_scored_without_a_second_copy_of_the_balanced_rows(simple_shop, monkeypatch):
+    monkeypatch.delattr(TrainingSet, "store")
+    customers = churn_of_unseen_customers(clean_purchases(simple_shop), HISTORY_AS_OF, Boosting(1, 2))
+    tested = customers.where("is_test").collect()
+    assert len(tested) == 30 and all((row.churn_probability > 0.5) == row.actual_churn for row in tested)
