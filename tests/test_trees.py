@@ -126,3 +126,12 @@ def test_encoded_rows_are_binned_without_spelling_out_their_ones(spark, monkeypa
     Predictor.fit(Churn(), *small_shop_features(spark), Boosting(1, 1))
     plan = capsys.readouterr().out
     assert "hot_slots" in plan and "slot_values" not in plan
+
+
+def test_splits_are_not_tried_at_empty_bins(spark, monkeypatch):
+    training, gains, tried = training_set(spark, Churn()), trees._gains, []
+    monkeypatch.setattr(trees, "_gains", lambda left, right: tried.append((left + right)[0]) or gains(left, right))
+    training.boost(Boosting(1, 5))
+    most_slots_of_a_row = 8
+    assert all(len(rows) <= training.slot_count + most_slots_of_a_row * rows[0] for rows in tried)
+    assert min(rows[0] for rows in tried) < 100
