@@ -213,3 +213,12 @@ def test_long_runs_take_linear_time():
 def test_an_empty_table_trains_a_tagger_and_has_no_spans(spark):
     docs = frame(spark, [])
     assert pii.find_personal_data(docs, pii.train_tagger(pii.label_by_rules(docs), pii.Training(steps=2))).count() == 0
+
+
+def test_no_window_is_decoded_across_two_texts(monkeypatch):
+    model, texts = _tiny_tagger(np.random.default_rng(6)), [prose(row, 60)[: 90 + row % 2 * 50] for row in range(20)]
+    scores, windows = Tagger._scores, []
+    monkeypatch.setattr("tillmark.llm.tagger._WINDOWS_AT_ONCE", 4)
+    monkeypatch.setattr(Tagger, "_scores", lambda *given: windows.append(given[1].shape[1]) or scores(*given))
+    assert [tags.tolist() for tags in model.tag(texts)] == [_plain_tags(model, text) for text in texts]
+    assert sum(windows) == 30

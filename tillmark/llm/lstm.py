@@ -7,13 +7,14 @@ from functools import lru_cache
 import numpy as np
 
 _FLOAT, _WHOLE_NUMBER = 1, 2
-_INPUTS = ("entered", "hidden", "cell")
+_GATES = ("admit", "keep", "show", "offer")
+_INPUTS = (*(f"entered_{gate}" for gate in _GATES), "hidden", "cell")
 _OUTPUTS = ("scores", "new_hidden", "new_cell")
 
 # Each operator of a step with what it reads, what it gives, and its settings.
+# Every gate has a product of its own, since one for all would have to be copied apart again.
 _STEP = [
-    ("Gemm", "hidden recurrent entered", "summed", {}),
-    ("Split", "summed", "to_admit to_keep to_show to_offer", {"axis": 1}),
+    *(("Gemm", f"hidden recurrent_{gate} entered_{gate}", f"to_{gate}", {}) for gate in _GATES),
     ("Sigmoid", "to_admit", "admit", {}),
     ("Sigmoid", "to_keep", "keep", {}),
     ("Sigmoid", "to_show", "show", {}),
@@ -79,16 +80,17 @@ def step_scores(
     size, windows = len(recurrent), symbols.shape[1]
     # The shifted tanh of a gate is the logistic function of twice its sum.
     doubled = np.repeat([2, 2, 2, 1], size)
-    table = (inputs * doubled).astype(np.float32)
-    session = _session(_constant("recurrent", recurrent * doubled), _constant("output", output.T))
+    table = np.array(np.hsplit(inputs * doubled, len(_GATES)), np.float32)
+    by_gate = zip(_GATES, np.hsplit(recurrent * doubled, len(_GATES)), strict=True)
+    session = _session(*(_constant(f"recurrent_{gate}", own) for gate, own in by_gate), _constant("output", output.T))
 
-    entered, hidden, cell = (np.zeros((windows, width), np.float32) for width in (4 * size, size, size))
+    entered, (hidden, cell) = (np.zeros((parts, windows, size), np.float32) for parts in (len(_GATES), 2))
     scores, binding = np.zeros((output.shape[1], windows), np.float32), session.io_binding()
     # Each new state depends on the only operator that reads the old one, so it can take the old one's place.
-    for bind, names, first in ((binding.bind_input, _INPUTS, entered), (binding.bind_output, _OUTPUTS, scores)):
-        for name, array in zip(names, (first, hidden, cell), strict=True):
+    for bind, names, first in ((binding.bind_input, _INPUTS, entered), (binding.bind_output, _OUTPUTS, [scores])):
+        for name, array in zip(names, (*first, hidden, cell), strict=True):
             bind(name, "cpu", 0, np.float32, array.shape, array.ctypes.data)
     for row in symbols:
-        table.take(row, axis=0, out=entered, mode="clip")
+        table.take(row, axis=1, out=entered, mode="clip")
         session.run_with_iobinding(binding)
         yield scores

@@ -150,14 +150,15 @@ class Tagger(NamedTuple):
         """
         closes, rising = np.roll(opens, -1), np.arange(1, _STRIDE + 1, dtype=np.float32)[:, None, None] / (_STRIDE + 1)
         leading = np.where(opens | closes, opens, rising)
-        total = np.zeros((_STRIDE, len(self.transitions), len(segments)), np.float32)
-        for first in range(0, len(segments) - 1, _WINDOWS_AT_ONCE):
-            end = min(first + _WINDOWS_AT_ONCE, len(segments) - 1)
-            heads, tails = slice(first, end), slice(first + 1, end + 1)
-            scores = self._scores(np.hstack([segments[heads], segments[tails]]).T).mT
-            scores *= np.concatenate([leading[..., heads], 1 - leading[..., tails]])
-            total[..., heads] += scores[:_STRIDE]
-            total[..., tails] += scores[_STRIDE:]
+        total, windows = np.zeros((_STRIDE, len(self.transitions), len(segments)), np.float32), np.flatnonzero(~closes)
+        for heads in np.array_split(windows, -(-len(windows) // _WINDOWS_AT_ONCE)):
+            first, end = heads[0], heads[-1] + 1
+            scores = self._scores(np.hstack([segments[heads], segments[heads + 1]]).T).mT
+            # Where no window begins, a neighbour stands in with a weight of zero.
+            scores = scores.take(heads.searchsorted(np.arange(first, end)), axis=2, mode="clip")
+            scores *= np.concatenate([leading[..., first:end], 1 - leading[..., first + 1 : end + 1]])
+            total[..., first:end] += scores[:_STRIDE]
+            total[..., first + 1 : end + 1] += scores[_STRIDE:]
         return total
 
     def _may_hold_spans(self, emissions: np.ndarray) -> np.ndarray:
