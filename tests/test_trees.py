@@ -135,3 +135,11 @@ def test_splits_are_not_tried_at_empty_bins(spark, monkeypatch):
     most_slots_of_a_row = 8
     assert all(len(rows) <= training.slot_count + most_slots_of_a_row * rows[0] for rows in tried)
     assert min(rows[0] for rows in tried) < 100
+
+
+def test_stored_training_rows_leave_out_their_ones_and_give_the_same_model(spark):
+    features, encoding = small_shop_features(spark)
+    examples = labelled_vectors(Churn(), features, encoding)
+    narrow, wide = (TrainingSet.store(Churn(), rows, encoding) for rows in (examples, examples.drop("hot_slots")))
+    assert "slot_values" not in spark.read.parquet(*narrow.rows.inputFiles()).columns
+    assert outputs(narrow.boost(Boosting(2)), narrow) == outputs(wide.boost(Boosting(2)), wide)
