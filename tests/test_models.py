@@ -208,3 +208,13 @@ def test_unseen_customers_are_scored_without_a_second_copy_of_the_balanced_rows(
     customers = churn_of_unseen_customers(clean_purchases(simple_shop), HISTORY_AS_OF, Boosting(1, 2))
     tested = customers.where("is_test").collect()
     assert len(tested) == 30 and all((row.churn_probability > 0.5) == row.actual_churn for row in tested)
+
+
+def test_retraining_builds_test_features_again_only_for_models_of_other_categories(simple_shop, tmp_path, monkeypatch):
+    features_of, rebuilt = Predictor.features_of, []
+    monkeypatch.setattr(Predictor, "features_of", lambda *given: rebuilt.append(given[0]) or features_of(*given))
+    retrain(simple_shop, str(tmp_path), HISTORY_AS_OF, Boosting(1, 2))
+    assert not rebuilt
+    renamed = simple_shop.withColumn("product_category", F.lit("New"))
+    decision = retrain(renamed, str(tmp_path), HISTORY_AS_OF, Boosting(1, 2)).where("model_name = 'churn'").first()
+    assert len(rebuilt) == 2 and decision.saved_score == decision.candidate_score == 1
